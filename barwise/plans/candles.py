@@ -515,3 +515,235 @@ def cross_timeframe_consistency(
         same("close", "_close").alias("close_match"),
         same("tick_volume", "_tv").alias("volume_match"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from barwise.plans.preprocess import PREPROCESS_CANDLES_SQL as _P  # noqa: E402
+
+_TF = "(CASE timeframe WHEN 'D1' THEN 1440 WHEN 'H4' THEN 240 WHEN 'H1' THEN 60 WHEN 'M30' THEN 30 WHEN 'M15' THEN 15 WHEN 'M5' THEN 5 END)"
+_RAW = "make_timestamp(time * 1000000)"
+_DATE = f"CAST({_RAW} AS DATE)"
+_SOD = "(((time % 86400) + 86400) % 86400)"
+_UTC = "timezone('America/Sao_Paulo', to_timestamp(time))"
+_VALUES = "open, high, low, close, tick_volume, spread, real_volume"
+_TIMED_BARS = f"""
+SELECT symbol, timeframe, time, max(seq) AS seq,
+       arg_max_null(open, seq) AS open, arg_max_null(high, seq) AS high, arg_max_null(low, seq) AS low,
+       arg_max_null(close, seq) AS close, arg_max_null(tick_volume, seq) AS tick_volume,
+       arg_max_null(spread, seq) AS spread, arg_max_null(real_volume, seq) AS real_volume
+FROM candle_rows WHERE time IS NOT NULL GROUP BY symbol, timeframe, time
+"""
+_SESSION_BARS = f"""
+SELECT *, {_DATE} AS session_date,
+       lag(time) OVER w AS pt, lag(close) OVER w AS pc, lag({_DATE}) OVER w AS pd
+FROM ({_TIMED_BARS}) WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY time)
+"""
+
+BAR_CLOCKS_SQL = f"""
+SELECT seq, symbol, timeframe, time, {_RAW} AS datetime_market, {_UTC} AS datetime_utc_to_market,
+       {_DATE} AS market_date, hour({_RAW})::int AS market_hour
+FROM candle_rows WHERE time IS NOT NULL
+"""
+
+SESSION_WINDOW_FILTER_SQL = f"""
+SELECT seq, symbol, timeframe, time FROM candle_rows
+WHERE time IS NOT NULL AND {_SOD} BETWEEN 32400 AND 66300
+"""
+
+LOOKBACK_FILTER_SQL = f"""
+SELECT seq, symbol, timeframe, time FROM candle_rows
+WHERE {_RAW} >= TIMESTAMP '2024-07-01 00:00:00' AND {_RAW} < TIMESTAMP '2025-07-01 00:00:00'
+"""
+
+DEDUP_KEEP_LAST_SQL = f"""
+SELECT max(seq) AS seq, symbol, timeframe, time,
+       arg_max_null(open, seq) AS open, arg_max_null(high, seq) AS high, arg_max_null(low, seq) AS low,
+       arg_max_null(close, seq) AS close, arg_max_null(tick_volume, seq) AS tick_volume,
+       arg_max_null(spread, seq) AS spread, arg_max_null(real_volume, seq) AS real_volume
+FROM candle_rows GROUP BY symbol, timeframe, time
+"""
+
+DEDUP_KEEP_FIRST_SQL = f"""
+SELECT min(seq) AS seq, symbol, timeframe, time,
+       arg_min_null(open, seq) AS open, arg_min_null(high, seq) AS high, arg_min_null(low, seq) AS low,
+       arg_min_null(close, seq) AS close, arg_min_null(tick_volume, seq) AS tick_volume,
+       arg_min_null(spread, seq) AS spread, arg_min_null(real_volume, seq) AS real_volume
+FROM candle_rows WHERE time IS NOT NULL GROUP BY symbol, timeframe, time
+"""
+
+TIME_GAPS_SQL = f"""
+SELECT symbol, timeframe, time, datetime_market, minutes_since_prev, expected_minutes, gap_points
+FROM ({_P}) WHERE has_time_gap
+"""
+
+SESSION_STARTS_SQL = f"""
+SELECT symbol, timeframe, time, session_date, (time - pt) / 60.0 AS minutes_since_prev
+FROM ({_SESSION_BARS}) WHERE pd IS NULL OR pd <> session_date
+"""
+
+SESSION_OPEN_GAPS_SQL = f"""
+SELECT symbol, timeframe, time, session_date, open, pc AS prev_close, open - pc AS gap_points,
+       (open - pc) / nullif(pc, 0) AS gap_pct, coalesce(sign(open - pc)::int, 0) AS gap_direction
+FROM ({_SESSION_BARS}) WHERE pt IS NOT NULL AND (pd IS NULL OR pd <> session_date)
+"""
+
+OPENING_GAP_FILL_SQL = f"""
+WITH g AS ({SESSION_OPEN_GAPS_SQL}),
+b AS (SELECT *, row_number() OVER (PARTITION BY symbol, timeframe, session_date ORDER BY time) - 1 AS pos
+      FROM ({_SESSION_BARS})),
+f AS (SELECT g.symbol, g.timeframe, g.time, min(b.time) AS fill_time, arg_min(b.pos, b.time) AS bars_to_fill
+      FROM g JOIN b ON b.symbol = g.symbol AND b.timeframe = g.timeframe AND b.session_date = g.session_date
+      WHERE b.low <= g.prev_close AND g.prev_close <= b.high GROUP BY ALL)
+SELECT g.symbol, g.timeframe, g.time, g.gap_points, f.bars_to_fill::int AS bars_to_fill, f.fill_time
+FROM g LEFT JOIN f USING (symbol, timeframe, time)
+WHERE g.gap_points IS NOT NULL AND g.gap_points <> 0
+"""
+
+SESSION_SUMMARY_SQL = f"""
+SELECT symbol, timeframe, CAST(datetime_market AS DATE) AS session_date, count(*)::bigint AS bars,
+       min(time) AS first_time, max(time) AS last_time, arg_min_null(open, time) AS session_open,
+       max(high) AS session_high, min(low) AS session_low, arg_max_null(close, time) AS session_close,
+       sum(real_volume)::bigint AS real_volume, count_if(has_time_gap AND NOT is_session_start)::bigint AS inner_gaps
+FROM ({_P}) WHERE datetime_market IS NOT NULL GROUP BY ALL
+"""
+
+CLOCK_OFFSET_PROFILE_SQL = f"""
+SELECT symbol, timeframe, (date_diff('minute', {_UTC}, {_RAW}))::int AS offset_minutes, count(*)::bigint AS bars,
+       min({_DATE}) AS first_date, max({_DATE}) AS last_date
+FROM candle_rows WHERE time IS NOT NULL GROUP BY ALL
+"""
+
+OUT_OF_SESSION_BARS_SQL = f"""
+SELECT symbol, timeframe, time, datetime_market,
+       CASE WHEN {_SOD} < 32400 THEN 'before_open' ELSE 'after_close' END AS position,
+       CASE WHEN {_SOD} < 32400 THEN (32400 - {_SOD}) / 60.0 ELSE ({_SOD} - 66300) / 60.0 END AS minutes_outside
+FROM ({_P}) WHERE datetime_market IS NOT NULL AND timeframe <> 'D1' AND ({_SOD} < 32400 OR {_SOD} > 66300)
+"""
+
+HOURLY_GAP_SPREAD_PROFILE_SQL = f"""
+SELECT symbol, timeframe, hour(datetime_market)::int AS hour, count(*)::bigint AS bars,
+       count_if(has_time_gap)::bigint AS gap_bars, max(spread) AS spread_max, avg(gap_abs) AS gap_abs_mean
+FROM ({_P}) WHERE datetime_market IS NOT NULL GROUP BY ALL
+"""
+
+WEEKLY_COVERAGE_TREND_SQL = f"""
+SELECT symbol, timeframe, CAST(date_trunc('week', {_DATE}) AS DATE) AS week_start, count(*)::bigint AS bars,
+       count(DISTINCT {_DATE})::bigint AS dates,
+       CASE WHEN timeframe <> 'D1' THEN round(count_if({_SOD} BETWEEN 32400 AND 66300) / count(*) * 100, 4) END AS official_pct
+FROM candle_rows WHERE time IS NOT NULL GROUP BY symbol, timeframe, week_start
+"""
+
+MISSING_BAR_COUNTS_SQL = f"""
+WITH t AS (SELECT DISTINCT symbol, timeframe, time FROM candle_rows
+           WHERE time IS NOT NULL AND timeframe IN ('H4', 'H1', 'M30', 'M15', 'M5')),
+s AS (SELECT *, {_DATE} AS date, ({_SOD} % ({_TF} * 60) = 0 AND {_SOD} BETWEEN 32400 AND 66300) AS on_slot,
+             (floor(66300 / ({_TF} * 60)) - ceil(32400 / ({_TF} * 60)) + 1)::int AS expected_slots FROM t)
+SELECT symbol, timeframe, date, expected_slots, count_if(on_slot)::bigint AS present,
+       (expected_slots - count_if(on_slot))::bigint AS missing, count_if(NOT on_slot)::bigint AS off_grid
+FROM s GROUP BY symbol, timeframe, date, expected_slots
+"""
+
+MISALIGNED_BARS_SQL = f"""
+WITH t AS (SELECT DISTINCT symbol, timeframe, time FROM candle_rows WHERE time IS NOT NULL)
+SELECT symbol, timeframe, count(*)::bigint AS times, count_if(time % ({_TF} * 60) <> 0)::bigint AS misaligned,
+       min(CASE WHEN time % ({_TF} * 60) <> 0 THEN time END) AS first_misaligned
+FROM t GROUP BY ALL
+"""
+
+COMMON_PERIOD_SQL = f"""
+WITH t AS (SELECT DISTINCT symbol, timeframe, time FROM candle_rows WHERE time IS NOT NULL AND timeframe IN ('M15', 'M5')),
+r AS (SELECT symbol,
+             greatest(min(time) FILTER (WHERE timeframe = 'M15'), min(time) FILTER (WHERE timeframe = 'M5')) AS s,
+             least(max(time) FILTER (WHERE timeframe = 'M15'), max(time) FILTER (WHERE timeframe = 'M5')) AS e
+      FROM t GROUP BY symbol
+      HAVING count(*) FILTER (WHERE timeframe = 'M15') > 0 AND count(*) FILTER (WHERE timeframe = 'M5') > 0)
+SELECT r.symbol, make_timestamp(r.s * 1000000) AS common_start, make_timestamp(r.e * 1000000) AS common_end,
+       count_if(t.timeframe = 'M15' AND t.time BETWEEN r.s AND r.e)::bigint AS m15_bars,
+       count_if(t.timeframe = 'M5' AND t.time BETWEEN r.s AND r.e)::bigint AS m5_bars
+FROM r JOIN t USING (symbol) GROUP BY r.symbol, r.s, r.e
+"""
+
+CONTRACT_LIFE_COVERAGE_SQL = f"""
+WITH i AS (SELECT symbol, first_trade_date, expiry_date,
+                  (SELECT count(*) FROM generate_series(first_trade_date, expiry_date, INTERVAL 1 DAY) g(d)
+                   WHERE isodow(d) < 6) AS life_weekdays
+           FROM instruments WHERE expiry_date IS NOT NULL),
+d AS (SELECT symbol, {_DATE} AS date, count(*) AS n FROM candle_rows
+      WHERE timeframe = 'M5' AND time IS NOT NULL GROUP BY ALL)
+SELECT i.symbol, i.life_weekdays::bigint AS life_weekdays,
+       coalesce(count_if(d.date BETWEEN i.first_trade_date AND i.expiry_date), 0)::bigint AS bar_dates,
+       (i.life_weekdays - coalesce(count_if(d.date BETWEEN i.first_trade_date AND i.expiry_date AND isodow(d.date) < 6), 0))::bigint AS missing_weekdays,
+       coalesce(sum(CASE WHEN d.date < i.first_trade_date OR d.date > i.expiry_date THEN d.n END), 0)::bigint AS bars_outside
+FROM i LEFT JOIN d USING (symbol) GROUP BY i.symbol, i.life_weekdays
+"""
+
+DUPLICATE_CONFLICTS_SQL = f"""
+SELECT symbol, timeframe, time, count(*)::bigint AS versions,
+       count(DISTINCT ({_VALUES}))::bigint AS distinct_values, count(DISTINCT ({_VALUES})) > 1 AS conflicting,
+       min(seq) AS first_seq, max(seq) AS last_seq, arg_min_null(close, seq) AS first_close, arg_max_null(close, seq) AS last_close
+FROM candle_rows WHERE time IS NOT NULL GROUP BY ALL HAVING count(*) >= 2
+"""
+
+ZERO_VOLUME_RUNS_SQL = f"""
+WITH b AS (SELECT *, coalesce(real_volume, 0) = 0 AS z FROM ({_TIMED_BARS})),
+g AS (SELECT *, sum(CASE WHEN NOT z THEN 1 ELSE 0 END) OVER (PARTITION BY symbol, timeframe ORDER BY time) AS grp FROM b),
+r AS (SELECT symbol, timeframe, grp, count(*) AS n, min(time) AS s, max(time) AS e FROM g WHERE z GROUP BY ALL),
+best AS (SELECT *, row_number() OVER (PARTITION BY symbol, timeframe ORDER BY n DESC, s) AS rk FROM r),
+sz AS (SELECT symbol, timeframe, count(*) AS series_bars FROM b GROUP BY ALL)
+SELECT symbol, timeframe, n::bigint AS run_bars, s AS run_start, e AS run_end, series_bars::bigint AS series_bars
+FROM best JOIN sz USING (symbol, timeframe) WHERE rk = 1
+"""
+
+STALE_PRICE_RUNS_SQL = f"""
+WITH b AS (SELECT *, coalesce(open = high AND high = low AND low = close, false) AS flat FROM ({_TIMED_BARS})),
+l AS (SELECT *, lag(flat) OVER w AS pf, lag(close) OVER w AS pcl FROM b WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY time)),
+s AS (SELECT *, flat AND NOT coalesce(pf AND pcl = close, false) AS starts FROM l),
+g AS (SELECT *, sum(starts::int) OVER (PARTITION BY symbol, timeframe ORDER BY time) AS grp FROM s)
+SELECT symbol, timeframe, min(time) AS run_start, max(time) AS run_end, count(*)::bigint AS bars, arg_min(close, time) AS price
+FROM g WHERE flat GROUP BY symbol, timeframe, grp HAVING count(*) >= 3
+"""
+
+SERIES_FRESHNESS_SQL = f"""
+WITH m AS (SELECT file_id, max(time) AS t FROM candle_rows GROUP BY file_id)
+SELECT f.file_id, f.symbol, f.timeframe, f.landed_at,
+       make_timestamp((m.t + {_TF.replace('timeframe', 'f.timeframe')} * 60) * 1000000) AS last_bar_end,
+       date_diff('second', make_timestamp((m.t + {_TF.replace('timeframe', 'f.timeframe')} * 60) * 1000000), f.landed_at) / 60.0 AS landing_lag_minutes
+FROM candle_files f LEFT JOIN m USING (file_id)
+"""
+
+CANDLE_FILE_MANIFEST_SQL = """
+WITH e AS (SELECT symbol, tf AS timeframe FROM instruments, unnest(['D1', 'H4', 'H1', 'M30', 'M15', 'M5']) u(tf)
+           UNION SELECT symbol, timeframe FROM candle_files),
+n AS (SELECT file_id, count(*) AS n FROM candle_rows GROUP BY file_id),
+f AS (SELECT symbol, timeframe, path, size_bytes, len(string_split(header, ','))::int AS file_columns,
+             array_to_string(list_filter(['time', 'open', 'high', 'low', 'close', 'tick_volume', 'spread', 'real_volume'],
+                                         lambda x: NOT list_contains(string_split(header, ','), x)), ';') AS missing_columns,
+             coalesce(n.n, 0) AS n
+      FROM candle_files LEFT JOIN n USING (file_id))
+SELECT e.symbol, e.timeframe, f.path IS NOT NULL AS raw_exists, f.path AS raw_file, f.size_bytes AS file_size_bytes,
+       f.file_columns, f.missing_columns, coalesce(f.n, 0)::bigint AS rows
+FROM e LEFT JOIN f USING (symbol, timeframe)
+"""
+
+SCHEMA_CHECK_SQL = """
+SELECT file_id, symbol, timeframe,
+       list_filter(['time', 'open', 'high', 'low', 'close', 'tick_volume', 'spread', 'real_volume'],
+                   lambda x: NOT list_contains(string_split(header, ','), x)) AS missing
+FROM candle_files
+WHERE len(list_filter(['time', 'open', 'high', 'low', 'close', 'tick_volume', 'spread', 'real_volume'],
+                      lambda x: NOT list_contains(string_split(header, ','), x))) > 0
+"""
+
+CROSS_TIMEFRAME_CONSISTENCY_SQL = f"""
+WITH c AS ({_TIMED_BARS.replace('WHERE time IS NOT NULL', "WHERE time IS NOT NULL AND timeframe = 'H1'")}),
+f AS ({_TIMED_BARS.replace('WHERE time IS NOT NULL', "WHERE time IS NOT NULL AND timeframe = 'M5'")}),
+j AS (SELECT c.symbol, c.time, any_value(c.open) AS o, any_value(c.high) AS h, any_value(c.low) AS l,
+             any_value(c.close) AS cl, any_value(c.tick_volume) AS tv, count(*) AS n,
+             arg_min_null(f.open, f.time) AS fo, max(f.high) AS fh, min(f.low) AS fl,
+             arg_max_null(f.close, f.time) AS fc, sum(f.tick_volume) AS ftv
+      FROM c JOIN f ON f.symbol = c.symbol AND f.time >= c.time AND f.time < c.time + 3600 GROUP BY c.symbol, c.time)
+SELECT symbol, time, n::bigint AS fine_bars, coalesce(o = fo, false) AS open_match, coalesce(h = fh, false) AS high_match,
+       coalesce(l = fl, false) AS low_match, coalesce(cl = fc, false) AS close_match, coalesce(tv = ftv, false) AS volume_match
+FROM j
+"""

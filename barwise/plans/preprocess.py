@@ -68,3 +68,37 @@ def preprocess_candles(spark: SparkSession, root: str, out_dir: str | None = Non
 def processed_candles(spark: SparkSession, root: str) -> DataFrame:
     """The processed layer as a lazy frame, without writing it."""
     return prepare_candles(tables.candle_rows(spark, root), tables.candle_files(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TF = "(CASE timeframe WHEN 'D1' THEN 1440 WHEN 'H4' THEN 240 WHEN 'H1' THEN 60 WHEN 'M30' THEN 30 WHEN 'M15' THEN 15 WHEN 'M5' THEN 5 END)"
+_REQUIRED_LIST = "[" + ", ".join(f"'{c}'" for c in config.REQUIRED_COLUMNS) + "]"
+
+# Deduplicated bars (latest seq per time, null times as one) of accepted files.
+KEPT_BARS_SQL = f"""
+SELECT symbol, timeframe, time,
+       arg_max_null(open, seq) AS open, arg_max_null(high, seq) AS high, arg_max_null(low, seq) AS low,
+       arg_max_null(close, seq) AS close, arg_max_null(tick_volume, seq) AS tick_volume,
+       arg_max_null(spread, seq) AS spread, arg_max_null(real_volume, seq) AS real_volume
+FROM candle_rows
+WHERE file_id IN (SELECT file_id FROM candle_files WHERE list_has_all(string_split(header, ','), {_REQUIRED_LIST}))
+GROUP BY symbol, timeframe, time
+"""
+
+PREPROCESS_CANDLES_SQL = f"""
+WITH b AS ({KEPT_BARS_SQL}),
+w AS (
+  SELECT *, lag(time) OVER w AS pt, lag(close) OVER w AS pc,
+         lag(CAST(make_timestamp(time * 1000000) AS DATE)) OVER w AS pd
+  FROM b WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY time ASC NULLS LAST))
+SELECT symbol, time, make_timestamp(time * 1000000) AS datetime, make_timestamp(time * 1000000) AS datetime_market,
+       timezone('America/Sao_Paulo', to_timestamp(time)) AS datetime_utc_to_market, timeframe,
+       open, high, low, close, tick_volume, spread, real_volume,
+       (time - pt) / 60.0 AS minutes_since_prev, {_TF}::int AS expected_minutes,
+       coalesce((time - pt) / 60.0 > {_TF}, false) AS has_time_gap,
+       coalesce(CAST(make_timestamp(time * 1000000) AS DATE) <> pd, true) AS is_session_start,
+       open - pc AS gap_points, (open - pc) / nullif(pc, 0) AS gap_pct, abs(open - pc) AS gap_abs,
+       coalesce(sign(open - pc)::int, 0) AS gap_direction
+FROM w
+"""

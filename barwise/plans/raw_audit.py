@@ -166,3 +166,153 @@ def gap_extremes_of(rows: DataFrame, limit: int = config.GAP_EXTREMES_LIMIT, tz:
 def gap_extremes(spark: SparkSession, root: str, limit: int = config.GAP_EXTREMES_LIMIT) -> DataFrame:
     """The longest time gaps of each series (top ``limit``), with both clocks and the price jump."""
     return gap_extremes_of(tables.candle_rows(spark, root), limit)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement reads the tables as views named after them and returns what
+# the query of the same name returns; tests compare the two.
+
+RAW_CLOCK_SQL = "make_timestamp(time * 1000000)"
+UTC_CLOCK_SQL = "timezone('America/Sao_Paulo', to_timestamp(time))"
+RAW_SOD_SQL = "(((time % 86400) + 86400) % 86400)"
+UTC_SOD_SQL = f"(hour({UTC_CLOCK_SQL}) * 3600 + minute({UTC_CLOCK_SQL}) * 60 + second({UTC_CLOCK_SQL}))"
+TF_MINUTES_SQL = "(CASE timeframe WHEN 'D1' THEN 1440 WHEN 'H4' THEN 240 WHEN 'H1' THEN 60 WHEN 'M30' THEN 30 WHEN 'M15' THEN 15 WHEN 'M5' THEN 5 END)"
+
+
+def _pct_sql(num: str, den: str) -> str:
+    return f"coalesce(round(({num})::double / nullif({den}, 0) * 100, 4), 0.0)"
+
+
+TIME_KEY_PROFILE_SQL = """
+WITH l AS (
+  SELECT file_id, count(*) AS n, count(time) AS v, count(DISTINCT time) AS u,
+         CASE WHEN count(*) > count(time) THEN 1 ELSE 0 END AS has_null
+  FROM candle_rows GROUP BY file_id)
+SELECT f.symbol, f.timeframe, coalesce(n, 0)::bigint AS rows, coalesce(v, 0)::bigint AS valid_time_rows,
+       (coalesce(n, 0) - coalesce(u, 0) - coalesce(has_null, 0))::bigint AS duplicate_time_rows,
+       coalesce(u, 0)::bigint AS normalized_unique_time_rows
+FROM candle_files f LEFT JOIN l USING (file_id)
+"""
+
+TIME_COVERAGE_SQL = f"""
+SELECT f.symbol, f.timeframe,
+       min(timezone('America/Sao_Paulo', to_timestamp(r.time))) AS first_utc_to_market,
+       max(timezone('America/Sao_Paulo', to_timestamp(r.time))) AS last_utc_to_market,
+       min(make_timestamp(r.time * 1000000)) AS first_raw_clock,
+       max(make_timestamp(r.time * 1000000)) AS last_raw_clock,
+       count(DISTINCT CAST(make_timestamp(r.time * 1000000) AS DATE))::bigint AS unique_days_raw_clock
+FROM candle_files f LEFT JOIN candle_rows r ON r.file_id = f.file_id AND r.time IS NOT NULL
+GROUP BY f.file_id, f.symbol, f.timeframe
+"""
+
+SESSION_COVERAGE_SQL = f"""
+WITH l AS (
+  SELECT file_id, count(time) AS v,
+         count_if(time IS NOT NULL AND {UTC_SOD_SQL} BETWEEN 32400 AND 66300) AS uo,
+         count_if(time IS NOT NULL AND {RAW_SOD_SQL} BETWEEN 32400 AND 66300) AS ro,
+         count_if(time IS NOT NULL AND {UTC_SOD_SQL} BETWEEN 36000 AND 59400) AS ud,
+         count_if(time IS NOT NULL AND {RAW_SOD_SQL} BETWEEN 36000 AND 59400) AS rd
+  FROM candle_rows GROUP BY file_id)
+SELECT f.symbol, f.timeframe,
+       CASE WHEN f.timeframe <> 'D1' THEN {_pct_sql('coalesce(uo, 0)', 'coalesce(v, 0)')} END AS utc_market_official_pct,
+       CASE WHEN f.timeframe <> 'D1' THEN {_pct_sql('coalesce(ro, 0)', 'coalesce(v, 0)')} END AS raw_clock_official_pct,
+       CASE WHEN f.timeframe <> 'D1' THEN {_pct_sql('coalesce(ud, 0)', 'coalesce(v, 0)')} END AS utc_market_decision_pct,
+       CASE WHEN f.timeframe <> 'D1' THEN {_pct_sql('coalesce(rd, 0)', 'coalesce(v, 0)')} END AS raw_clock_decision_pct
+FROM candle_files f LEFT JOIN l USING (file_id)
+"""
+
+TIME_INTERPRETATION_SQL = f"""
+WITH c AS ({SESSION_COVERAGE_SQL})
+SELECT symbol, timeframe, raw_clock_official_pct, utc_market_official_pct,
+       CASE WHEN timeframe = 'D1' THEN 'raw_clock_daily'
+            WHEN coalesce(raw_clock_official_pct, 0) >= 95 AND coalesce(raw_clock_official_pct, 0) - coalesce(utc_market_official_pct, 0) >= 15 THEN 'raw_clock'
+            WHEN coalesce(utc_market_official_pct, 0) >= 95 AND coalesce(utc_market_official_pct, 0) - coalesce(raw_clock_official_pct, 0) >= 15 THEN 'utc_to_market'
+            ELSE 'review' END AS recommended_time_interpretation
+FROM c
+"""
+
+GAP_STATS_SQL = f"""
+WITH t AS (
+  SELECT r.file_id, f.timeframe, r.time, time - lag(time) OVER (PARTITION BY r.file_id ORDER BY time) AS d
+  FROM candle_rows r JOIN candle_files f USING (file_id) WHERE time IS NOT NULL),
+g AS (
+  SELECT file_id, count(*) AS v, count_if(d / 60.0 > {TF_MINUTES_SQL}) AS gaps, max(d / 60.0) AS mx
+  FROM t GROUP BY file_id, timeframe)
+SELECT f.symbol, f.timeframe, coalesce(gaps, 0)::bigint AS gap_rows,
+       {_pct_sql('coalesce(gaps, 0)', 'coalesce(v, 0)')} AS gap_rows_pct,
+       round(mx, 4) AS max_minutes_since_prev
+FROM candle_files f LEFT JOIN g USING (file_id)
+"""
+
+ZERO_VOLUME_RATES_SQL = f"""
+WITH l AS (
+  SELECT file_id, count(*) AS n, count_if(coalesce(real_volume, 0) = 0) AS rz, count_if(coalesce(tick_volume, 0) = 0) AS tz
+  FROM candle_rows GROUP BY file_id)
+SELECT f.symbol, f.timeframe,
+       CASE WHEN list_contains(string_split(f.header, ','), 'real_volume') THEN {_pct_sql('coalesce(rz, 0)', 'coalesce(n, 0)')} ELSE 0.0 END AS real_volume_zero_pct,
+       CASE WHEN list_contains(string_split(f.header, ','), 'tick_volume') THEN {_pct_sql('coalesce(tz, 0)', 'coalesce(n, 0)')} ELSE 0.0 END AS tick_volume_zero_pct
+FROM candle_files f LEFT JOIN l USING (file_id)
+"""
+
+SPREAD_STATS_SQL = """
+WITH l AS (
+  SELECT file_id, avg(spread) AS m, quantile_cont(spread, 0.95) AS p, max(spread) AS mx, count_if(spread < 0) AS neg
+  FROM candle_rows GROUP BY file_id)
+SELECT f.symbol, f.timeframe, round(m, 4) AS spread_mean, round(p, 4) AS spread_p95,
+       round(mx::double, 4) AS spread_max, coalesce(neg, 0)::bigint AS spread_negative_rows
+FROM candle_files f LEFT JOIN l USING (file_id)
+"""
+
+OHLC_ANOMALIES_SQL = """
+WITH l AS (
+  SELECT file_id,
+         count_if(high < low) AS a, count_if(high < greatest(open, close)) AS b,
+         count_if(low > least(open, close)) AS c,
+         count_if(open <= 0 OR high <= 0 OR low <= 0 OR close <= 0) AS d
+  FROM candle_rows GROUP BY file_id)
+SELECT f.symbol, f.timeframe, coalesce(a, 0)::bigint AS high_low_anomalies, coalesce(b, 0)::bigint AS high_price_anomalies,
+       coalesce(c, 0)::bigint AS low_price_anomalies, coalesce(d, 0)::bigint AS non_positive_price_rows
+FROM candle_files f LEFT JOIN l USING (file_id)
+"""
+
+DAILY_COUNTS_SQL = """
+SELECT symbol, timeframe, CAST(make_timestamp(time * 1000000) AS DATE) AS date, count(*)::bigint AS rows
+FROM candle_rows WHERE time IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_COUNTS_SUMMARY_SQL = f"""
+SELECT symbol, timeframe, count(*)::bigint AS days, min(rows)::bigint AS min_rows_per_day,
+       median(rows)::double AS median_rows_per_day, max(rows)::bigint AS max_rows_per_day
+FROM ({DAILY_COUNTS_SQL}) GROUP BY ALL
+"""
+
+HOURLY_PROFILE_SQL = f"""
+WITH c AS (
+  SELECT symbol, timeframe, 'raw_clock' AS interpretation, hour(make_timestamp(time * 1000000)) AS hour, spread, tick_volume, real_volume
+  FROM candle_rows WHERE time IS NOT NULL
+  UNION ALL
+  SELECT symbol, timeframe, 'utc_to_market', hour({UTC_CLOCK_SQL}), spread, tick_volume, real_volume
+  FROM candle_rows WHERE time IS NOT NULL)
+SELECT symbol, timeframe, interpretation, hour::int AS hour, count(*)::bigint AS rows,
+       round(avg(spread), 4) AS spread_mean, round(quantile_cont(spread, 0.95), 4) AS spread_p95,
+       round(avg(tick_volume), 4) AS tick_volume_mean,
+       {_pct_sql('count_if(coalesce(real_volume, 0) = 0)', 'count(*)')} AS real_volume_zero_pct
+FROM c GROUP BY ALL
+"""
+
+GAP_EXTREMES_SQL = f"""
+WITH b AS (
+  SELECT symbol, timeframe, time, arg_max_null(open, seq) AS open, arg_max_null(close, seq) AS close
+  FROM candle_rows WHERE time IS NOT NULL GROUP BY ALL),
+l AS (
+  SELECT *, lag(time) OVER w AS pt, lag(close) OVER w AS pc
+  FROM b WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY time)),
+g AS (
+  SELECT *, (time - pt) / 60.0 AS m,
+         row_number() OVER (PARTITION BY symbol, timeframe ORDER BY (time - pt) DESC, time) AS rk
+  FROM l WHERE (time - pt) / 60.0 > {TF_MINUTES_SQL})
+SELECT symbol, timeframe, make_timestamp(time * 1000000) AS datetime_raw_clock,
+       {UTC_CLOCK_SQL} AS datetime_utc_to_market, make_timestamp(pt * 1000000) AS prev_datetime_raw_clock,
+       m AS minutes_since_prev, {TF_MINUTES_SQL}::int AS expected_minutes, open, pc AS prev_close, open - pc AS gap_points
+FROM g WHERE rk <= 25
+"""
