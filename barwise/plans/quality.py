@@ -286,3 +286,91 @@ def operational_windows(spark: SparkSession) -> DataFrame:
 
 def column_count(header: Column) -> Column:
     return F.size(header_fields(header))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from barwise.plans import raw_audit as _ra  # noqa: E402
+from barwise.plans.preprocess import PREPROCESS_CANDLES_SQL as _P  # noqa: E402
+
+_EXPECTED_SQL = """
+SELECT symbol, tf AS timeframe FROM instruments, unnest(['D1', 'H4', 'H1', 'M30', 'M15', 'M5']) u(tf)
+UNION SELECT symbol, timeframe FROM candle_files
+"""
+
+RAW_TIMEFRAME_SUMMARY_SQL = f"""
+WITH e AS ({_EXPECTED_SQL}),
+f AS (SELECT symbol, timeframe, path, size_bytes,
+             array_to_string(list_filter(['time', 'open', 'high', 'low', 'close', 'tick_volume', 'spread', 'real_volume'],
+                                         lambda x: NOT list_contains(string_split(header, ','), x)), ';') AS missing_columns
+      FROM candle_files),
+k AS ({_ra.TIME_KEY_PROFILE_SQL}), c AS ({_ra.TIME_COVERAGE_SQL}), s AS ({_ra.SESSION_COVERAGE_SQL}),
+i AS ({_ra.TIME_INTERPRETATION_SQL}), g AS ({_ra.GAP_STATS_SQL}), z AS ({_ra.ZERO_VOLUME_RATES_SQL}),
+sp AS ({_ra.SPREAD_STATS_SQL}), o AS ({_ra.OHLC_ANOMALIES_SQL})
+SELECT e.symbol, e.timeframe, f.path IS NOT NULL AS raw_exists, f.path AS raw_file, f.size_bytes AS file_size_bytes,
+       coalesce(k.rows, 0)::bigint AS rows, k.valid_time_rows, f.missing_columns, k.duplicate_time_rows,
+       k.normalized_unique_time_rows, c.first_utc_to_market, c.last_utc_to_market, c.first_raw_clock, c.last_raw_clock,
+       c.unique_days_raw_clock, s.utc_market_official_pct, s.raw_clock_official_pct, s.utc_market_decision_pct,
+       s.raw_clock_decision_pct, i.recommended_time_interpretation, g.gap_rows, g.gap_rows_pct, g.max_minutes_since_prev,
+       z.real_volume_zero_pct, z.tick_volume_zero_pct, sp.spread_mean, sp.spread_p95, sp.spread_max, sp.spread_negative_rows,
+       o.high_low_anomalies, o.high_price_anomalies, o.low_price_anomalies, o.non_positive_price_rows,
+       CASE WHEN f.path IS NOT NULL THEN 'review' ELSE 'block_missing_raw' END AS decision
+FROM e LEFT JOIN f USING (symbol, timeframe) LEFT JOIN k USING (symbol, timeframe) LEFT JOIN c USING (symbol, timeframe)
+LEFT JOIN s USING (symbol, timeframe) LEFT JOIN i USING (symbol, timeframe) LEFT JOIN g USING (symbol, timeframe)
+LEFT JOIN z USING (symbol, timeframe) LEFT JOIN sp USING (symbol, timeframe) LEFT JOIN o USING (symbol, timeframe)
+"""
+
+RAW_PROCESSED_COMPARISON_SQL = f"""
+WITH e AS ({_EXPECTED_SQL}),
+p AS (SELECT symbol, timeframe, count(*) AS n, min(datetime_market) AS first_dt, max(datetime_market) AS last_dt,
+             count(datetime_market) AS timed,
+             count_if(hour(datetime_market) * 3600 + minute(datetime_market) * 60 + second(datetime_market) BETWEEN 32400 AND 66300) AS off,
+             count_if(hour(datetime_market) * 3600 + minute(datetime_market) * 60 + second(datetime_market) BETWEEN 36000 AND 59400) AS dec,
+             count(*) - count(DISTINCT datetime_market) - CASE WHEN count(*) > count(datetime_market) THEN 1 ELSE 0 END AS dups
+      FROM ({_P}) GROUP BY ALL),
+r AS (SELECT symbol, timeframe, count(*) AS raw_rows, count(DISTINCT time) AS u FROM candle_rows GROUP BY ALL)
+SELECT e.symbol, e.timeframe, p.n IS NOT NULL AS processed_exists, p.n::bigint AS processed_rows,
+       CASE WHEN p.n IS NOT NULL THEN 20 END::int AS processed_columns,
+       CASE WHEN p.n IS NOT NULL THEN '' END AS missing_processed_columns,
+       coalesce(r.raw_rows, 0)::bigint AS raw_rows, coalesce(r.u, 0)::bigint AS raw_unique_time_rows,
+       (p.n - coalesce(r.u, 0))::bigint AS row_delta_vs_raw_unique, p.first_dt AS first_processed_datetime,
+       p.last_dt AS last_processed_datetime, CASE WHEN p.n IS NOT NULL THEN 'datetime_market' END AS processed_datetime_column,
+       CASE WHEN p.n IS NOT NULL AND e.timeframe <> 'D1' THEN coalesce(round(p.off / nullif(p.timed, 0) * 100, 4), 0.0) END AS processed_official_pct,
+       CASE WHEN p.n IS NOT NULL AND e.timeframe <> 'D1' THEN coalesce(round(p.dec / nullif(p.timed, 0) * 100, 4), 0.0) END AS processed_decision_pct,
+       p.dups::bigint AS duplicate_datetime_rows
+FROM e LEFT JOIN p USING (symbol, timeframe) LEFT JOIN r USING (symbol, timeframe)
+"""
+
+QUALITY_FINDINGS_SQL = f"""
+WITH rs AS ({RAW_TIMEFRAME_SUMMARY_SQL}), pc AS ({RAW_PROCESSED_COMPARISON_SQL}),
+j AS (SELECT rs.symbol, rs.timeframe, rs.raw_exists, rs.missing_columns, rs.high_low_anomalies, rs.duplicate_time_rows,
+             rs.real_volume_zero_pct, pc.processed_exists, pc.processed_official_pct, pc.row_delta_vs_raw_unique
+      FROM rs LEFT JOIN pc USING (symbol, timeframe)),
+f AS (
+  SELECT symbol, timeframe, 'missing_raw' AS rule, 'blocker' AS severity FROM j WHERE NOT raw_exists
+  UNION ALL SELECT symbol, timeframe, 'low_session_coverage', 'blocker' FROM j
+    WHERE timeframe IN ('H1', 'M30', 'M15', 'M5') AND coalesce(processed_official_pct, 0) < 95
+  UNION ALL SELECT symbol, timeframe, 'missing_columns', 'blocker' FROM j WHERE coalesce(missing_columns, '') <> ''
+  UNION ALL SELECT symbol, timeframe, 'high_below_low', 'blocker' FROM j WHERE coalesce(high_low_anomalies, 0) > 0
+  UNION ALL SELECT symbol, timeframe, 'duplicate_times', 'warning' FROM j WHERE coalesce(duplicate_time_rows, 0) > 0
+  UNION ALL SELECT symbol, timeframe, 'zero_real_volume', 'warning' FROM j WHERE coalesce(real_volume_zero_pct, 0) > 20
+  UNION ALL SELECT symbol, timeframe, 'missing_processed', 'warning' FROM j WHERE NOT processed_exists
+  UNION ALL SELECT symbol, timeframe, 'row_count_mismatch', 'warning' FROM j WHERE coalesce(row_delta_vs_raw_unique, 0) <> 0)
+SELECT symbol, rule, severity, list_sort(list(DISTINCT timeframe)) AS timeframes FROM f GROUP BY ALL
+"""
+
+QUALITY_VERDICT_SQL = f"""
+WITH f AS ({QUALITY_FINDINGS_SQL}),
+s AS (SELECT symbol FROM instruments UNION SELECT symbol FROM candle_files),
+c AS (SELECT symbol, count_if(severity = 'blocker') AS b, count_if(severity = 'warning') AS w FROM f GROUP BY symbol)
+SELECT s.symbol, CASE WHEN coalesce(b, 0) > 0 THEN 'blocked' WHEN coalesce(w, 0) > 0 THEN 'approved_with_caveats' ELSE 'approved' END AS verdict,
+       coalesce(b, 0)::bigint AS blockers, coalesce(w, 0)::bigint AS warnings
+FROM s LEFT JOIN c USING (symbol)
+"""
+
+VERDICT_ROLLUP_BY_ROOT_SQL = f"""
+SELECT i.root, count(*)::bigint AS symbols, count_if(v.verdict = 'blocked')::bigint AS blocked,
+       count_if(v.verdict = 'approved_with_caveats')::bigint AS approved_with_caveats,
+       count_if(v.verdict = 'approved')::bigint AS approved
+FROM ({QUALITY_VERDICT_SQL}) v LEFT JOIN instruments i USING (symbol) GROUP BY i.root
+"""

@@ -27,7 +27,9 @@ from barwise.operators.sequence import with_previous
 from barwise.plans.raw_audit import rm
 from barwise.sources import layers, tables
 
-TRADE = (F.col("last") > 0) & (F.col("volume") > 0)
+def is_trade():
+    """A tick that carries a trade: a price and a volume."""
+    return (F.col("last") > 0) & (F.col("volume") > 0)
 
 
 def distinct_ticks(ticks: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def distinct_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def trades_of(ticks: DataFrame) -> DataFrame:
-    return distinct_ticks(ticks.where(TRADE))
+    return distinct_ticks(ticks.where(is_trade()))
 
 
 def tick_dedup(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -85,7 +87,7 @@ def tick_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     late = F.col("received_at") > market_clock_ms(F.col("time_msc")) + F.expr("INTERVAL 60 SECONDS")
     return per_tick.groupBy("symbol", epoch_date(F.col("time")).alias("date")).agg(
         F.count(F.lit(1)).alias("ticks"),
-        F.count_if(TRADE).alias("trades"),
+        F.count_if(is_trade()).alias("trades"),
         F.count_if((F.col("last") == 0) & (F.col("volume") == 0)).alias("quote_only"),
         F.count_if(F.col("bid") > F.col("ask")).alias("crossed"),
         F.count_if(F.col("bid").isNull() | F.col("ask").isNull()).alias("null_quotes"),
@@ -130,7 +132,7 @@ def tick_spread_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def price_spike_ticks(spark: SparkSession, root: str, factor: float = 5.0) -> DataFrame:
     """Trades priced more than ``factor`` times away from their symbol-minute median."""
-    trades = tables.ticks(spark, root).where(TRADE).withColumn("minute", F.col("time") - F.pmod(F.col("time"), 60))
+    trades = tables.ticks(spark, root).where(is_trade()).withColumn("minute", F.col("time") - F.pmod(F.col("time"), 60))
     # One exchange on (symbol, minute): copies are removed and the median taken
     # in the same partitioning; a minute bucket is small by construction.
     w = Window.partitionBy("symbol", "minute")
@@ -196,7 +198,98 @@ def approx_busiest_minutes(spark: SparkSession, root: str, top: int = 20) -> Dat
     shuffle on the bucket with map-side pre-aggregation, then a top-k that
     keeps only ``top`` rows per task.
     """
-    trades = tables.ticks(spark, root).where(TRADE)
+    trades = tables.ticks(spark, root).where(is_trade())
     minute = F.col("time") - F.pmod(F.col("time"), 60)
     counts = trades.groupBy("symbol", minute.alias("minute")).agg(F.count_distinct("tick_id").alias("approx_trades"))
     return counts.orderBy(F.col("approx_trades").desc(), "symbol", "minute").limit(top)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TRADES = "(SELECT DISTINCT * FROM ticks WHERE last > 0 AND volume > 0)"
+_EVENT = "make_timestamp(time_msc * 1000)"
+_DATE = "CAST(make_timestamp(time * 1000000) AS DATE)"
+_SOD = "(((time % 86400) + 86400) % 86400)"
+_UTC = "timezone('America/Sao_Paulo', to_timestamp(time))"
+
+TICK_DEDUP_SQL = "SELECT DISTINCT * FROM ticks"
+
+TICK_BAR_BUILD_SQL = f"""
+WITH s AS (SELECT t.*, round((t.ask - t.bid) / i.tick_size)::bigint AS sp
+           FROM {_TRADES} t LEFT JOIN instruments i USING (symbol)),
+tf AS (SELECT * FROM (VALUES ('D1', 1440), ('H4', 240), ('H1', 60), ('M30', 30), ('M15', 15), ('M5', 5)) v(timeframe, m))
+SELECT symbol, timeframe, time - time % (60 * m) AS time,
+       arg_min(last, [time_msc, tick_id]) AS open, max(last) AS high, min(last) AS low,
+       arg_max(last, [time_msc, tick_id]) AS close, count(*)::bigint AS tick_volume, max(sp) AS spread,
+       sum(volume)::bigint AS real_volume, min(tick_id) AS seq
+FROM s, tf GROUP BY symbol, timeframe, time - time % (60 * m)
+"""
+
+BAR_TICK_RECONCILIATION_SQL = f"""
+WITH landed AS (SELECT symbol, time, arg_max_null(close, seq) AS c FROM candle_rows
+                WHERE timeframe = 'M5' AND time IS NOT NULL GROUP BY ALL),
+built AS (SELECT symbol, time, close AS c FROM ({TICK_BAR_BUILD_SQL}) WHERE timeframe = 'M5'),
+j AS (SELECT coalesce(l.symbol, b.symbol) AS symbol, l.time IS NOT NULL AS on_l, b.time IS NOT NULL AS on_b, l.c AS lc, b.c AS bc
+      FROM landed l FULL OUTER JOIN built b ON l.symbol = b.symbol AND l.time = b.time)
+SELECT symbol, count_if(on_l AND on_b)::bigint AS both, count_if(on_l AND NOT on_b)::bigint AS landed_only,
+       count_if(on_b AND NOT on_l)::bigint AS ticks_only, count_if(on_l AND on_b AND lc = bc)::bigint AS close_equal
+FROM j GROUP BY symbol
+"""
+
+TICK_QUALITY_PROFILE_SQL = f"""
+WITH c AS (SELECT *, count(*) AS copies FROM ticks GROUP BY ALL)
+SELECT symbol, {_DATE} AS date, count(*)::bigint AS ticks, count_if(last > 0 AND volume > 0)::bigint AS trades,
+       count_if(last = 0 AND volume = 0)::bigint AS quote_only, count_if(bid > ask)::bigint AS crossed,
+       count_if(bid IS NULL OR ask IS NULL)::bigint AS null_quotes, (sum(copies) - count(*))::bigint AS redelivered,
+       count_if(received_at > {_EVENT} + INTERVAL 60 SECOND)::bigint AS late
+FROM c GROUP BY 1, 2
+"""
+
+LATE_TICK_REPORT_SQL = f"""
+WITH d AS (SELECT symbol, (epoch_us(received_at) - time_msc * 1000) / 1e6 AS delay FROM (SELECT DISTINCT * FROM ticks))
+SELECT symbol, CASE WHEN delay < 1 THEN 'under_1s' WHEN delay < 60 THEN '1s_1m' WHEN delay < 3600 THEN '1m_1h'
+                    WHEN delay < 86400 THEN '1h_1d' ELSE 'over_1d' END AS band,
+       count(*)::bigint AS ticks, max(delay)::double AS max_delay_seconds
+FROM d GROUP BY 1, 2
+"""
+
+TICK_SPREAD_PROFILE_SQL = f"""
+WITH d AS (SELECT t.symbol, (({_SOD.replace('time', 't.time')}) // 3600)::int AS hour, round((t.ask - t.bid) / i.tick_size)::bigint AS s
+           FROM (SELECT DISTINCT * FROM ticks WHERE bid IS NOT NULL AND ask IS NOT NULL) t JOIN instruments i USING (symbol))
+SELECT symbol, hour, count(*)::bigint AS ticks, round(avg(s), 4) AS spread_mean, quantile_cont(s, 0.95) AS spread_p95,
+       max(s) AS spread_max, count_if(s < 0)::bigint AS crossed
+FROM d GROUP BY 1, 2
+"""
+
+PRICE_SPIKE_TICKS_SQL = f"""
+WITH t AS (SELECT *, time - time % 60 AS minute FROM {_TRADES}),
+m AS (SELECT symbol, minute, median(last) AS median FROM t GROUP BY ALL)
+SELECT tick_id, symbol, time_msc, last, median, last / median AS ratio
+FROM t JOIN m USING (symbol, minute) WHERE last > 5 * median OR last < median / 5
+"""
+
+TICK_SESSION_COVERAGE_SQL = f"""
+WITH a AS (SELECT symbol, count(*) AS trades,
+                  coalesce(round(count_if({_SOD} BETWEEN 32400 AND 66300) / count(*) * 100, 4), 0.0) AS r,
+                  coalesce(round(count_if(hour({_UTC}) * 3600 + minute({_UTC}) * 60 + second({_UTC}) BETWEEN 32400 AND 66300) / count(*) * 100, 4), 0.0) AS u
+           FROM {_TRADES} GROUP BY symbol)
+SELECT symbol, trades::bigint AS trades, r AS raw_official_pct, u AS utc_official_pct,
+       CASE WHEN r >= 95 AND r - u >= 15 THEN 'raw_clock' WHEN u >= 95 AND u - r >= 15 THEN 'utc_to_market' ELSE 'review' END AS interpretation
+FROM a
+"""
+
+TICK_TIME_CONSISTENCY_SQL = """
+WITH d AS (SELECT *, lag(time_msc) OVER (PARTITION BY symbol ORDER BY tick_id) AS p FROM (SELECT DISTINCT * FROM ticks))
+SELECT symbol, count(*)::bigint AS ticks, count_if(time <> floor(time_msc / 1000))::bigint AS second_mismatch,
+       count_if(time_msc < p)::bigint AS id_order_breaks, min(time_msc) AS first_time_msc, max(time_msc) AS last_time_msc
+FROM d GROUP BY symbol
+"""
+
+TRADE_SIDE_VOLUME_SQL = f"""
+WITH t AS (SELECT *, (flags & 32) <> 0 AS buy, (flags & 64) <> 0 AND (flags & 32) = 0 AS sell FROM {_TRADES})
+SELECT symbol, {_DATE} AS date, coalesce(sum(volume) FILTER (WHERE buy), 0)::bigint AS buy_volume,
+       coalesce(sum(volume) FILTER (WHERE sell), 0)::bigint AS sell_volume,
+       coalesce(sum(volume) FILTER (WHERE NOT buy AND NOT sell), 0)::bigint AS unknown_volume,
+       (coalesce(sum(volume) FILTER (WHERE buy), 0) - coalesce(sum(volume) FILTER (WHERE sell), 0))::bigint AS imbalance
+FROM t GROUP BY 1, 2
+"""
