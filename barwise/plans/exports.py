@@ -161,3 +161,52 @@ def quality_audit_run(spark: SparkSession, root: str, out_dir: str | None = None
     processed = preprocess_candles(spark, root, f"{out}/processed")
     written = write_report(spark, ins, files, rows, processed, f"{out}/report")
     return quality.verdict_of(quality.audited_symbols(ins, files), written["quality_findings"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from barwise.plans import candles as _c  # noqa: E402
+from barwise.plans.preprocess import PREPROCESS_CANDLES_SQL as _P  # noqa: E402
+
+HISTORY_BACKFILL_SQL = """
+SELECT symbol, timeframe, time, arg_min_null(open, seq) AS open, arg_min_null(high, seq) AS high,
+       arg_min_null(low, seq) AS low, arg_min_null(close, seq) AS close, arg_min_null(tick_volume, seq) AS tick_volume,
+       arg_min_null(spread, seq) AS spread, arg_min_null(real_volume, seq) AS real_volume, min(seq) AS seq
+FROM candle_rows
+WHERE make_timestamp(time * 1000000) >= TIMESTAMP '2024-07-01 00:00:00'
+  AND make_timestamp(time * 1000000) < TIMESTAMP '2025-07-01 00:00:00'
+GROUP BY symbol, timeframe, time
+"""
+
+CANDLE_INGEST_VALIDATION_SQL = """
+WITH r AS (
+  SELECT seq, symbol, timeframe, time, list_sort(list_filter([
+           CASE WHEN time IS NULL THEN 'null_time' END,
+           CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 'null_price' END,
+           CASE WHEN high < low THEN 'high_below_low' END,
+           CASE WHEN high < greatest(open, close) THEN 'high_below_body' END,
+           CASE WHEN low > least(open, close) THEN 'low_above_body' END,
+           CASE WHEN coalesce(open <= 0 OR high <= 0 OR low <= 0 OR close <= 0, false) THEN 'non_positive_price' END,
+           CASE WHEN spread < 0 THEN 'negative_spread' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM candle_rows)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+PROCESSED_LAYER_READBACK_SQL = f"""
+SELECT symbol, timeframe, time, datetime_market AS clock, close, gap_points FROM ({_P})
+"""
+
+_REPORT_PARTS = (
+    ("raw_timeframe_summary", quality.RAW_TIMEFRAME_SUMMARY_SQL, 34),
+    ("daily_counts", raw_audit.DAILY_COUNTS_SQL, 4),
+    ("daily_counts_summary", raw_audit.DAILY_COUNTS_SUMMARY_SQL, 6),
+    ("hourly_profile", raw_audit.HOURLY_PROFILE_SQL, 9),
+    ("gap_extremes", raw_audit.GAP_EXTREMES_SQL, 10),
+    ("raw_processed_comparison", quality.RAW_PROCESSED_COMPARISON_SQL, 15),
+    ("operational_windows", "SELECT * FROM (VALUES (1), (2), (3), (4), (5), (6)) v(x)", 6),
+    ("quality_findings", quality.QUALITY_FINDINGS_SQL, 4),
+)
+
+REPORT_TABLES_EXPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS name, count(*)::bigint AS rows, {cols}::int AS columns FROM ({sql})" for name, sql, cols in _REPORT_PARTS
+)
