@@ -131,14 +131,19 @@ def tick_spread_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_spike_ticks(spark: SparkSession, root: str, factor: float = 5.0) -> DataFrame:
-    """Trades priced more than ``factor`` times away from their symbol-minute median."""
-    trades = tables.ticks(spark, root).where(is_trade()).withColumn("minute", F.col("time") - F.pmod(F.col("time"), 60))
-    # One exchange on (symbol, minute): copies are removed and the median taken
-    # in the same partitioning; a minute bucket is small by construction.
-    w = Window.partitionBy("symbol", "minute")
-    first_copy = trades.withColumn("_prev_id", F.lag("tick_id").over(w.orderBy("tick_id"))).where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("tick_id")))
-    with_median = first_copy.withColumn("median", F.median("last").over(w))
-    spikes = with_median.where((F.col("last") > factor * F.col("median")) | (F.col("last") < F.col("median") / factor))
+    """Trades priced more than ``factor`` times away from their symbol-minute median.
+
+    Copies are removed first (shuffled by tick content, so a busy minute is
+    spread over many tasks); the exact median per minute is a partial
+    aggregation that buffers distinct prices only; trades then join their
+    minute's median, which AQE broadcasts when small or sort-merges with
+    skewed partitions split.
+    """
+    trades = trades_of(tables.ticks(spark, root).select("tick_id", "symbol", "time", "time_msc", "last", "volume"))
+    trades = trades.withColumn("minute", F.col("time") - F.pmod(F.col("time"), 60))
+    medians = trades.groupBy("symbol", "minute").agg(F.median("last").alias("median"))
+    joined = trades.join(medians, ["symbol", "minute"])
+    spikes = joined.where((F.col("last") > factor * F.col("median")) | (F.col("last") < F.col("median") / factor))
     return spikes.select("tick_id", "symbol", "time_msc", "last", "median", (F.col("last") / F.col("median")).alias("ratio"))
 
 
@@ -194,13 +199,13 @@ def trade_side_volume(spark: SparkSession, root: str) -> DataFrame:
 def approx_busiest_minutes(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     """The ``top`` busiest (symbol, minute) trade buckets.
 
-    Counts are exact: one distinct count per bucket, planned as a single
-    shuffle on the bucket with map-side pre-aggregation, then a top-k that
-    keeps only ``top`` rows per task.
+    Counts are exact: copies are removed by tick content (an even shuffle),
+    bucket counts combine map-side, and a top-k keeps ``top`` rows per task,
+    so even a bucket holding a large share of all trades costs one counter.
     """
-    trades = tables.ticks(spark, root).where(is_trade())
+    trades = trades_of(tables.ticks(spark, root).select("tick_id", "symbol", "time", "last", "volume"))
     minute = F.col("time") - F.pmod(F.col("time"), 60)
-    counts = trades.groupBy("symbol", minute.alias("minute")).agg(F.count_distinct("tick_id").alias("approx_trades"))
+    counts = trades.groupBy("symbol", minute.alias("minute")).agg(F.count(F.lit(1)).alias("approx_trades"))
     return counts.orderBy(F.col("approx_trades").desc(), "symbol", "minute").limit(top)
 
 
