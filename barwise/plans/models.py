@@ -97,6 +97,10 @@ def session_regime_clusters(spark: SparkSession, root: str, k: int = 4, seed: in
 
     names = ["opening_range", "opening_gap", "spread_mean", "log_volume"]
     sessions = session_features(processed_candles(spark, root))
+    # k-means needs at least k distinct points; a small input gets fewer regimes.
+    k = min(k, sessions.select(*names).distinct().limit(k).count())
+    if k < 2:
+        return sessions.select("symbol", "session_date", *names, F.lit(0).alias("regime"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=names, outputCol="_raw"),
