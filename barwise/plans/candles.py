@@ -23,6 +23,7 @@ from barwise.operators.dedup import keep_first, keep_last
 from barwise.operators.gaps import with_previous_bar
 from barwise.operators.manifest import file_manifest, missing_required, schema_violations
 from barwise.operators.runs import runs_of
+from barwise.plans.preprocess import PREPROCESS_CANDLES_SQL as _P
 from barwise.plans.preprocess import processed_candles
 from barwise.sources import tables
 
@@ -519,8 +520,6 @@ def cross_timeframe_consistency(
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from barwise.plans.preprocess import PREPROCESS_CANDLES_SQL as _P  # noqa: E402
-
 _TF = "(CASE timeframe WHEN 'D1' THEN 1440 WHEN 'H4' THEN 240 WHEN 'H1' THEN 60 WHEN 'M30' THEN 30 WHEN 'M15' THEN 15 WHEN 'M5' THEN 5 END)"
 _RAW = "make_timestamp(time * 1000000)"
 _DATE = f"CAST({_RAW} AS DATE)"

@@ -18,7 +18,7 @@ from barwise import config, context
 from barwise.operators.dedup import keep_first
 from barwise.plans import quality, raw_audit
 from barwise.plans.candles import lookback_rows
-from barwise.plans.preprocess import preprocess_candles, prepare_candles
+from barwise.plans.preprocess import PREPROCESS_CANDLES_SQL, prepare_candles, preprocess_candles
 from barwise.sources import layers, reports, tables
 
 BACKFILL_COLUMNS = ["symbol", "timeframe", "time", "open", "high", "low", "close", "tick_volume", "spread", "real_volume", "seq"]
@@ -165,8 +165,6 @@ def quality_audit_run(spark: SparkSession, root: str, out_dir: str | None = None
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from barwise.plans import candles as _c  # noqa: E402
-from barwise.plans.preprocess import PREPROCESS_CANDLES_SQL as _P  # noqa: E402
 
 HISTORY_BACKFILL_SQL = """
 SELECT symbol, timeframe, time, arg_min_null(open, seq) AS open, arg_min_null(high, seq) AS high,
@@ -193,7 +191,7 @@ SELECT * FROM r WHERE len(reasons) > 0
 """
 
 PROCESSED_LAYER_READBACK_SQL = f"""
-SELECT symbol, timeframe, time, datetime_market AS clock, close, gap_points FROM ({_P})
+SELECT symbol, timeframe, time, datetime_market AS clock, close, gap_points FROM ({PREPROCESS_CANDLES_SQL})
 """
 
 _REPORT_PARTS = (

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise import config
-from barwise.functions.clocks import epoch_seconds_of_day, in_window, seconds_of_day
+from barwise.functions.clocks import in_window, seconds_of_day
 from barwise.functions.stats import pct
 from barwise.operators import raw_metrics as rm
 from barwise.operators.manifest import expected_series, header_fields, missing_required
+from barwise.plans import raw_audit as _ra
+from barwise.plans.preprocess import PREPROCESS_CANDLES_SQL as _P
 from barwise.plans.preprocess import prepare_candles
 from barwise.sources import tables
 
@@ -290,9 +292,6 @@ def column_count(header: Column) -> Column:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from barwise.plans import raw_audit as _ra  # noqa: E402
-from barwise.plans.preprocess import PREPROCESS_CANDLES_SQL as _P  # noqa: E402
-
 _EXPECTED_SQL = """
 SELECT symbol, tf AS timeframe FROM instruments, unnest(['D1', 'H4', 'H1', 'M30', 'M15', 'M5']) u(tf)
 UNION SELECT symbol, timeframe FROM candle_files

@@ -14,8 +14,6 @@ from barwise.functions.clocks import (
     epoch_date,
     epoch_seconds_of_day,
     market_clock,
-    seconds_of_day,
-    timeframe_minutes,
     utc_to_market,
 )
 from barwise.functions.stats import exact_p95, pct, round4, zero_or_null

@@ -19,7 +19,9 @@ def test_tiny_segments_give_the_same_features(spark, data_dir, monkeypatch):
     base = preprocess.processed_candles(spark, root).collect()
     monkeypatch.setattr(gaps, "bar_segment", lambda time, minutes, segment_bars=3: sequence.time_segment(time, minutes * 180))
     small = preprocess.processed_candles(spark, root).collect()
-    key = lambda r: (r["symbol"], r["timeframe"], r["time"] is None, r["time"] or 0)
+    def key(r):
+        return (r["symbol"], r["timeframe"], r["time"] is None, r["time"] or 0)
+
     assert sorted(base, key=key) == sorted(small, key=key)
 
 
