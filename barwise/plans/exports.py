@@ -128,7 +128,11 @@ def write_report(
     put("daily_counts_summary", raw_audit.daily_counts_summary_of(daily))
     put("hourly_profile", raw_audit.hourly_profile_of(rows))
     put("gap_extremes", raw_audit.gap_extremes_of(rows))
-    comparison = put("raw_processed_comparison", quality.compare_layers(instruments, files, rows, processed))
+    counts = summary.select(
+        "symbol", "timeframe", F.col("rows").alias("raw_rows"),
+        F.col("normalized_unique_time_rows").alias("raw_unique_time_rows"),
+    )
+    comparison = put("raw_processed_comparison", quality.compare_layers(instruments, files, rows, processed, counts))
     put("operational_windows", quality.operational_windows(spark))
     put("quality_findings", quality.findings_of(summary, comparison))
     return written

@@ -131,23 +131,32 @@ def processed_metrics(processed: DataFrame) -> DataFrame:
     )
 
 
-def compare_layers(instruments: DataFrame, files: DataFrame, rows: DataFrame, processed: DataFrame) -> DataFrame:
-    """Reconcile a processed layer with the raw lines per expected series."""
-    raw_lines = rows.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-    )
-    raw_times = (
-        rows.where(F.col("time").isNotNull())
-        .groupBy(*KEY, "time")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy(*KEY)
-        .agg(F.count(F.lit(1)).alias("raw_unique_time_rows"))
+def raw_counts(rows: DataFrame) -> DataFrame:
+    """Lines and distinct non-null times per series (two-level, no count-distinct)."""
+    per_time = rows.groupBy(*KEY, "time").agg(F.count(F.lit(1)).alias("_n"))
+    return per_time.groupBy(*KEY).agg(
+        F.sum("_n").cast("bigint").alias("raw_rows"),
+        F.count("time").cast("bigint").alias("raw_unique_time_rows"),
     )
+
+
+def compare_layers(
+    instruments: DataFrame,
+    files: DataFrame,
+    rows: DataFrame,
+    processed: DataFrame,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Reconcile a processed layer with the raw lines per expected series.
+
+    ``counts`` (symbol, timeframe, raw_rows, raw_unique_time_rows) may be
+    passed when already computed, as the full audit does from its summary.
+    """
+    counts = counts if counts is not None else raw_counts(rows)
     out = (
         expected_series(instruments, files)
         .join(processed_metrics(processed), KEY, "left")
-        .join(raw_lines, KEY, "left")
-        .join(raw_times, KEY, "left")
+        .join(counts, KEY, "left")
     )
     exists = F.coalesce(F.col("processed_exists"), F.lit(False))
     raw_unique = F.coalesce(F.col("raw_unique_time_rows"), F.lit(0)).cast("bigint")
@@ -243,7 +252,10 @@ def audit_frames(instruments: DataFrame, files: DataFrame, rows: DataFrame, proc
     """(summary, comparison, findings, verdict) frames for one set of inputs."""
     processed = processed if processed is not None else prepare_candles(rows, files)
     summary = summarize_raw(instruments, files, rows)
-    comparison = compare_layers(instruments, files, rows, processed)
+    counts = summary.select(
+        *KEY, F.col("rows").alias("raw_rows"), F.col("normalized_unique_time_rows").alias("raw_unique_time_rows")
+    )
+    comparison = compare_layers(instruments, files, rows, processed, counts)
     findings = findings_of(summary, comparison)
     verdict = verdict_of(audited_symbols(instruments, files), findings)
     return summary, comparison, findings, verdict
