@@ -518,7 +518,7 @@ def cross_timeframe_consistency(
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _TF = "(CASE timeframe WHEN 'D1' THEN 1440 WHEN 'H4' THEN 240 WHEN 'H1' THEN 60 WHEN 'M30' THEN 30 WHEN 'M15' THEN 15 WHEN 'M5' THEN 5 END)"
 _RAW = "make_timestamp(time * 1000000)"

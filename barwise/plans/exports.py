@@ -167,7 +167,7 @@ def quality_audit_run(spark: SparkSession, root: str, out_dir: str | None = None
     return quality.verdict_of(quality.audited_symbols(ins, files), written["quality_findings"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 
 HISTORY_BACKFILL_SQL = """

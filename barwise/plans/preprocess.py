@@ -70,7 +70,7 @@ def processed_candles(spark: SparkSession, root: str) -> DataFrame:
     return prepare_candles(tables.candle_rows(spark, root), tables.candle_files(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _TF = "(CASE timeframe WHEN 'D1' THEN 1440 WHEN 'H4' THEN 240 WHEN 'H1' THEN 60 WHEN 'M30' THEN 30 WHEN 'M15' THEN 15 WHEN 'M5' THEN 5 END)"
 _REQUIRED_LIST = "[" + ", ".join(f"'{c}'" for c in config.REQUIRED_COLUMNS) + "]"

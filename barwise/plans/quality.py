@@ -302,7 +302,7 @@ def column_count(header: Column) -> Column:
     return F.size(header_fields(header))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _EXPECTED_SQL = """
 SELECT symbol, tf AS timeframe FROM instruments, unnest(['D1', 'H4', 'H1', 'M30', 'M15', 'M5']) u(tf)

@@ -166,7 +166,7 @@ def gap_extremes(spark: SparkSession, root: str, limit: int = config.GAP_EXTREME
     return gap_extremes_of(tables.candle_rows(spark, root), limit)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 # Each statement reads the tables as views named after them and returns what
 # the query of the same name returns; tests compare the two.
 

@@ -209,7 +209,7 @@ def approx_busiest_minutes(spark: SparkSession, root: str, top: int = 20) -> Dat
     return counts.orderBy(F.col("approx_trades").desc(), "symbol", "minute").limit(top)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _TRADES = "(SELECT DISTINCT * FROM ticks WHERE last > 0 AND volume > 0)"
 _EVENT = "make_timestamp(time_msc * 1000)"

@@ -35,7 +35,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, scale, name):
+def test_matches_sql_statement(spark, data_dir, scale, name):
     query, sql = CASES[name]
     root = f"{data_dir}/{scale}"
     assert_same(query(spark, root), root, sql)
