@@ -14,6 +14,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barwise.operators.manifest import accepted_files
 from barwise.plans.preprocess import process_lines
@@ -21,6 +22,14 @@ from barwise.sources import layers, tables
 from barwise.streaming import keyed_table
 
 SERIES = ["symbol", "timeframe"]
+LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        *[f for f in layers.RAW_SCHEMA.fields],
+        T.StructField("symbol", T.StringType()),
+        T.StructField("timeframe", T.StringType()),
+    ]
+)
 MERGE_COLUMNS = [
     "symbol", "timeframe", "time", "datetime_market", "close", "minutes_since_prev", "has_time_gap",
     "is_session_start", "gap_points", "gap_direction",
@@ -49,9 +58,13 @@ class IncrementalLayer:
         if batch_id <= self.last_batch():
             return False
         ok = accepted_files(files).select("file_id")
-        keyed_table.write_batch(lines.join(ok, "file_id", "left_semi").select(*tables.RAW_LINE_COLUMNS), self.lines, batch_id)
-        touched = self.spark.read.parquet(f"{self.lines}/batch={batch_id}").select(*SERIES).distinct()
-        history = keyed_table.read_all(self.spark, self.lines).join(touched, SERIES, "left_semi")
+        accepted = lines.join(ok, "file_id", "left_semi").select(*tables.RAW_LINE_COLUMNS)
+        keyed_table.write_batch(accepted, self.lines, batch_id, partition_by=SERIES)
+        # The store is partitioned by series: the semi join on the touched
+        # series lets dynamic partition pruning skip every other series' files.
+        store = keyed_table.read_all(self.spark, self.lines, keyed_table.with_batch_column(LINE_SCHEMA))
+        touched = store.where(F.col("batch") == batch_id).select(*SERIES).distinct()
+        history = store.drop("batch").join(touched, SERIES, "left_semi")
         layers.write_series_layer(process_lines(history), self.layer)
         record = json.dumps({"batch_id": batch_id})
         self.spark.createDataFrame([(record,)], "value string").write.mode("overwrite").text(

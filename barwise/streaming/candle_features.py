@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barwise.plans.incremental import LINE_SCHEMA
 from barwise.plans.preprocess import process_lines
 from barwise.sources import tables
 from barwise.streaming import keyed_table
@@ -31,9 +32,11 @@ def start_candle_features(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keyed_table.write_batch(batch, store_path, batch_id)
-        touched = spark.read.parquet(f"{store_path}/batch={batch_id}").select(*SERIES).distinct()
-        history = keyed_table.read_all(spark, store_path).join(touched, SERIES, "left_semi")
+        keyed_table.write_batch(batch, store_path, batch_id, partition_by=SERIES)
+        # Partitioned by series: the semi join prunes other series' files.
+        store = keyed_table.read_all(spark, store_path, keyed_table.with_batch_column(LINE_SCHEMA))
+        touched = store.where(F.col("batch") == batch_id).select(*SERIES).distinct()
+        history = store.drop("batch").join(touched, SERIES, "left_semi")
         features = process_lines(history).select(*FEATURE_COLUMNS)
         keyed_table.write_batch(features, features_path, batch_id)
 
