@@ -18,7 +18,7 @@ from barwise import config, context
 from barwise.operators.dedup import keep_first
 from barwise.plans import quality, raw_audit
 from barwise.plans.candles import lookback_rows
-from barwise.plans.preprocess import PREPROCESS_CANDLES_SQL, prepare_candles, preprocess_candles
+from barwise.plans.preprocess import PREPROCESS_CANDLES_SQL, prepare_candles, prepared_clocks, preprocess_candles
 from barwise.sources import layers, reports, tables
 
 BACKFILL_COLUMNS = ["symbol", "timeframe", "time", "open", "high", "low", "close", "tick_volume", "spread", "real_volume", "seq"]
@@ -142,7 +142,7 @@ def report_tables_export(spark: SparkSession, root: str, out_dir: str | None = N
     """Write the report tables as CSV and list each with its row and column counts."""
     out = out_dir or context.run_dir(spark, "report")
     ins, files, rows = tables.instruments(spark, root), tables.candle_files(spark, root), tables.candle_rows(spark, root)
-    written = write_report(spark, ins, files, rows, prepare_candles(rows, files), out)
+    written = write_report(spark, ins, files, rows, prepared_clocks(rows, files), out)
     parts = [
         written[name].agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("name"), "rows", F.lit(len(written[name].columns)).cast("int").alias("columns")

@@ -44,6 +44,18 @@ def prepare_candles(rows: DataFrame, files: DataFrame, tz: str = config.MARKET_T
     return process_lines(lines, tz)
 
 
+def prepared_clocks(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The (symbol, timeframe, time, datetime_market) projection of ``prepare_candles``.
+
+    One row per kept bar, as in the processed layer, from the same accepted
+    lines and the same dedup key, without computing the gap features: enough
+    for reconciling row counts, time ranges and session coverage.
+    """
+    ok = accepted_files(files).select("file_id")
+    kept = rows.join(ok, "file_id", "left_semi").groupBy("symbol", "timeframe", "time").agg(F.lit(1).alias("_kept"))
+    return kept.select("symbol", "timeframe", "time", market_clock("time").alias("datetime_market"))
+
+
 def rejected_series(files: DataFrame) -> DataFrame:
     """Series refused by strict validation, with the missing column names."""
     return schema_violations(files)

@@ -18,7 +18,7 @@ from barwise.operators import raw_metrics as rm
 from barwise.operators.manifest import expected_series, header_fields, missing_required
 from barwise.plans import raw_audit as _ra
 from barwise.plans.preprocess import PREPROCESS_CANDLES_SQL as _P
-from barwise.plans.preprocess import prepare_candles
+from barwise.plans.preprocess import prepared_clocks
 from barwise.sources import tables
 
 KEY = ["symbol", "timeframe"]
@@ -181,7 +181,7 @@ def compare_layers(
 def raw_processed_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile the processed layer built from the tables with their raw lines."""
     ins, files, rows = tables.instruments(spark, root), tables.candle_files(spark, root), tables.candle_rows(spark, root)
-    return compare_layers(ins, files, rows, prepare_candles(rows, files))
+    return compare_layers(ins, files, rows, prepared_clocks(rows, files))
 
 
 # Audit rules: (rule, severity), in evaluation order.
@@ -249,8 +249,12 @@ def audited_symbols(instruments: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def audit_frames(instruments: DataFrame, files: DataFrame, rows: DataFrame, processed: DataFrame | None = None):
-    """(summary, comparison, findings, verdict) frames for one set of inputs."""
-    processed = processed if processed is not None else prepare_candles(rows, files)
+    """(summary, comparison, findings, verdict) frames for one set of inputs.
+
+    Without a written ``processed`` layer, the reconciliation uses the bar
+    clocks of the layer ``prepare_candles`` would build.
+    """
+    processed = processed if processed is not None else prepared_clocks(rows, files)
     summary = summarize_raw(instruments, files, rows)
     counts = summary.select(
         *KEY, F.col("rows").alias("raw_rows"), F.col("normalized_unique_time_rows").alias("raw_unique_time_rows")

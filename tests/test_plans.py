@@ -100,3 +100,13 @@ def test_invariants(spark, data_dir, scale):
         F.count_distinct(F.to_date("datetime_market")).alias("d")
     )
     assert starts.join(days, ["symbol", "timeframe"]).where("count != d").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_prepared_clocks_are_the_processed_layer_keys(spark, data_dir, scale):
+    from barwise.sources import tables
+
+    root = f"{data_dir}/{scale}"
+    full = preprocess.processed_candles(spark, root).select("symbol", "timeframe", "time", "datetime_market")
+    keys = preprocess.prepared_clocks(tables.candle_rows(spark, root), tables.candle_files(spark, root))
+    assert full.exceptAll(keys).count() == 0 and keys.exceptAll(full).count() == 0
