@@ -110,3 +110,29 @@ def test_prepared_clocks_are_the_processed_layer_keys(spark, data_dir, scale):
     full = preprocess.processed_candles(spark, root).select("symbol", "timeframe", "time", "datetime_market")
     keys = preprocess.prepared_clocks(tables.candle_rows(spark, root), tables.candle_files(spark, root))
     assert full.exceptAll(keys).count() == 0 and keys.exceptAll(full).count() == 0
+
+
+def _sorted_rows(df):
+    return sorted(df.collect(), key=lambda r: (r["symbol"], r["timeframe"], r["time"] is None, r["time"] or 0))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_repartitioning_changes_nothing(spark, data_dir, scale):
+    from barwise.sources import tables
+
+    root = f"{data_dir}/{scale}"
+    rows, files = tables.candle_rows(spark, root), tables.candle_files(spark, root)
+    base = _sorted_rows(preprocess.prepare_candles(rows, files))
+    shuffled = _sorted_rows(preprocess.prepare_candles(rows.repartition(13, "seq"), files.repartition(3)))
+    assert base == shuffled
+
+
+def test_later_bars_do_not_change_earlier_features(spark, data_dir):
+    from barwise.sources import tables
+
+    root = f"{data_dir}/sf0.01"
+    rows, files = tables.candle_rows(spark, root), tables.candle_files(spark, root)
+    cutoff = 1719792000  # 2024-07-01 on the market clock
+    full = preprocess.prepare_candles(rows, files).where(F.col("time") < cutoff)
+    early = preprocess.prepare_candles(rows.where(F.col("time") < cutoff), files)
+    assert _sorted_rows(full) == _sorted_rows(early)
