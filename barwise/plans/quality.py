@@ -302,6 +302,43 @@ def operational_windows(spark: SparkSession) -> DataFrame:
     )
 
 
+def window_bounds(start: str, end: str) -> tuple[int, int | None]:
+    """Seconds-of-day bounds of an operational window; an empty end means open until midnight."""
+    from barwise.functions.clocks import hhmmss_to_seconds
+
+    return hhmmss_to_seconds(start), (hhmmss_to_seconds(end) if end else None)
+
+
+def operational_window_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Processed bars per series inside each named operational window of the market clock.
+
+    A bar counts for a window when its start time of day lies in it, both ends
+    included; a window without an end runs to midnight.  ``pct`` is the share
+    of the series' timed bars (4 decimals); null for D1, whose bars start at
+    midnight.  One aggregation per series, then an unpivot to one row per window.
+    """
+    from barwise.functions.clocks import epoch_seconds_of_day
+
+    bars = prepared_clocks(tables.candle_rows(spark, root), tables.candle_files(spark, root)).where(
+        F.col("time").isNotNull()
+    )
+    sod = epoch_seconds_of_day(F.col("time"))
+    counts = []
+    for name, _, start, end in config.OPERATIONAL_WINDOWS:
+        lo, hi = window_bounds(start, end)
+        inside = sod >= lo if hi is None else sod.between(lo, hi)
+        counts.append(F.count_if(inside).alias(name))
+    agg = bars.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_bars"), *counts)
+    names = [w[0] for w in config.OPERATIONAL_WINDOWS]
+    long = agg.unpivot([*KEY, "_bars"], names, "window_name", "bars")
+    return long.select(
+        *KEY,
+        "window_name",
+        F.col("bars").cast("bigint"),
+        F.when(F.col("timeframe") != "D1", pct(F.col("bars"), F.col("_bars"))).alias("pct"),
+    )
+
+
 def column_count(header: Column) -> Column:
     return F.size(header_fields(header))
 
@@ -383,6 +420,22 @@ SELECT s.symbol, CASE WHEN coalesce(b, 0) > 0 THEN 'blocked' WHEN coalesce(w, 0)
 FROM s LEFT JOIN c USING (symbol)
 """
 
+OPERATIONAL_WINDOW_COVERAGE_SQL = f"""
+WITH b AS (SELECT DISTINCT symbol, timeframe, time FROM candle_rows
+           WHERE time IS NOT NULL AND file_id IN (SELECT file_id FROM candle_files
+             WHERE list_has_all(string_split(header, ','), ['time', 'open', 'high', 'low', 'close', 'tick_volume', 'spread', 'real_volume']))),
+s AS (SELECT *, ((time % 86400) + 86400) % 86400 AS sod FROM b),
+w AS (SELECT * FROM (VALUES ('official_session', 32400, 66300), ('opening_block', 32400, 36000),
+                            ('decision_window', 36000, 59400), ('stop_new_entries', 59400, NULL),
+                            ('flat_deadline', 61200, NULL), ('settlement_window', 61200, 62100)) v(window_name, lo, hi)),
+n AS (SELECT symbol, timeframe, count(*) AS total FROM s GROUP BY ALL)
+SELECT n.symbol, n.timeframe, w.window_name,
+       count(s.time) FILTER (WHERE s.sod >= w.lo AND (w.hi IS NULL OR s.sod <= w.hi))::bigint AS bars,
+       CASE WHEN n.timeframe <> 'D1' THEN round(count(s.time) FILTER (WHERE s.sod >= w.lo AND (w.hi IS NULL OR s.sod <= w.hi)) / n.total * 100, 4) END AS pct
+FROM n CROSS JOIN w LEFT JOIN s ON s.symbol = n.symbol AND s.timeframe = n.timeframe
+GROUP BY n.symbol, n.timeframe, w.window_name, n.total
+"""
+
 VERDICT_ROLLUP_BY_ROOT_SQL = f"""
 SELECT i.root, count(*)::bigint AS symbols, count_if(v.verdict = 'blocked')::bigint AS blocked,
        count_if(v.verdict = 'approved_with_caveats')::bigint AS approved_with_caveats,

@@ -10,6 +10,7 @@ CASES = {
     "quality_verdict": (quality.quality_verdict, quality.QUALITY_VERDICT_SQL),
     "verdict_rollup_by_root": (quality.verdict_rollup_by_root, quality.VERDICT_ROLLUP_BY_ROOT_SQL),
     "quality_audit_run": (exports.quality_audit_run, quality.QUALITY_VERDICT_SQL),
+    "operational_window_coverage": (quality.operational_window_coverage, quality.OPERATIONAL_WINDOW_COVERAGE_SQL),
 }
 
 
