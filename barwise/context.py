@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,6 +32,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialize a frame that several later steps read, under the checkpoint root.
+
+    A reliable checkpoint writes it once to shared storage and cuts its
+    lineage, so each consumer (and any retry after a lost executor) reads the
+    written copy instead of recomputing the plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A folder of its own for one run of a job, under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")

@@ -92,11 +92,13 @@ def roll_up(bars: DataFrame, timeframes: Sequence[str]) -> DataFrame:
 def bars_from_trades(
     trades: DataFrame, instruments: DataFrame, timeframes: Sequence[str] = config.TIMEFRAMES
 ) -> DataFrame:
-    """Bars at every timeframe in ``timeframes`` (all must be multiples of M5)."""
+    """Bars at every timeframe in ``timeframes`` (all must be whole multiples of M5).
+
+    The ticks are aggregated once, into M5 bars; every requested timeframe,
+    M5 included (as an identity roll-up), then comes from those bars in one
+    aggregation, so the plan scans and shuffles the ticks a single time.
+    """
     base = base_bars(trades, instruments, "M5")
-    coarser = [t for t in timeframes if t != "M5"]
-    out = base if "M5" in timeframes else None
-    if coarser:
-        rolled = roll_up(base, coarser)
-        out = rolled if out is None else out.unionByName(rolled)
-    return out.select(*BAR_COLUMNS)
+    if tuple(timeframes) == ("M5",):
+        return base.select(*BAR_COLUMNS)
+    return roll_up(base, timeframes).select(*BAR_COLUMNS)

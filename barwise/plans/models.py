@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise import context
 from barwise.functions.clocks import epoch_seconds_of_day, hhmmss_to_seconds, timeframe_minutes
 from barwise.operators.ewma import ewma_volatility_of
 from barwise.operators.gaps import bar_segment, with_previous_bar
@@ -26,7 +27,8 @@ def ewma_volatility(spark: SparkSession, root: str, decay: float = 0.94) -> Data
         F.when(ok, F.log(F.col("close") / F.col("prev_close"))).alias("r"),
         bar_segment(F.col("time"), F.coalesce(timeframe_minutes(F.col("timeframe")), F.lit(1))).alias("_seg"),
     )
-    return ewma_volatility_of(returns, decay)
+    # Read twice (segment summaries, then the recursion): computed once.
+    return ewma_volatility_of(context.reuse(returns), decay)
 
 
 ROBUST_SIGMA = 1.4826  # MAD to standard deviation under a normal model
@@ -47,7 +49,8 @@ def bar_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
         "spread": F.col("spread").cast("double"),
         "gap": F.col("gap_abs"),
     }
-    staged = p.select(*KEY, "time", *[v.alias(k) for k, v in features.items()])
+    # Read three times (medians, deviations, scoring): computed once.
+    staged = context.reuse(p.select(*KEY, "time", *[v.alias(k) for k, v in features.items()]))
     medians = staged.groupBy(*KEY).agg(*[F.percentile_approx(k, 0.5, 10_000).alias(f"{k}_median") for k in features])
     dev = staged.join(medians, KEY).select(
         *KEY, *[F.abs(F.col(k) - F.col(f"{k}_median")).alias(f"{k}_dev") for k in features]
@@ -96,7 +99,8 @@ def session_regime_clusters(spark: SparkSession, root: str, k: int = 4, seed: in
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     names = ["opening_range", "opening_gap", "spread_mean", "log_volume"]
-    sessions = session_features(processed_candles(spark, root))
+    # k-means passes over its input once per iteration: computed once.
+    sessions = context.reuse(session_features(processed_candles(spark, root)))
     # k-means needs at least k distinct points; a small input gets fewer regimes.
     k = min(k, sessions.select(*names).distinct().limit(k).count())
     if k < 2:
