@@ -155,22 +155,29 @@ def session_open_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def opening_gap_fill(spark: SparkSession, root: str) -> DataFrame:
-    """Whether and when each opening gap trades back to the previous close within its session."""
-    rows = _rows(spark, root)
-    gaps = session_open_gaps_of(rows).where(F.col("gap_points").isNotNull() & (F.col("gap_points") != 0))
-    bars = _timed_bars(rows).withColumn("session_date", epoch_date(F.col("time")))
-    # Sessions are at most one day of bars, so this window is bounded.
-    pos_w = Window.partitionBy(*KEY, "session_date").orderBy("time")
-    bars = bars.withColumn("_pos", F.row_number().over(pos_w) - 1)
-    g = gaps.select(*KEY, "session_date", F.col("time").alias("gap_time"), F.col("prev_close").alias("_target"))
-    touching = bars.join(g, [*KEY, "session_date"]).where(
-        (F.col("low") <= F.col("_target")) & (F.col("_target") <= F.col("high"))
-    )
-    fills = touching.groupBy(*KEY, "gap_time").agg(
-        F.min("time").alias("fill_time"), F.min_by(F.col("_pos"), F.col("time")).alias("bars_to_fill")
-    )
-    out = gaps.join(fills.withColumnRenamed("gap_time", "time"), [*KEY, "time"], "left")
-    return out.select(*KEY, "time", "gap_points", F.col("bars_to_fill").cast("int"), "fill_time")
+    """Whether and when each opening gap trades back to the previous close within its session.
+
+    One pass: a window per session (at most a day of bars) carries the opening
+    bar's previous close to every bar of the session, and one aggregation per
+    session finds the first bar whose range contains it.
+    """
+    bars = _session_bars(_rows(spark, root))
+    session = Window.partitionBy(*KEY, "session_date").orderBy("time")
+    staged = bars.withColumn("_pos", F.row_number().over(session) - 1).withColumn(
+        "_target", F.first("prev_close").over(session)
+    )
+    touches = (F.col("low") <= F.col("_target")) & (F.col("_target") <= F.col("high"))
+    per_session = staged.groupBy(*KEY, "session_date").agg(
+        F.min("time").alias("time"),
+        F.min_by(F.col("open") - F.col("prev_close"), F.col("time")).alias("gap_points"),
+        F.min_by(F.col("_is_first"), F.col("time")).alias("_opens_series"),
+        F.min(F.when(touches, F.col("time"))).alias("fill_time"),
+        F.min(F.when(touches, F.col("_pos"))).alias("bars_to_fill"),
+    )
+    gaps = per_session.where(
+        ~F.col("_opens_series") & F.col("gap_points").isNotNull() & (F.col("gap_points") != 0)
+    )
+    return gaps.select(*KEY, "time", "gap_points", F.col("bars_to_fill").cast("int"), "fill_time")
 
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
