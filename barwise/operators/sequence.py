@@ -111,3 +111,23 @@ def with_running_sum(
     offsets = totals.select(*keys, segment, F.coalesce(F.sum("_total").over(seg_w), F.lit(0)).alias("_offset"))
     result = _join_links(local, offsets, keys + [segment])
     return result.withColumn(out, F.col("_local") + F.col("_offset")).drop("_v", "_local", "_offset")
+
+
+def with_running_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    segment: str,
+    value: Column,
+    out: str,
+) -> DataFrame:
+    """Add ``out`` = largest non-null ``value`` over the series up to and including each row."""
+    keys = list(keys)
+    w = _window(keys, segment, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staged = df.withColumn("_v", value)
+    local = staged.withColumn("_local", F.max("_v").over(w))
+    totals = staged.groupBy(*keys, segment).agg(F.max("_v").alias("_total"))
+    seg_w = Window.partitionBy(*keys).orderBy(segment).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, segment, F.max("_total").over(seg_w).alias("_offset"))
+    result = _join_links(local, offsets, keys + [segment])
+    return result.withColumn(out, F.greatest("_local", "_offset")).drop("_v", "_local", "_offset")

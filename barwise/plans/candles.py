@@ -20,9 +20,10 @@ from barwise.functions.clocks import (
 )
 from barwise.functions.stats import pct
 from barwise.operators.dedup import keep_first, keep_last
-from barwise.operators.gaps import with_previous_bar
+from barwise.operators.gaps import bar_segment, with_previous_bar
 from barwise.operators.manifest import file_manifest, missing_required, schema_violations
 from barwise.operators.runs import runs_of
+from barwise.operators.sequence import with_running_max
 from barwise.plans.preprocess import PREPROCESS_CANDLES_SQL as _P
 from barwise.plans.preprocess import processed_candles
 from barwise.sources import tables
@@ -380,17 +381,34 @@ def duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zero_volume_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Longest run of consecutive bars with zero or missing real volume, per series."""
-    bars = _timed_bars(_rows(spark, root))
+    """Longest run of consecutive bars with zero or missing real volume, per series.
+
+    A run is keyed by the time of the latest earlier bar that has volume (a
+    running maximum, one segmented scan); bars sharing that key and lacking
+    volume are consecutive.  Two aggregations then give the runs and, per
+    series, the longest one (earliest on ties) and the bar count.
+    """
+    bars = _timed_bars(_rows(spark, root)).select(*KEY, "time", "real_volume")
     zero = F.coalesce(F.col("real_volume"), F.lit(0)) == 0
-    runs = runs_of(bars, zero, [], lambda prev: F.lit(True))
+    minutes = F.coalesce(timeframe_minutes(F.col("timeframe")), F.lit(1))
+    staged = bars.withColumn("_zero", zero).withColumn("_seg", bar_segment(F.col("time"), minutes))
+    keyed = with_running_max(staged, KEY, "time", "_seg", F.when(~F.col("_zero"), F.col("time")), "_key")
+    runs = keyed.groupBy(*KEY, "_key").agg(
+        F.count(F.lit(1)).alias("_bars"),
+        F.count_if("_zero").alias("run_bars"),
+        F.min(F.when(F.col("_zero"), F.col("time"))).alias("run_start"),
+        F.max(F.when(F.col("_zero"), F.col("time"))).alias("run_end"),
+    )
     best = runs.groupBy(*KEY).agg(
-        F.max_by(F.struct("bars", "run_start", "run_end"), F.struct(F.col("bars"), -F.col("run_start"))).alias("_best")
+        F.sum("_bars").cast("bigint").alias("series_bars"),
+        F.max_by(
+            F.struct("run_bars", "run_start", "run_end"),
+            F.when(F.col("run_bars") > 0, F.struct(F.col("run_bars"), -F.col("run_start"))),
+        ).alias("_best"),
     )
-    sizes = bars.groupBy(*KEY).agg(F.count(F.lit(1)).alias("series_bars"))
-    return best.join(sizes, KEY).select(
+    return best.where(F.col("_best").isNotNull()).select(
         *KEY,
-        F.col("_best.bars").cast("bigint").alias("run_bars"),
+        F.col("_best.run_bars").cast("bigint").alias("run_bars"),
         F.col("_best.run_start").alias("run_start"),
         F.col("_best.run_end").alias("run_end"),
         "series_bars",
