@@ -56,12 +56,18 @@ def with_previous(
     columns: Sequence[str],
     prefix: str = "prev_",
     first_flag: str = "_is_first",
+    tail_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` = value of ``c`` on the previous row of the series.
 
     Rows are ordered by ``order`` (ascending, nulls last; it must be unique
     within a series).  ``first_flag`` is true on the first row
     of each series, where every previous value is null.
+
+    ``tail_source`` may give the segment tails from another frame with the
+    same last row per segment, for example the raw rows before removing exact
+    copies; its per-segment aggregate combines map-side, so the stitching
+    does not repeat an expensive step that produced ``df``.
     """
     keys = list(keys)
     w = _window(keys, segment, order)
@@ -72,7 +78,7 @@ def with_previous(
 
     # Last row of each segment, one max_by per column (hash-aggregatable).
     key = _order_key(order)
-    tails = df.groupBy(*keys, segment).agg(
+    tails = (tail_source if tail_source is not None else df).groupBy(*keys, segment).agg(
         F.lit(True).alias("_tail_present"), *[F.max_by(F.col(c), key).alias(f"_tail_{c}") for c in columns]
     )
     seg_w = Window.partitionBy(*keys).orderBy(segment)

@@ -170,11 +170,16 @@ TICK_SEGMENT = 1 << 20  # ticks per id segment of the order scan
 
 
 def tick_time_consistency(spark: SparkSession, root: str) -> DataFrame:
-    """Seconds agreeing with milliseconds, and tick ids increasing with event time, per symbol."""
-    d = distinct_ticks(tables.ticks(spark, root).select("tick_id", "symbol", "time", "time_msc"))
-    staged = d.withColumn("_seg", F.floor(F.col("tick_id") / TICK_SEGMENT))
-    scanned = with_previous(staged, ["symbol"], "tick_id", "_seg", ["time_msc"])
-    return scanned.groupBy("symbol").agg(
+    """Seconds agreeing with milliseconds, and tick ids increasing with event time, per symbol.
+
+    Copies are removed by a map-side-combined distinct (safe however many
+    copies a tick has); the id-order scan takes its segment tails from the raw
+    ticks, whose copies are identical, so the distinct runs once.
+    """
+    raw = tables.ticks(spark, root).select("tick_id", "symbol", "time", "time_msc")
+    raw = raw.withColumn("_seg", F.floor(F.col("tick_id") / TICK_SEGMENT))
+    distinct = with_previous(distinct_ticks(raw), ["symbol"], "tick_id", "_seg", ["time_msc"], tail_source=raw)
+    return distinct.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("ticks"),
         F.count_if(F.col("time") != F.floor(F.col("time_msc") / 1000)).alias("second_mismatch"),
         F.count_if(F.col("time_msc") < F.col("prev_time_msc")).alias("id_order_breaks"),
