@@ -25,7 +25,7 @@ from barwise.operators.manifest import file_manifest, missing_required, schema_v
 from barwise.operators.runs import runs_of
 from barwise.operators.sequence import with_running_max
 from barwise.plans.preprocess import PREPROCESS_CANDLES_SQL as _P
-from barwise.plans.preprocess import processed_candles
+from barwise.plans.preprocess import prepared_clocks, processed_candles
 from barwise.sources import tables
 
 KEY = ["symbol", "timeframe"]
@@ -213,7 +213,9 @@ def clock_offset_profile(spark: SparkSession, root: str, tz: str = config.MARKET
 def out_of_session_bars(spark: SparkSession, root: str) -> DataFrame:
     """Processed intraday bars starting before the open or after the close."""
     start, end = (hhmmss_to_seconds(x) for x in config.OFFICIAL_SESSION)
-    p = processed_candles(spark, root).where(F.col("datetime_market").isNotNull() & (F.col("timeframe") != "D1"))
+    # Only the bars' clocks matter here, not their gap features.
+    clocks = prepared_clocks(_rows(spark, root), tables.candle_files(spark, root))
+    p = clocks.where(F.col("datetime_market").isNotNull() & (F.col("timeframe") != "D1"))
     sod = epoch_seconds_of_day(F.col("time"))
     position = F.when(sod < start, F.lit("before_open")).when(sod > end, F.lit("after_close"))
     minutes = F.when(sod < start, (F.lit(start) - sod) / 60.0).otherwise((sod - F.lit(end)) / 60.0)
