@@ -36,10 +36,6 @@ def utc_to_market(seconds: Column | str, tz: str | Column = config.MARKET_TZ) ->
     return F.convert_timezone(F.lit("UTC"), zone, market_clock(seconds))
 
 
-def ntz_to_seconds(ts: Column | str) -> Column:
-    """Seconds since 1970-01-01 of a ``timestamp_ntz`` (inverse of ``market_clock``)."""
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), _col(ts))
-
 
 def seconds_of_day(ts: Column | str) -> Column:
     """Seconds since midnight of a ``timestamp_ntz``."""

@@ -18,10 +18,6 @@ def pct(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(round4(F.try_divide(numerator.cast("double"), denominator) * 100.0), F.lit(0.0))
 
 
-def share_pct(condition: Column) -> Column:
-    """Aggregate: percentage of rows where ``condition`` holds, 0.0 on no rows."""
-    return pct(F.count_if(condition), F.count(F.lit(1)))
-
 
 def zero_or_null(c: Column) -> Column:
     """True when a value is 0 or missing."""

@@ -38,10 +38,10 @@ def keep_first(df: DataFrame, keys: Sequence[str] = BAR_KEY, order: str = "seq")
 
 
 def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per tick_id. Redeliveries are exact copies, so any copy will do."""
-    return ticks.dropDuplicates(["tick_id"])
+    """One row per tick_id.
 
-
-def trade_ticks(ticks: DataFrame) -> DataFrame:
-    """Distinct ticks that are trades (a price and a volume)."""
-    return distinct_ticks(ticks).where((F.col("last") > 0) & (F.col("volume") > 0))
+    Redeliveries are exact copies, so a whole-row distinct is enough: a hash
+    aggregate on all columns that collapses copies map-side and spreads the
+    shuffle by tick content, however many copies one tick has.
+    """
+    return ticks.distinct()

@@ -15,7 +15,7 @@ from barwise import config
 from barwise.functions.clocks import in_window, seconds_of_day
 from barwise.functions.stats import pct
 from barwise.operators import raw_metrics as rm
-from barwise.operators.manifest import expected_series, header_fields, missing_required
+from barwise.operators.manifest import expected_series, missing_required
 from barwise.plans import raw_audit as _ra
 from barwise.plans.preprocess import PREPROCESS_CANDLES_SQL as _P
 from barwise.plans.preprocess import prepared_clocks
@@ -339,9 +339,6 @@ def operational_window_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def column_count(header: Column) -> Column:
-    return F.size(header_fields(header))
-
 
 # ---------------------------------------------------------------- the same results as DuckDB SQL
 

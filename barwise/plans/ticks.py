@@ -22,9 +22,9 @@ from barwise.functions.clocks import (
 )
 from barwise.functions.stats import exact_p95, pct, round4
 from barwise.operators.bars import BAR_COLUMNS, bars_from_trades
-from barwise.operators.dedup import keep_last
+from barwise.operators.dedup import distinct_ticks, keep_last
 from barwise.operators.sequence import with_previous
-from barwise.plans.raw_audit import rm
+from barwise.operators import raw_metrics as rm
 from barwise.sources import layers, tables
 
 def is_trade():
@@ -32,11 +32,6 @@ def is_trade():
     return (F.col("last") > 0) & (F.col("volume") > 0)
 
 
-def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per tick_id (copies are exact, so whole-row distinct is enough)."""
-    return ticks.distinct()
-
-
 def trades_of(ticks: DataFrame) -> DataFrame:
     return distinct_ticks(ticks.where(is_trade()))
 
