@@ -442,7 +442,7 @@ def series_freshness(spark: SparkSession, root: str) -> DataFrame:
         *KEY,
         "landed_at",
         end.alias("last_bar_end"),
-        (F.timestamp_diff("SECOND", end, F.col("landed_at")) / 60.0).cast("double").alias("landing_lag_minutes"),
+        (F.timestamp_diff("MICROSECOND", end, F.col("landed_at")) / 6e7).cast("double").alias("landing_lag_minutes"),
     )
 
 
@@ -734,7 +734,7 @@ SERIES_FRESHNESS_SQL = f"""
 WITH m AS (SELECT file_id, max(time) AS t FROM candle_rows GROUP BY file_id)
 SELECT f.file_id, f.symbol, f.timeframe, f.landed_at,
        make_timestamp((m.t + {_TF.replace('timeframe', 'f.timeframe')} * 60) * 1000000) AS last_bar_end,
-       date_diff('second', make_timestamp((m.t + {_TF.replace('timeframe', 'f.timeframe')} * 60) * 1000000), f.landed_at) / 60.0 AS landing_lag_minutes
+       (epoch_us(f.landed_at) - (m.t + {_TF.replace('timeframe', 'f.timeframe')} * 60) * 1000000) / 6e7 AS landing_lag_minutes
 FROM candle_files f LEFT JOIN m USING (file_id)
 """
 
