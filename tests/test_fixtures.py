@@ -172,3 +172,31 @@ def test_null_time_row_is_kept_once_and_sorted_last(spark, f2_root):
     assert sum(1 for r in got if r["time"] is None) == 1
     c = quality.raw_processed_comparison(spark, f2_root).where("timeframe = 'M5'").first()
     assert c["row_delta_vs_raw_unique"] == 1
+
+
+def _bars(closes_flat, start=1704186000, step=300):
+    """Made-up M5 bars: (close, flat) pairs; a non-flat bar gets a high above its close."""
+    out = []
+    for i, (c, flat) in enumerate(closes_flat):
+        t = start + i * step
+        out.append((t, c, c if flat else c + 1, c, c, 1, 1, 1))
+    return out
+
+
+def test_stale_price_runs(spark):
+    series = [(10, True), (10, True), (10, True), (11, True), (11, True), (11, True), (11, True),
+              (12, False), (12, True), (12, True), (13, True), (13, True), (13, True)]
+    root = fx.write_root(spark, [fx.instrument()], [fx.file_row(1)], fx.lines_of(_bars(series)))
+    got = sorted((r["run_start"], r["run_end"], r["bars"], r["price"]) for r in candles.stale_price_runs(spark, root).collect())
+    t = [1704186000 + 300 * i for i in range(len(series))]
+    assert got == [(t[0], t[2], 3, 10.0), (t[3], t[6], 4, 11.0), (t[10], t[12], 3, 13.0)]
+    longer = candles.stale_price_runs(spark, root, min_bars=4).collect()
+    assert [(r["run_start"], r["bars"]) for r in longer] == [(t[3], 4)]
+
+
+def test_zero_volume_runs_prefer_the_earliest_longest(spark):
+    vols = [0, 0, 5, 0, 0, 5, None, 0, 0, 5]
+    values = [(1704186000 + 300 * i, 1, 1, 1, 1, 1, 1, v) for i, v in enumerate(vols)]
+    root = fx.write_root(spark, [fx.instrument()], [fx.file_row(1)], fx.lines_of(values))
+    r = _one(candles.zero_volume_runs(spark, root))
+    assert (r["run_bars"], r["run_start"], r["run_end"], r["series_bars"]) == (3, 1704186000 + 1800, 1704186000 + 2400, 10)
