@@ -76,14 +76,20 @@ def line_metrics(rows: DataFrame, tz: str = config.MARKET_TZ) -> DataFrame:
 
 def time_metrics(rows: DataFrame) -> DataFrame:
     """One row per file_id with distinct-time metrics: unique times, gaps, covered dates."""
-    distinct_times = rows.where(F.col("time").isNotNull()).groupBy(*FILE_KEY, "time").agg(F.lit(1).alias("_n"))
+    timed = rows.where(F.col("time").isNotNull()).select(*FILE_KEY, "time")
     minutes = F.coalesce(timeframe_minutes(F.col("timeframe")), F.lit(1))
-    staged = (
-        distinct_times.withColumn("_minutes", minutes)
-        .withColumn("_seg", bar_segment(F.col("time"), F.col("_minutes")))
-        .withColumn("_date", epoch_date(F.col("time")))
-    )
-    scanned = with_previous(staged, FILE_KEY, "time", "_seg", ["time", "_date"])
+
+    def stage(df: DataFrame) -> DataFrame:
+        return (
+            df.withColumn("_minutes", minutes)
+            .withColumn("_seg", bar_segment(F.col("time"), F.col("_minutes")))
+            .withColumn("_date", epoch_date(F.col("time")))
+        )
+
+    distinct_times = timed.groupBy(*FILE_KEY, "time").agg(F.lit(1).alias("_n"))
+    # Segment tails are the largest time per segment: taken from the raw lines
+    # with a map-side partial aggregate, not from a second distinct.
+    scanned = with_previous(stage(distinct_times), FILE_KEY, "time", "_seg", ["time", "_date"], tail_source=stage(timed))
     elapsed = (F.col("time") - F.col("prev_time")) / 60.0
     return scanned.groupBy(*FILE_KEY).agg(
         F.count(F.lit(1)).alias("normalized_unique_time_rows"),

@@ -57,6 +57,7 @@ def with_previous(
     prefix: str = "prev_",
     first_flag: str = "_is_first",
     tail_source: DataFrame | None = None,
+    tail_order: Column | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` = value of ``c`` on the previous row of the series.
 
@@ -67,7 +68,9 @@ def with_previous(
     ``tail_source`` may give the segment tails from another frame with the
     same last row per segment, for example the raw rows before removing exact
     copies; its per-segment aggregate combines map-side, so the stitching
-    does not repeat an expensive step that produced ``df``.
+    does not repeat an expensive step that produced ``df``.  ``tail_order``
+    then says which source row is last (default: ``order``), for example the
+    latest revision among repeated times.
     """
     keys = list(keys)
     w = _window(keys, segment, order)
@@ -77,7 +80,7 @@ def with_previous(
         lagged = lagged.withColumn(f"_in_{c}", F.lag(F.col(c)).over(w))
 
     # Last row of each segment, one max_by per column (hash-aggregatable).
-    key = _order_key(order)
+    key = tail_order if tail_order is not None else _order_key(order)
     tails = (tail_source if tail_source is not None else df).groupBy(*keys, segment).agg(
         F.lit(True).alias("_tail_present"), *[F.max_by(F.col(c), key).alias(f"_tail_{c}") for c in columns]
     )

@@ -33,8 +33,9 @@ def with_clocks(df: DataFrame, tz: str = config.MARKET_TZ) -> DataFrame:
 
 def process_lines(lines: DataFrame, tz: str = config.MARKET_TZ) -> DataFrame:
     """Deduplicate raw lines (latest seq wins) and add clocks and gap features."""
-    bars = keep_last(lines.select(*RAW_LINE_COLUMNS))
-    return with_clocks(add_gap_features(bars), tz).select(*PROCESSED_OUTPUT)
+    lines = lines.select(*RAW_LINE_COLUMNS)
+    bars = keep_last(lines)
+    return with_clocks(add_gap_features(bars, lines=lines), tz).select(*PROCESSED_OUTPUT)
 
 
 def prepare_candles(rows: DataFrame, files: DataFrame, tz: str = config.MARKET_TZ) -> DataFrame:
