@@ -117,8 +117,9 @@ def time_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _session_bars(rows: DataFrame) -> DataFrame:
-    bars = _timed_bars(rows).withColumn("session_date", epoch_date(F.col("time")))
-    out = with_previous_bar(bars, ["time", "close", "session_date"], strict=False)
+    lines = rows.where(F.col("time").isNotNull()).select(*LINE).withColumn("session_date", epoch_date(F.col("time")))
+    bars = keep_last(lines, keys=("symbol", "timeframe", "time", "session_date"))
+    out = with_previous_bar(bars, ["time", "close", "session_date"], strict=False, lines=lines)
     return out.withColumn(
         "_starts", F.coalesce(F.col("session_date") != F.col("prev_session_date"), F.lit(True))
     )

@@ -140,8 +140,8 @@ def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gap_extremes_of(rows: DataFrame, limit: int = config.GAP_EXTREMES_LIMIT, tz: str = config.MARKET_TZ) -> DataFrame:
-    bars = keep_last(rows.where(F.col("time").isNotNull()).select("seq", "symbol", "timeframe", "time", "open", "close"))
-    scanned = with_previous_bar(bars, ["time", "close"], strict=False)
+    lines = rows.where(F.col("time").isNotNull()).select("seq", "symbol", "timeframe", "time", "open", "close")
+    scanned = with_previous_bar(keep_last(lines), ["time", "close"], strict=False, lines=lines)
     minutes = ((F.col("time") - F.col("prev_time")) / 60.0).cast("double")
     gaps = scanned.withColumn("minutes_since_prev", minutes).where(
         F.col("minutes_since_prev") > F.col("expected_minutes")
