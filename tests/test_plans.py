@@ -136,3 +136,13 @@ def test_later_bars_do_not_change_earlier_features(spark, data_dir):
     full = preprocess.prepare_candles(rows, files).where(F.col("time") < cutoff)
     early = preprocess.prepare_candles(rows.where(F.col("time") < cutoff), files)
     assert _sorted_rows(full) == _sorted_rows(early)
+
+
+def test_report_export_replaces_a_previous_report(spark, data_dir, tmp_out):
+    from barwise.plans import exports
+
+    out = os.path.join(tmp_out, "report")
+    first = {r["name"]: r["rows"] for r in exports.report_tables_export(spark, f"{data_dir}/sf0.01", out).collect()}
+    again = {r["name"]: r["rows"] for r in exports.report_tables_export(spark, f"{data_dir}/sf0.001", out).collect()}
+    small = {r["name"]: r["rows"] for r in exports.report_tables_export(spark, f"{data_dir}/sf0.001", tmp_out + "/fresh").collect()}
+    assert again == small and again != first
