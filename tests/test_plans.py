@@ -146,3 +146,21 @@ def test_report_export_replaces_a_previous_report(spark, data_dir, tmp_out):
     again = {r["name"]: r["rows"] for r in exports.report_tables_export(spark, f"{data_dir}/sf0.001", out).collect()}
     small = {r["name"]: r["rows"] for r in exports.report_tables_export(spark, f"{data_dir}/sf0.001", tmp_out + "/fresh").collect()}
     assert again == small and again != first
+
+
+def test_backfill_overwrites_only_the_series_it_writes(spark, data_dir, tmp_out):
+    import datetime as dt
+
+    from barwise.plans import exports
+
+    root = f"{data_dir}/sf0.01"
+    out = os.path.join(tmp_out, "raw")
+    first = exports.history_backfill(spark, root, as_of=dt.datetime(2026, 1, 1), years=4, out_dir=out)
+    before = {(r["symbol"], r["timeframe"]): r["count"] for r in first.groupBy("symbol", "timeframe").count().collect()}
+    narrow = exports.history_backfill(spark, root, as_of=dt.datetime(2024, 3, 1), years=1, out_dir=out + "-narrow")
+    rewritten = {(r["symbol"], r["timeframe"]): r["count"] for r in narrow.groupBy("symbol", "timeframe").count().collect()}
+    assert rewritten and set(rewritten) != set(before)
+    after_df = exports.history_backfill(spark, root, as_of=dt.datetime(2024, 3, 1), years=1, out_dir=out)
+    after = {(r["symbol"], r["timeframe"]): r["count"] for r in after_df.groupBy("symbol", "timeframe").count().collect()}
+    for key, n in before.items():
+        assert after[key] == rewritten.get(key, n)
