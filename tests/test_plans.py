@@ -164,3 +164,29 @@ def test_backfill_overwrites_only_the_series_it_writes(spark, data_dir, tmp_out)
     after = {(r["symbol"], r["timeframe"]): r["count"] for r in after_df.groupBy("symbol", "timeframe").count().collect()}
     for key, n in before.items():
         assert after[key] == rewritten.get(key, n)
+
+
+def test_ingest_validation_splits_every_line_once(spark, data_dir, tmp_out):
+    from barwise.plans import exports
+
+    root = f"{data_dir}/odd"
+    out = os.path.join(tmp_out, "ingest")
+    quarantined = exports.candle_ingest_validation(spark, root, out)
+    validated = spark.read.parquet(os.path.join(out, "validated"))
+    lines = spark.read.parquet(f"{root}/candle_rows.parquet")
+    assert quarantined.count() + validated.count() == lines.count()
+    assert quarantined.select("seq").intersect(validated.select("seq")).count() == 0
+
+
+def test_preprocess_job_lists_rejected_files(spark, tmp_out):
+    from tests import fixtures as fx
+
+    header = "time,open,high,low, close,tick_volume,spread,real_volume"
+    files = [fx.file_row(1), fx.file_row(2, symbol="Y", header=header)]
+    rows = fx.lines_of(fx.F1) + fx.lines_of(fx.F1, symbol="Y", file_id=2, first_seq=100)
+    root = fx.write_root(spark, [fx.instrument(), fx.instrument("Y")], files, rows)
+    out = os.path.join(tmp_out, "job")
+    layer = preprocess.preprocess_candles(spark, root, out)
+    assert {r["symbol"] for r in layer.select("symbol").distinct().collect()} == {"X"}
+    rejected = spark.read.parquet(os.path.join(out, "rejected")).collect()
+    assert [(r["file_id"], r["symbol"], r["missing"]) for r in rejected] == [(2, "Y", ["close"])]
