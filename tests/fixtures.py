@@ -25,9 +25,9 @@ TICKS_SCHEMA = (
     "volume_real double, flags int, received_at timestamp_ntz"
 )
 
-# unsorted M5 lines with a duplicate, an intraday gap, a zero close, the
+# Unsorted M5 lines with a duplicate, an intraday gap, a zero close, the
 # 18:25 boundary and a new session (time, o, h, l, c, tick_volume, spread, real_volume).
-F1 = [
+GAP_LINES = [
     (1704186300, 105, 115, 100, 110, 20, 5, 200),
     (1704186000, 100, 110, 95, 105, 10, 5, 100),
     (1704186300, 110, 120, 105, 115, 25, 5, 250),
@@ -37,8 +37,8 @@ F1 = [
     (1704272400, 120, 125, 115, 120, 40, 5, 400),
 ]
 
-# dirty lines; unparseable cells of the landed file are nulls here.
-F2 = [
+# Dirty lines; unparseable cells of the landed file are nulls here.
+DIRTY_LINES = [
     (1704186000, 100, 110, 95, 105, 10, 5, 100),
     (1704186000, 100, 110, 95, 105, 10, 5, 100),
     (1704186300, 100, 90, 95, 92, 0, -1, 0),

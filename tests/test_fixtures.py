@@ -13,25 +13,25 @@ def _one(df):
 
 
 @pytest.fixture(scope="module")
-def f1_root(spark):
-    return fx.write_root(spark, [fx.instrument()], [fx.file_row(1)], fx.lines_of(fx.F1))
+def gap_root(spark):
+    return fx.write_root(spark, [fx.instrument()], [fx.file_row(1)], fx.lines_of(fx.GAP_LINES))
 
 
 @pytest.fixture(scope="module")
-def f2_root(spark):
-    return fx.write_root(spark, [fx.instrument()], [fx.file_row(1)], fx.lines_of(fx.F2))
+def dirty_root(spark):
+    return fx.write_root(spark, [fx.instrument()], [fx.file_row(1)], fx.lines_of(fx.DIRTY_LINES))
 
 
 @pytest.fixture(scope="module")
-def summaries(spark, f1_root, f2_root):
+def summaries(spark, gap_root, dirty_root):
     def m5(root):
         return quality.raw_timeframe_summary(spark, root).where("timeframe = 'M5'").collect()[0]
 
-    return {"f1": m5(f1_root), "f2": m5(f2_root)}
+    return {"clean": m5(gap_root), "dirty": m5(dirty_root)}
 
 
-def test_f1_gap_features(spark, f1_root):
-    got = preprocess.processed_candles(spark, f1_root).orderBy("time").collect()
+def test_gap_features_of_unsorted_lines(spark, gap_root):
+    got = preprocess.processed_candles(spark, gap_root).orderBy("time").collect()
     assert [str(r["datetime_market"]) for r in got] == [
         "2024-01-02 09:00:00", "2024-01-02 09:05:00", "2024-01-02 09:20:00",
         "2024-01-02 18:25:00", "2024-01-02 18:30:00", "2024-01-03 09:00:00",
@@ -50,7 +50,7 @@ def test_f1_gap_features(spark, f1_root):
 
 
 @pytest.mark.parametrize(
-    "metric, f1, f2",
+    "metric, clean, dirty",
     [
         ("rows", 7, 6), ("valid_time_rows", 7, 4), ("duplicate_time_rows", 1, 2),
         ("normalized_unique_time_rows", 6, 3), ("unique_days_raw_clock", 2, 1),
@@ -62,18 +62,18 @@ def test_f1_gap_features(spark, f1_root):
         ("low_price_anomalies", 0, 1), ("non_positive_price_rows", 1, 1),
     ],
 )
-def test_f1_f2_raw_summary(summaries, metric, f1, f2):
-    assert summaries["f1"][metric] == pytest.approx(f1)
-    assert summaries["f2"][metric] == pytest.approx(f2)
+def test_raw_summary_of_clean_and_dirty_lines(summaries, metric, clean, dirty):
+    assert summaries["clean"][metric] == pytest.approx(clean)
+    assert summaries["dirty"][metric] == pytest.approx(dirty)
 
 
-def test_f2_strict_load_accepts_header_but_summary_is_lenient(spark, f2_root):
-    assert _one(raw_audit.time_key_profile(spark, f2_root))["duplicate_time_rows"] == 2
+def test_dirty_lines_are_profiled_leniently(spark, dirty_root):
+    assert _one(raw_audit.time_key_profile(spark, dirty_root))["duplicate_time_rows"] == 2
 
 
 def test_missing_close_column_rejects_series_and_fires_rule(spark):
     header = "time,open,high,low,Close,tick_volume,spread,real_volume"
-    root = fx.write_root(spark, [fx.instrument()], [fx.file_row(1, header=header)], fx.lines_of(fx.F1))
+    root = fx.write_root(spark, [fx.instrument()], [fx.file_row(1, header=header)], fx.lines_of(fx.GAP_LINES))
     assert preprocess.processed_candles(spark, root).count() == 0
     rules = {r["rule"] for r in quality.quality_findings(spark, root).where("symbol = 'X'").collect()}
     assert "missing_columns" in rules
@@ -83,11 +83,11 @@ def test_missing_close_column_rejects_series_and_fires_rule(spark):
         candles.load_series_strict(spark, root, "X", "M5")
 
 
-def test_reordered_and_extra_columns_give_f1(spark, f1_root):
+def test_reordered_and_extra_columns_give_the_same_layer(spark, gap_root):
     header = "time,close,open,low,high,spread,real_volume,tick_volume,comment"
-    root = fx.write_root(spark, [fx.instrument()], [fx.file_row(1, header=header)], fx.lines_of(fx.F1))
+    root = fx.write_root(spark, [fx.instrument()], [fx.file_row(1, header=header)], fx.lines_of(fx.GAP_LINES))
     a = preprocess.processed_candles(spark, root).orderBy("time").collect()
-    b = preprocess.processed_candles(spark, f1_root).orderBy("time").collect()
+    b = preprocess.processed_candles(spark, gap_root).orderBy("time").collect()
     assert a == b
 
 
@@ -98,26 +98,26 @@ def test_header_only_file_gives_empty_layer_and_zero_profile(spark):
     assert (p["rows"], p["valid_time_rows"], p["duplicate_time_rows"], p["normalized_unique_time_rows"]) == (0, 0, 0, 0)
 
 
-def test_missing_raw_timeframe_blocks(spark, f1_root):
-    s = quality.raw_timeframe_summary(spark, f1_root).where("timeframe = 'D1'").collect()[0]
+def test_missing_raw_timeframe_blocks(spark, gap_root):
+    s = quality.raw_timeframe_summary(spark, gap_root).where("timeframe = 'D1'").collect()[0]
     assert s["raw_exists"] is False and s["rows"] == 0 and s["decision"] == "block_missing_raw"
     assert s["valid_time_rows"] is None
-    v = _one(quality.quality_verdict(spark, f1_root))
+    v = _one(quality.quality_verdict(spark, gap_root))
     assert v["verdict"] == "blocked"
-    fired = {r["rule"]: r["timeframes"] for r in quality.quality_findings(spark, f1_root).collect()}
+    fired = {r["rule"]: r["timeframes"] for r in quality.quality_findings(spark, gap_root).collect()}
     assert fired["missing_raw"] == sorted(["D1", "H1", "H4", "M15", "M30"])
     assert fired["missing_processed"] == sorted(["D1", "H1", "H4", "M15", "M30"])
 
 
 def test_unknown_timeframe_raises(spark):
-    root = fx.write_root(spark, [fx.instrument()], [fx.file_row(1, timeframe="M1")], fx.lines_of(fx.F1, timeframe="M1"))
+    root = fx.write_root(spark, [fx.instrument()], [fx.file_row(1, timeframe="M1")], fx.lines_of(fx.GAP_LINES, timeframe="M1"))
     with pytest.raises(Exception, match="unknown timeframe"):
         preprocess.processed_candles(spark, root).collect()
 
 
-def test_overlapping_extracts_first_versus_last(spark, f1_root):
-    first = {r["time"]: r["close"] for r in candles.dedup_keep_first(spark, f1_root).collect()}
-    last = {r["time"]: r["close"] for r in candles.dedup_keep_last(spark, f1_root).collect()}
+def test_overlapping_extracts_first_versus_last(spark, gap_root):
+    first = {r["time"]: r["close"] for r in candles.dedup_keep_first(spark, gap_root).collect()}
+    last = {r["time"]: r["close"] for r in candles.dedup_keep_last(spark, gap_root).collect()}
     assert first[1704186300] == 110 and last[1704186300] == 115
 
 
@@ -163,14 +163,14 @@ def test_more_than_limit_equal_gaps_keep_the_earliest(spark):
     assert got[-1]["datetime_raw_clock"] == dt.datetime(2024, 1, 2, 13, 10)
 
 
-def test_null_time_row_is_kept_once_and_sorted_last(spark, f2_root):
+def test_null_time_row_is_kept_once_and_sorted_last(spark, dirty_root):
     from pyspark.sql import functions as F
 
-    got = preprocess.processed_candles(spark, f2_root).orderBy(F.col("time").asc_nulls_last()).collect()
+    got = preprocess.processed_candles(spark, dirty_root).orderBy(F.col("time").asc_nulls_last()).collect()
     assert got[-1]["time"] is None and got[-1]["is_session_start"] is True
     assert got[-1]["minutes_since_prev"] is None and got[-1]["has_time_gap"] is False
     assert sum(1 for r in got if r["time"] is None) == 1
-    c = quality.raw_processed_comparison(spark, f2_root).where("timeframe = 'M5'").first()
+    c = quality.raw_processed_comparison(spark, dirty_root).where("timeframe = 'M5'").first()
     assert c["row_delta_vs_raw_unique"] == 1
 
 

@@ -183,7 +183,7 @@ def test_preprocess_job_lists_rejected_files(spark, tmp_out):
 
     header = "time,open,high,low, close,tick_volume,spread,real_volume"
     files = [fx.file_row(1), fx.file_row(2, symbol="Y", header=header)]
-    rows = fx.lines_of(fx.F1) + fx.lines_of(fx.F1, symbol="Y", file_id=2, first_seq=100)
+    rows = fx.lines_of(fx.GAP_LINES) + fx.lines_of(fx.GAP_LINES, symbol="Y", file_id=2, first_seq=100)
     root = fx.write_root(spark, [fx.instrument(), fx.instrument("Y")], files, rows)
     out = os.path.join(tmp_out, "job")
     layer = preprocess.preprocess_candles(spark, root, out)
