@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import packing, tokenizing
+from barwise.llm import contamination, lines, packing, tokenizing
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,3 +35,26 @@ def packed_windows(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.pack_tokens(docs, path, end_id=2).withColumn("ids_crc32", F.crc32("ids"))
     columns = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
     return packing.merge_unfilled(pieces.select(*columns))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every document, those dropped because other documents hold them, and a digest of the rest."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return lines.drop_shared_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in ten-word passages of benchmark items, and those items."""
+    found = contamination.find_test_passages(
+        read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    )
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
