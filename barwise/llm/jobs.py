@@ -6,10 +6,10 @@ returns one row per document (or piece), with digests in place of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import contamination, lines, packing, tokenizing
+from barwise.llm import contamination, lines, packing, quality_rules, rule_ensemble, tokenizing
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,3 +58,37 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(names, 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def rule_verdicts(spark: SparkSession, root: str, min_words: int = 50, max_repeat_pct: int = 50) -> DataFrame:
+    """Text statistics of every document, and whether it passes the base limits and all quality rules."""
+    docs = quality_rules.with_rule_statistics(read_table(spark, root, "documents").select("doc_id", "text"))
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
+    return quality_rules.apply_rules(docs).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & F.col("broken_rule").isNull()).alias("kept"),
+        "broken_rule",
+    )
+
+
+def held_out(doc_id: str = "doc_id", parts: int = 4) -> Column:
+    """Whether a document is kept apart from what models learn from; a null id is not."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % parts == 2, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
+    """Quality score of every document, learned from labels of documents that are not held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").where(~held_out())
+    return rule_ensemble.with_quality_score(docs, labels).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )

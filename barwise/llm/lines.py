@@ -136,9 +136,14 @@ def drop_shared_lines(
             )
 
     repeated = reuse(keyed.mapInArrow(suspects, "id long, line binary").distinct())
-    shared = repeated.groupBy("line").agg(F.count("*").alias("docs"), F.max("id").alias("keeper"))
+    # Written apart, so that the join below may split the rows of a very common line.
+    shared = reuse(
+        repeated.groupBy("line")
+        .agg(F.count("*").alias("docs"), F.max("id").alias("keeper"))
+        .where(F.col("docs") >= min_docs)
+    )
     drops = (
-        repeated.join(shared.where(F.col("docs") >= min_docs), "line")
+        repeated.join(shared, "line")
         .where(F.col("id") != F.col("keeper"))
         .groupBy("id")
         .agg(F.collect_list("line").alias("__drops"))
