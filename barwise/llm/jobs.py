@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import contamination, lines, packing, quality_rules, rule_ensemble, tokenizing
+from barwise.llm import contamination, language, lines, packing, quality_rules, rule_ensemble, tokenizing
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -92,3 +92,10 @@ def quality_scores(spark: SparkSession, root: str, threshold: float = 0.7) -> Da
         "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
     )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from the languages of documents that are not held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    predicted = language.with_language(docs.drop("lang"), docs.where(~held_out()))
+    return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
