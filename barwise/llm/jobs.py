@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import contamination, language, lines, packing, quality_rules, rule_ensemble, tokenizing
+from barwise.llm import (
+    contamination,
+    language,
+    lines,
+    near_copies,
+    packing,
+    quality_rules,
+    rule_ensemble,
+    tokenizing,
+)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -99,3 +108,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     predicted = language.with_language(docs.drop("lang"), docs.where(~held_out()))
     return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def near_copy_groups(spark: SparkSession, root: str, width: int = 4) -> DataFrame:
+    """Group of near copies of every document, and whether it is the one of its group that stays."""
+    groups = near_copies.group_near_copies(read_table(spark, root, "documents"), width=width)
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
