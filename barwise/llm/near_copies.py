@@ -21,18 +21,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.context import reuse
 from barwise.llm.components import component_roots
+from barwise.llm.tables import written
 from barwise.llm.words import each_slice, slices_by_bytes, spaced_words
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-# Tokens in a signature; each tree starts with two of its own, the rest serve further branching.
-TOKENS = 48
+# Two-byte tokens in a signature; each tree starts with two of its own, the rest serve further branching.
+TOKENS = 128
 TREES = 16
 # Documents of a node outside its largest component that are compared with all others of the node.
-LEAF = 48
-BRANCHES = 4
+LEAF = 512
+BRANCHES = 2
 MAX_LEVELS = 8  # deeper nodes are compared exhaustively whatever their size
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -59,13 +59,14 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return found
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """For each of ``TOKENS`` random orders of all shingles, a 32-bit token of the first one."""
+def signature(shingles: np.ndarray) -> bytes:
+    """For each of ``TOKENS`` random orders of all shingles, a two-byte token of the first one."""
     least = np.full(TOKENS, np.iinfo(np.uint64).max)
     for part in np.array_split(shingles, -(-len(shingles) // 4096)) if len(shingles) else []:
         mixed = (part ^ (part >> np.uint64(29)))[:, None] * _MULTIPLIERS[-TOKENS:]
         least = np.minimum(least, mixed.min(axis=0))
-    return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    # The high bits of a minimum say how small it is, the middle ones which shingle it was.
+    return (least >> np.uint64(16)).astype("<u2").tobytes()
 
 
 def with_signatures(docs: DataFrame, width: int) -> DataFrame:
@@ -78,14 +79,14 @@ def with_signatures(docs: DataFrame, width: int) -> DataFrame:
                 rows.column("id"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array([signature(s) for s in sets], pa.list_(pa.int32())),
+                pa.array([signature(s) for s in sets], pa.binary()),
             ],
             ["id", "n_shingles", "set_key", "tokens"],
         )
 
     return docs.mapInArrow(
         lambda batches: each_slice(batches, "text", sign),
-        "id long, n_shingles long, set_key binary, tokens array<int>",
+        "id long, n_shingles long, set_key binary, tokens binary",
     )
 
 
@@ -108,13 +109,20 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int)
 
 
 def _plausible(pairs: DataFrame, signed: DataFrame, min_percent: int) -> DataFrame:
-    """Distinct pairs whose signatures agree often enough: five deviations below the wanted share."""
+    """The pairs whose signatures agree often enough: four deviations below the wanted share."""
     share = min_percent / 100
-    least = TOKENS * share - 5 * (TOKENS * share * (1 - share)) ** 0.5
-    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    both = ordered.join(signed.toDF("a", "tokens_a"), "a").join(signed.toDF("b", "tokens_b"), "b")
-    agree = F.size(F.filter(F.zip_with("tokens_a", "tokens_b", lambda x, y: x == y), lambda same: same))
-    return both.where(agree >= least).select("a", "b")
+    least = TOKENS * share - 4 * (TOKENS * share * (1 - share)) ** 0.5
+
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, TOKENS)
+                for c in ("tokens_a", "tokens_b")
+            )
+            yield batch.select(["a", "b"]).filter(pa.array((left == right).sum(axis=1) >= least))
+
+    both = pairs.join(signed.toDF("a", "tokens_a"), "a").join(signed.toDF("b", "tokens_b"), "b")
+    return both.select("a", "b", "tokens_a", "tokens_b").mapInArrow(agree, "a long, b long")
 
 
 def _nodes(members: DataFrame) -> DataFrame:
@@ -136,24 +144,29 @@ def link_classes(signed: DataFrame, docs: DataFrame, width: int, min_percent: in
     """The smallest linked id for each id of ``signed`` (id, tokens) that has links; None if there are none."""
     starts = F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)),
-        lambda tree: F.xxhash64(tree, F.get("tokens", tree * 2), F.get("tokens", tree * 2 + 1)),
+        lambda tree: F.xxhash64(tree, F.substring("tokens", tree * 4 + 1, F.lit(4))),
     )
-    members = reuse(_nodes(signed.select("id", F.explode(starts).alias("path"))))
-    texts = reuse(members.select("id").distinct().join(docs, "id").select("id", "text"))
-    links = roots = None
+    members = written(_nodes(signed.select("id", F.explode(starts).alias("path"))))
+    texts = written(members.select("id").distinct().join(docs, "id").select("id", "text"))
+    links = roots = compared = None
 
     def link(pairs: DataFrame) -> None:
-        nonlocal links, roots
-        found = reuse(confirmed(reuse(_plausible(pairs, signed, min_percent)), texts, width, min_percent))
+        nonlocal links, roots, compared
+        fresh = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        if compared is not None:
+            fresh = fresh.join(compared, ["a", "b"], "left_anti")
+        fresh = written(_plausible(fresh, signed, min_percent))
+        compared = fresh if compared is None else compared.union(fresh)
+        found = written(confirmed(fresh, texts, width, min_percent))
         if not found.isEmpty():
             links = found if links is None else links.union(found)
-            links = reuse(component_roots(links).toDF("a", "b"))
+            links = written(component_roots(links).toDF("a", "b"))
             roots = links
 
     def pivots(order) -> DataFrame:
         """Each member with the first of its node, if they are not joined yet."""
         rooted = _with_roots(members, roots)
-        first = reuse(rooted.groupBy("path").agg(F.min(F.struct(order.alias("o"), "id", "root")).alias("first")))
+        first = written(rooted.groupBy("path").agg(F.min(F.struct(order.alias("o"), "id", "root")).alias("first")))
         return rooted.join(first, "path").where("root != first.root").select(
             F.col("id").alias("a"), F.col("first.id").alias("b")
         )
@@ -161,9 +174,9 @@ def link_classes(signed: DataFrame, docs: DataFrame, width: int, min_percent: in
     link(pivots(F.col("id")))
     link(pivots(F.xxhash64("path", "id")))
     for level in range(MAX_LEVELS + 1):
-        rooted = reuse(_with_roots(members, roots))
+        rooted = written(_with_roots(members, roots))
         counted = rooted.groupBy("path", "root").agg(F.count("*").alias("n"))
-        nodes = reuse(
+        nodes = written(
             counted.groupBy("path")
             .agg(F.max(F.struct("n", "root")).alias("top"), (F.sum("n") - F.max("n")).alias("outside"))
             .where("outside > 0")
@@ -171,7 +184,7 @@ def link_classes(signed: DataFrame, docs: DataFrame, width: int, min_percent: in
         )
         if nodes.isEmpty():
             break
-        there = reuse(rooted.join(nodes.select("path", "leaf", F.col("top.root").alias("top")), "path"))
+        there = written(rooted.join(nodes.select("path", "leaf", F.col("top.root").alias("top")), "path"))
         outside = there.where("leaf and root != top").select("path", F.col("id").alias("a"), F.col("root").alias("ra"))
         link(outside.join(there.where("leaf"), "path").where("ra != root").select("a", F.col("id").alias("b")))
         branching = there.where("not leaf").select("path", "id").join(signed, "id")
@@ -180,8 +193,8 @@ def link_classes(signed: DataFrame, docs: DataFrame, width: int, min_percent: in
             F.sequence(F.lit(0), F.lit(BRANCHES - 1)),
             lambda i: F.pmod(F.xxhash64("path", i), F.lit(spare)).cast("int") + 2 * TREES,
         )
-        paths = F.transform(chosen, lambda k: F.xxhash64("path", k, F.get("tokens", k)))
-        members = reuse(_nodes(branching.select("id", F.explode(paths).alias("path"))))
+        paths = F.transform(chosen, lambda k: F.xxhash64("path", k, F.substring("tokens", k * 2 + 1, F.lit(2))))
+        members = written(_nodes(branching.select("id", F.explode(paths).alias("path"))))
         if members.isEmpty():
             break
         link(pivots(F.xxhash64("path", "id")))
@@ -204,8 +217,8 @@ def group_near_copies(
     with a null group.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    sets = reuse(with_signatures(texts, width))
-    classes = reuse(
+    sets = written(with_signatures(texts, width))
+    classes = written(
         sets.where("n_shingles > 0 and id is not null")
         .groupBy("set_key")
         .agg(F.min("id").alias("class"), F.first("tokens").alias("tokens"))
@@ -217,7 +230,7 @@ def group_near_copies(
             "set_key", F.coalesce("linked", "root").alias("root")
         )
     found = sets.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
-    return found.join(reuse(grouped), "set_key", "left").select(
+    return found.join(written(grouped), "set_key", "left").select(
         F.col("id").alias("doc_id"),
         "n_shingles",
         F.when(F.col("id").isNotNull(), F.coalesce("root", "id")).alias("component_id"),
