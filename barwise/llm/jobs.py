@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barwise.llm import (
     contamination,
     language,
+    language_model,
     lines,
     near_copies,
     packing,
@@ -114,3 +115,11 @@ def near_copy_groups(spark: SparkSession, root: str, width: int = 4) -> DataFram
     """Group of near copies of every document, and whether it is the one of its group that stays."""
     groups = near_copies.group_near_copies(read_table(spark, root, "documents"), width=width)
     return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a language model of those that are not held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    apart = held_out(parts=7)
+    columns = ("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return language_model.with_model_scores(docs, docs.where(~apart)).select(*columns)
