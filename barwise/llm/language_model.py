@@ -23,7 +23,7 @@ from barwise.context import run_dir
 from barwise.llm.words import each_slice, spaced_words
 
 START, END = np.uint64(1), np.uint64(2)
-PART_BYTES = 16 << 20  # training text for each part of the model
+PART_BYTES = 4 << 20  # training text for each part of the model
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -76,7 +76,9 @@ def count_model(texts: DataFrame, folder: str, parts: int) -> None:
         def work(_rows, part: pa.Array) -> pa.RecordBatch:
             before, tokens, _ = token_pairs(part)
             _, firsts, counts = np.unique(before * _FIRST + tokens * _SECOND, return_index=True, return_counts=True)
-            before, tokens = before[firsts], tokens[firsts]
+            # In the order of first words, which then compress well in the shuffle.
+            order = np.argsort(before[firsts])
+            before, tokens, counts = before[firsts][order], tokens[firsts][order], counts[order]
             return pa.record_batch(
                 [_parts(before, parts), before.view(np.int64), tokens.view(np.int64), counts], ["part", "a", "b", "n"]
             )
