@@ -14,6 +14,7 @@ from barwise.llm import (
     language,
     language_model,
     lines,
+    long_repeats,
     near_copies,
     packing,
     quality_rules,
@@ -123,3 +124,10 @@ def model_scores(spark: SparkSession, root: str) -> DataFrame:
     apart = held_out(parts=7)
     columns = ("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
     return language_model.with_model_scores(docs, docs.where(~apart)).select(*columns)
+
+
+def without_long_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document that lie in strings of 400 bytes found elsewhere, and a digest of the rest."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    columns = ("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return long_repeats.drop_long_repeats(docs).select(*columns)
