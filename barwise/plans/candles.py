@@ -4,6 +4,7 @@ sessions, runs, alignment, coverage and consistency checks.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -72,11 +73,9 @@ def session_window_filter(
 
 
 def lookback_start(as_of: dt.datetime, years: int) -> dt.datetime:
-    """``as_of`` less ``years`` calendar years; a February 29 start becomes February 28."""
-    try:
-        return as_of.replace(year=as_of.year - years)
-    except ValueError:
-        return as_of.replace(year=as_of.year - years, day=28)
+    """The same day and time ``years`` earlier, or the month's last day where that day does not exist."""
+    year = as_of.year - years
+    return as_of.replace(year=year, day=min(as_of.day, calendar.monthrange(year, as_of.month)[1]))
 
 
 def _epoch(ts: dt.datetime) -> int:
@@ -90,7 +89,7 @@ def lookback_rows(rows: DataFrame, as_of: dt.datetime, years: int = config.LOOKB
 
 
 def lookback_filter(
-    spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2025, 7, 1), years: int = 1
+    spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2025, 7, 1), years: int = config.LOOKBACK_YEARS
 ) -> DataFrame:
     """Lines of the trailing ``years`` calendar years before ``as_of``."""
     return lookback_rows(_rows(spark, root), as_of, years).select("seq", "symbol", "timeframe", "time")
@@ -580,7 +579,7 @@ WHERE time IS NOT NULL AND {_SOD} BETWEEN 32400 AND 66300
 
 LOOKBACK_FILTER_SQL = f"""
 SELECT seq, symbol, timeframe, time FROM candle_rows
-WHERE {_RAW} >= TIMESTAMP '2024-07-01 00:00:00' AND {_RAW} < TIMESTAMP '2025-07-01 00:00:00'
+WHERE {_RAW} >= TIMESTAMP '2021-07-01 00:00:00' AND {_RAW} < TIMESTAMP '2025-07-01 00:00:00'
 """
 
 DEDUP_KEEP_LAST_SQL = f"""

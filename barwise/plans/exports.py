@@ -37,7 +37,7 @@ def history_backfill(
     spark: SparkSession,
     root: str,
     as_of: dt.datetime = dt.datetime(2025, 7, 1),
-    years: int = 1,
+    years: int = config.LOOKBACK_YEARS,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write the trailing ``years`` of history before ``as_of`` as a headered raw CSV layer."""
@@ -175,7 +175,7 @@ SELECT symbol, timeframe, time, arg_min_null(open, seq) AS open, arg_min_null(hi
        arg_min_null(low, seq) AS low, arg_min_null(close, seq) AS close, arg_min_null(tick_volume, seq) AS tick_volume,
        arg_min_null(spread, seq) AS spread, arg_min_null(real_volume, seq) AS real_volume, min(seq) AS seq
 FROM candle_rows
-WHERE make_timestamp(time * 1000000) >= TIMESTAMP '2024-07-01 00:00:00'
+WHERE make_timestamp(time * 1000000) >= TIMESTAMP '2021-07-01 00:00:00'
   AND make_timestamp(time * 1000000) < TIMESTAMP '2025-07-01 00:00:00'
 GROUP BY symbol, timeframe, time
 """

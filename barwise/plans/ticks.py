@@ -51,8 +51,10 @@ def tick_bars(spark: SparkSession, root: str, timeframes=config.TIMEFRAMES) -> D
 def tick_bar_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Bars at the six timeframes from trade ticks, written as a raw layer by timeframe."""
     out = out_dir or context.run_dir(spark, "tick-bars")
-    layers.write_series_layer(tick_bars(spark, root), out, fmt="parquet", partition_by=("timeframe",), order=("symbol", "time"))
-    return spark.read.parquet(out).select(*BAR_COLUMNS)
+    bars = tick_bars(spark, root)
+    layers.write_series_layer(bars, out, fmt="parquet", partition_by=("timeframe",), order=("symbol", "time"))
+    # The given schema also holds for a feed without trades, which leaves no file to take it from.
+    return spark.read.schema(bars.schema).parquet(out).select(*BAR_COLUMNS)
 
 
 def bar_tick_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -111,9 +113,9 @@ def late_tick_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tick_spread_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Quoted spread in instrument ticks per symbol and market hour."""
+    """Quoted spread in instrument ticks per symbol and market hour; null for symbols without an instrument."""
     d = distinct_ticks(tables.ticks(spark, root).where(F.col("bid").isNotNull() & F.col("ask").isNotNull()))
-    sized = d.join(tables.instruments(spark, root).select("symbol", "tick_size"), "symbol")
+    sized = d.join(tables.instruments(spark, root).select("symbol", "tick_size"), "symbol", "left")
     spread = F.round((F.col("ask") - F.col("bid")) / F.col("tick_size")).cast("bigint")
     staged = sized.select("symbol", (epoch_seconds_of_day(F.col("time")) / 3600).cast("int").alias("hour"), spread.alias("s"))
     return staged.groupBy("symbol", "hour").agg(
@@ -260,7 +262,7 @@ FROM d GROUP BY 1, 2
 
 TICK_SPREAD_PROFILE_SQL = f"""
 WITH d AS (SELECT t.symbol, (({_SOD.replace('time', 't.time')}) // 3600)::int AS hour, round((t.ask - t.bid) / i.tick_size)::bigint AS s
-           FROM (SELECT DISTINCT * FROM ticks WHERE bid IS NOT NULL AND ask IS NOT NULL) t JOIN instruments i USING (symbol))
+           FROM (SELECT DISTINCT * FROM ticks WHERE bid IS NOT NULL AND ask IS NOT NULL) t LEFT JOIN instruments i USING (symbol))
 SELECT symbol, hour, count(*)::bigint AS ticks, round(avg(s), 4) AS spread_mean, quantile_cont(s, 0.95) AS spread_p95,
        max(s) AS spread_max, count_if(s < 0)::bigint AS crossed
 FROM d GROUP BY 1, 2
