@@ -3,8 +3,13 @@
 All strings of the wanted length that share their smallest short hash (their
 anchor) form a run of starts in a text.  Equal strings have equal anchors, so
 only runs with an anchor seen elsewhere can hold repeats.  Runs with equal
-content are settled as a whole; for the others, one run of each content is
-compared start by start.
+content are settled as a whole.  Of the others, one run of each content goes
+to an index of all that share its anchor: a run-length compressed
+Burrows-Wheeler transform, which gives the longest match at every start.
+
+An anchor inside a very common passage can have any number of different
+surroundings.  Strings around such anchors are counted by Spark instead, one
+by one, so that no task holds them all.
 """
 
 from __future__ import annotations
@@ -18,36 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barwise.llm.run_index import Hashes, repeated_starts
 from barwise.llm.tables import written
 
 MIN_BYTES = 400
 _ANCHOR_BYTES = 16
-_RNG = np.random.default_rng(11)
-_BYTE = _RNG.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = 0x5851F42D4C957F2D
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.ones(n, np.uint64)
-    out[1:] = base
-    return np.multiply.accumulate(out)
-
-
-class Hashes:
-    """Hashes of all substrings of one text, from sums over its prefixes modulo 2**64."""
-
-    def __init__(self, text: bytes):
-        codes = np.frombuffer(text, np.uint8)
-        self.back = _powers(pow(_BASE, -1, 1 << 64), len(codes) + 1)
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[codes] * _powers(_BASE, len(codes)))])
-
-    def at(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        found = (self.sums[end] - self.sums[first]) * self.back[first]
-        return (found ^ (found >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-
-    def all(self, length: int) -> np.ndarray:
-        starts = np.arange(len(self.sums) - length)
-        return self.at(starts, starts + length)
+# Bytes of text that one index holds, about; and contexts of an anchor beyond which strings are counted one by one.
+INDEX_BYTES = 1 << 20
+CROWD = 2000
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -65,7 +48,7 @@ def runs_of(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     """First and last start, anchor, content hash of each run of a text, and whether it may repeat within itself."""
     if len(text) < length:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, bool),)
-    hashes = Hashes(text)
+    hashes = Hashes(np.frombuffer(text, np.uint8))
     short = min(_ANCHOR_BYTES, length)
     pieces = hashes.all(short)
     anchors = sliding_minimum(pieces, length - short + 1)
@@ -127,48 +110,65 @@ def drop_long_repeats(docs: DataFrame, text: str = "text", length: int = MIN_BYT
             F.max("inner").alias("inner"),
         )
     )
-    mixed = contents.groupBy("anchor").agg(((F.count("*") > 1) | F.max("inner")).alias("mixed"))
-    single = contents.where("n = 1").join(mixed.where("mixed"), "anchor", "left_semi").select("anchor", "content")
-    open_anchors = written(single.select("anchor").distinct())
-    chosen = contents.join(open_anchors, "anchor").groupBy("one.__row").agg(
-        F.collect_list(F.struct("anchor", "content", "one.first", "one.last")).alias("runs")
+    mixed = contents.groupBy("anchor").agg(
+        ((F.count("*") > 1) | F.max("inner")).alias("mixed"), (F.count("*") > CROWD).alias("crowded")
     )
+    single = contents.where("n = 1").join(mixed.where("mixed"), "anchor", "left_semi").select("anchor", "content")
+    open_anchors = written(mixed.join(single.select("anchor").distinct(), "anchor").select("anchor", "crowded"))
 
-    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(crowded: bool) -> DataFrame:
+        """Texts with the runs in them that stand for their content."""
+        chosen = contents.join(open_anchors.where(F.col("crowded") == crowded), "anchor").groupBy("one.__row").agg(
+            F.collect_list(F.struct("anchor", "content", "one.first", "one.last")).alias("runs")
+        )
+        return texts.join(chosen, "__row").select("text", "runs")
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for value, wanted in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found = Hashes(value).all(length)
-                hashes = [found[r["first"] : r["last"] + 1].tobytes() for r in wanted]
-                columns = [[r["anchor"] for r in wanted], [r["content"] for r in wanted], hashes]
-                yield pa.record_batch([*map(pa.array, columns)], ["anchor", "content", "hashes"])
+                parts = [value[r["first"] : r["last"] + length] for r in wanted]
+                columns = [[r["anchor"] for r in wanted], [r["content"] for r in wanted], parts]
+                yield pa.record_batch([*map(pa.array, columns)], ["anchor", "content", "part"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def settle(held: list) -> pa.RecordBatch:
-            joined = np.frombuffer(b"".join(h for _, _, h in held), np.uint64)
-            _, where, counts = np.unique(joined, return_inverse=True, return_counts=True)
-            again = np.split(counts[where] > 1, np.cumsum([len(h) // 8 for _, _, h in held])[:-1])
+            again = repeated_starts([part for _, _, part in held], length)
             rows = [(a, c, x, y) for (a, c, _), marks in zip(held, again, strict=True) for x, y in spans(marks)]
             columns = np.array(rows, np.int64).reshape(-1, 4).T
             return pa.record_batch([*map(pa.array, columns)], ["anchor", "content", "from", "to"])
 
         held: list = []
+        size = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held and row[0] != held[-1][0] and len(held) > 2000:
+                if held and row[0] != held[-1][0] and size > INDEX_BYTES:
                     yield settle(held)
-                    held = []
+                    held, size = [], 0
                 held.append(row)
+                size += len(row[2])
         if held:
             yield settle(held)
 
-    partly = (
-        texts.join(chosen, "__row")
-        .select("text", "runs")
-        .mapInArrow(starts, "anchor long, content long, hashes binary")
+    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for value, wanted in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                found = Hashes(np.frombuffer(value, np.uint8)).all(length).view(np.int64)
+                for r in wanted:
+                    hashes = found[r["first"] : r["last"] + 1]
+                    same = [np.full(len(hashes), r[c]) for c in ("anchor", "content")]
+                    yield pa.record_batch([*same, np.arange(len(hashes)), hashes], ["anchor", "content", "from", "hash"])
+
+    indexed = (
+        pieces(crowded=False)
+        .mapInArrow(extract, "anchor long, content long, part binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(compare, "anchor long, content long, from long, to long")
     )
+    strings = pieces(crowded=True).mapInArrow(starts, "anchor long, content long, from long, hash long")
+    again = strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    counted = strings.join(again, "hash").select("anchor", "content", "from", F.col("from").alias("to"))
+    partly = indexed.union(counted)
     repeated = contents.where("n > 1").select(
         "anchor", "content", F.lit(0).cast("long").alias("from"), (F.col("one.last") - F.col("one.first")).alias("to")
     )
