@@ -57,7 +57,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     keys = np.zeros(n, np.int64)
     for k in range(step):
         keys = (keys << 9) | padded[k : k + n]
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     slots = np.arange(n)
     rank = np.empty(n, np.int64)
     keys = keys[order]
@@ -71,19 +71,26 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
         rows = order[slots]
         after = np.where(rows + step < n, rank[np.minimum(rows + step, n - 1)] + 1, 0)
         keys = rank[rows] * (n + 1) + after
-        by = np.argsort(keys, kind="stable")
+        by = np.argsort(keys)
         order[slots], keys = rows[by], keys[by]
         step *= 2
 
 
-def matching_statistics(symbols: np.ndarray) -> np.ndarray:
-    """For each position, the length of the longest string from there that also starts elsewhere."""
+def matching_statistics(symbols: np.ndarray, least: int = 1) -> np.ndarray:
+    """For each position, the length of the longest string from there that also starts elsewhere.
+
+    Only lengths from ``least`` on are exact; shorter ones may be given as less.
+    """
     n = len(symbols)
     order = suffix_order(symbols)
     before = np.where(order > 0, symbols[order - 1], -1)
     ends = np.concatenate([[0], np.flatnonzero(before[1:] != before[:-1]) + 1, [n]])
+    hashes = Hashes(symbols)
+    a, b = order[ends[1:-1] - 1], order[ends[1:-1]]
+    worth = np.flatnonzero(np.maximum(a, b) + least <= n)
+    worth = worth[hashes.at(a[worth], a[worth] + least) == hashes.at(b[worth], b[worth] + least)]
     shared = np.zeros(len(ends), np.int64)
-    shared[1:-1] = Hashes(symbols).common_prefix(order[ends[1:-1] - 1], order[ends[1:-1]])
+    shared[worth + 1] = hashes.common_prefix(a[worth], b[worth])
     places = np.arange(n)
     longest = np.zeros(n, np.int64)
     # First suffixes of runs are matched with the suffix before them, last ones with the one after.
@@ -104,5 +111,5 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
         symbols[at : at + len(text)] = np.frombuffer(text, np.uint8)
         places.append((at, at + max(0, len(text) - length + 1)))
         at += len(text) + 1
-    again = matching_statistics(symbols) >= length
+    again = matching_statistics(symbols, length) >= length
     return [again[a:b] for a, b in places]
