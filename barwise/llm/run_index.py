@@ -9,6 +9,8 @@ the text fills in all others.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 _RNG = np.random.default_rng(11)
@@ -16,19 +18,26 @@ _RNG = np.random.default_rng(11)
 _SYMBOL = _RNG.integers(0, 1 << 63, 257, np.uint64) * np.uint64(2) + np.uint64(1)
 _SEPARATOR = 256
 _BASE = 0x5851F42D4C957F2D
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+@lru_cache(maxsize=4)
+def _all_powers(base: int, n: int) -> np.ndarray:
     out = np.ones(n, np.uint64)
     out[1:] = base
     return np.multiply.accumulate(out)
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers modulo 2**64; those of short texts are kept."""
+    return _all_powers(base, 1 << 16)[:n] if n <= 1 << 16 else _all_powers.__wrapped__(base, n)
+
+
 class Hashes:
     """Hashes of all substrings of a row of symbols, from sums over its prefixes modulo 2**64."""
 
     def __init__(self, symbols: np.ndarray):
-        self.back = _powers(pow(_BASE, -1, 1 << 64), len(symbols) + 1)
+        self.back = _powers(_INVERSE, len(symbols) + 1)
         terms = _SYMBOL[symbols] * _powers(_BASE, len(symbols))
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
 
