@@ -9,10 +9,11 @@ span) and stitch the segments together with a small per-segment summary:
   series, crossing segment boundaries;
 * ``with_running_sum`` gives a cumulative sum over the series.
 
-The big data is shuffled once, on ``keys + [segment]``; the stitching tables
-hold one row per segment and are joined back on the same keys, so the big
-side keeps its partitioning (AQE broadcasts the small side when its measured
-size allows, else sort-merges without re-sorting the big side).
+The big data is shuffled on ``keys + [segment]`` for the window.  The stitching
+tables hold one row per segment and are joined back on the same keys: AQE
+broadcasts them when their measured size allows; a larger one costs another
+shuffle of the big side, since the null-safe join keys do not match the
+window's partitioning.
 """
 
 from __future__ import annotations
