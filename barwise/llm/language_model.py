@@ -1,16 +1,20 @@
-"""Score texts with an interpolated modified Kneser-Ney bigram model of a corpus.
+"""Score texts with an interpolated modified Kneser-Ney model of a corpus.
 
-Word pairs are counted by Spark.  The counts are kept as sorted arrays of
-hashes in a shared folder, cut into parts by the first word, and Python workers
-map the files into memory, so all workers of a machine share one copy.
+Spark counts sequences of words.  They are dealt out by a hash of the whole
+sequence, so a common word is spread over all tasks, and what is known of
+shorter sequences is added up from partial sums.  The counts are kept as sorted
+arrays of hashes in a shared folder.  Each task appends its share to
+files of its own.  Python workers map the files into memory, so all workers of a machine share one copy.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from functools import lru_cache
+from itertools import groupby
 from urllib.parse import urlparse
 
 import numpy as np
@@ -23,106 +27,131 @@ from barwise.context import run_dir
 from barwise.llm.words import each_slice, spaced_words
 
 START, END = np.uint64(1), np.uint64(2)
-PART_BYTES = 4 << 20  # training text for each part of the model
-_FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+PART_BYTES = 16 << 20  # training text for each part of the model, which a task holds at one time
+_FACTORS = np.random.default_rng(3).integers(1 << 62, 1 << 63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
+# What is known of a sequence shorter than the longest: how many words come before it, how often it occurs, and as a
+# context, the sum of the counts of what follows and how many of these are 1, 2 and more.
+_FACTS = 6
 
 
-def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's predecessor and the token, as hashes, and where texts start; a text ends in END."""
+def token_sequences(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``order`` words up to each token as columns of hashes, and where texts start; a text ends in END."""
     words = spaced_words(texts)
     tokens = np.insert(words.hashes(), words.starts[1:], END)
     starts = words.starts + np.arange(len(words.starts))
-    before = np.roll(tokens, 1)
-    before[starts[:-1]] = START
-    return before, tokens, starts
-
-
-def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order, and the sums of each of ``values`` over them."""
-    order = np.argsort(keys, kind="stable")
-    found, firsts = np.unique(keys[order], return_index=True)
-    return found, *(np.add.reduceat(v[order], firsts) if len(found) else v[:0] for v in values)
-
-
-def _save(folder: str, name: str, array: np.ndarray) -> None:
-    """Write a file whole or not at all, so that a task may run twice."""
-    part = os.path.join(folder, f".{name}-{uuid.uuid4().hex}")
-    with open(part, "wb") as file:
-        np.save(file, array)
-    os.replace(part, os.path.join(folder, f"{name}.npy"))
-
-
-def _parts(hashes: np.ndarray, parts: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-
-
-def _of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """The columns after the first of each run of rows with one value in the first."""
-    held: dict[int, list] = {}
-    for batch in batches:
-        part = batch.column(0).to_numpy()
-        for p in np.unique(part).tolist():
-            held.setdefault(p, []).append([c.to_numpy()[part == p] for c in batch.columns[1:]])
-        for p in [p for p in held if p != part[-1]]:
-            yield p, [np.concatenate(c) for c in zip(*held.pop(p), strict=True)]
-    for p, columns in held.items():
-        yield p, [np.concatenate(c) for c in zip(*columns, strict=True)]
-
-
-def count_model(texts: DataFrame, folder: str, parts: int) -> None:
-    """Count the pairs of ``texts`` (one column) and write the model's arrays to ``folder``."""
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    place = np.arange(len(tokens)) - np.repeat(starts[:-1], np.diff(starts))
+    return np.stack([np.where(place < k, START, np.roll(tokens, k)) for k in range(order - 1, -1, -1)]), starts
+
+
+def _keys(words: np.ndarray) -> np.ndarray:
+    return (words * _FACTORS[: len(words), None]).sum(axis=0, dtype=np.uint64)
+
+
+def _parts(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Parts are ranges of keys, in order."""
+    return ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+
+
+def _summed(words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys of sequences in order, their words, and the sums of ``values`` over them."""
+    keys = _keys(words)
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else order
+    sums = [np.add.reduceat(v[order], firsts) if len(keys) else v for v in values]
+    return keys[firsts], words[:, order[firsts]], np.stack(sums)
+
+
+def _dealt(words: np.ndarray, values: np.ndarray, files: int, parts: int) -> pa.RecordBatch:
+    """A row for each part, with the sums of its sequences."""
+    keys, words, values = _summed(words, values)
+    part = _parts(keys, parts)
+    # In the order of first words, which then compress well in the shuffle.
+    order = np.argsort((part << np.uint64(40)) | (words[0] >> np.uint64(24)))
+    table = np.concatenate([words, values.astype(np.uint64)])[:, order]
+    found, firsts = np.unique(part, return_index=True)
+    data = [table[:, a:b].tobytes() for a, b in zip(firsts, [*firsts[1:], len(part)], strict=True)]
+    file = (found // np.uint64(parts // files)).astype(np.int32)
+    return pa.record_batch([file, found.astype(np.int64), pa.array(data, pa.binary())], ["file", "part", "data"])
+
+
+def _write(folder: str, level: int, file: int, tables: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[None]:
+    """Append keys and values to two files that appear whole or not at all, so that a task may run twice."""
+    paths = [os.path.join(folder, f"{name}-{level}-{file}") for name in ("keys", "values")]
+    parts = [f"{p}.{uuid.uuid4().hex}" for p in paths]
+    with ExitStack() as stack:
+        out = [stack.enter_context(open(p, "wb")) for p in parts]
+        for arrays in tables:
+            for f, array in zip(out, arrays, strict=True):
+                f.write(np.ascontiguousarray(array).data)
+            yield
+    for part, path in zip(parts, paths, strict=True):
+        os.replace(part, path)
+
+
+def _tally(folder: str, level: int, order: int, files: int, parts: int) -> Callable:
+    """Write the sums of sequences of ``level`` words; gives what they tell of those one word shorter."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
+        for batch in batches:
+            for file, part, data in zip(*batch.columns, strict=True):
+                yield file.as_py(), part.as_py(), data.as_py()
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, of_file in groupby(rows(batches), key=lambda r: r[0]):
+            totals = np.zeros(8, np.int64)
+            shorter: list[pa.RecordBatch] = []
+
+            def tables(of_file=of_file, totals=totals, shorter=shorter) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                for _, of_part in groupby(of_file, key=lambda r: r[1]):
+                    width = level + (1 if level == order else _FACTS)
+                    table = np.concatenate([np.frombuffer(r[2], np.uint64).reshape(width, -1) for r in of_part], axis=1)
+                    keys, words, values = _summed(table[:level], table[level:].view(np.int64))
+                    del table
+                    counts, uses = values[0], values[min(1, len(values) - 1)]
+                    # Only a shorter context stands before the first words of a text.
+                    opening = words[1] == START if level > 1 else np.zeros(len(keys), bool)
+                    real = (counts > 0) & ~opening
+                    totals[:2] += counts.sum(), uses.sum()
+                    totals[2:] += np.bincount(np.minimum(counts[real], 5), minlength=6)
+                    if level > 1:
+                        none = np.zeros(len(keys), np.int64)
+                        ends = np.stack([np.where(opening, counts, 1), uses, none, none, none, none])
+                        shorter.append(_dealt(words[1:], ends, files, parts))
+                        n, none = counts[real], none[: real.sum()]
+                        contexts = np.stack([none, none, n, n == 1, n == 2, n > 2])
+                        shorter.append(_dealt(words[:-1, real], contexts, files, parts))
+                    yield keys, np.minimum(counts, (1 << 32) - 1).astype(np.uint32) if level == order else values.T
+
+            for _ in _write(folder, level, file, tables()):
+                yield from shorter
+                shorter.clear()
+            with open(part := os.path.join(folder, f".{uuid.uuid4().hex}"), "wb") as out:
+                np.save(out, totals)
+            os.replace(part, os.path.join(folder, f"totals-{level}-{file}"))
+
+    return work
+
+
+def count_model(texts: DataFrame, folder: str, order: int, size: int) -> None:
+    """Count the sequences of ``texts`` (one column of ``size`` bytes) and write the model's arrays to ``folder``."""
+    parts = 1 + size * (order - 1) // PART_BYTES
+    files = parts
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def work(_rows, part: pa.Array) -> pa.RecordBatch:
-            before, tokens, _ = token_pairs(part)
-            _, firsts, counts = np.unique(before * _FIRST + tokens * _SECOND, return_index=True, return_counts=True)
-            # In the order of first words, which then compress well in the shuffle.
-            order = np.argsort(before[firsts])
-            before, tokens, counts = before[firsts][order], tokens[firsts][order], counts[order]
-            return pa.record_batch(
-                [_parts(before, parts), before.view(np.int64), tokens.view(np.int64), counts], ["part", "a", "b", "n"]
-            )
+            words, _ = token_sequences(part, order)
+            return _dealt(words, np.ones((1, words.shape[1]), np.int64), files, parts)
 
         yield from each_slice(batches, "text", work)
 
-    def pair_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, (before, tokens, counts) in _of_part(batches):
-            before, tokens = before.view(np.uint64), tokens.view(np.uint64)
-            keys, firsts = np.unique(before * _FIRST + tokens * _SECOND, return_index=True)
-            _, counts = _sums(before * _FIRST + tokens * _SECOND, counts)
-            before, tokens = before[firsts], tokens[firsts]
-            _save(folder, f"pairs-{part}", keys)
-            _save(folder, f"pair_counts-{part}", counts.astype(np.uint32))
-            kinds = [(counts == 1), (counts == 2), (counts > 2)]
-            contexts, *sums = _sums(before, counts, *(k.astype(np.int64) for k in kinds))
-            _save(folder, f"contexts-{part}", contexts)
-            _save(folder, f"context_counts-{part}", np.stack(sums, axis=1).reshape(-1, 4))
-            _save(folder, f"pair_kinds-{part}", np.bincount(np.minimum(counts, 5), minlength=6))
-            words, firsts_, uses = _sums(tokens, np.ones(len(tokens), np.int64), counts)
-            yield pa.record_batch(
-                [_parts(words, parts), words.view(np.int64), firsts_, uses], ["part", "word", "pairs", "n"]
-            )
-
-    def word_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, (words, followed, uses) in _of_part(batches):
-            words, followed, uses = _sums(words.view(np.uint64), followed, uses)
-            _save(folder, f"words-{part}", words)
-            _save(folder, f"word_counts-{part}", np.stack([followed, uses], axis=1).reshape(-1, 2))
-            totals = [len(words), followed.sum(), uses.sum(), *np.bincount(np.minimum(followed, 5), minlength=6)]
-            _save(folder, f"word_totals-{part}", np.array(totals, np.int64))
-            yield pa.record_batch([pa.array([part])], ["part"])
-
-    (
-        texts.toDF("text")
-        .mapInArrow(pairs, "part long, a long, b long, n long")
-        .repartition("part")
-        .sortWithinPartitions("part")
-        .mapInArrow(pair_files, "part long, word long, pairs long, n long")
-        .repartition("part")
-        .sortWithinPartitions("part")
-        .mapInArrow(word_files, "part long")
-        .collect()  # one row for each part
-    )
+    schema = "file int, part long, data binary"
+    sums = texts.toDF("text").mapInArrow(cut, schema)
+    for level in range(order, 0, -1):
+        dealt = sums.repartitionById(files, F.col("file")).sortWithinPartitions("part")
+        sums = dealt.mapInArrow(_tally(folder, level, order, files, parts), schema)
+    sums.collect()  # no rows: nothing is shorter than one word
+    np.save(os.path.join(folder, "shape.npy"), [order, files, parts])
 
 
 def discounts(kinds: np.ndarray) -> np.ndarray:
@@ -135,54 +164,63 @@ def discounts(kinds: np.ndarray) -> np.ndarray:
 class KneserNey:
     """A model whose arrays stay in files that are mapped into memory."""
 
-    def __init__(self, folder: str, parts: int):
-        self.parts = parts
-
-        def mapped(name: str, width: int | None = None) -> list[np.ndarray]:
-            paths = [os.path.join(folder, f"{name}-{p}.npy") for p in range(parts)]
-            empty = np.zeros((0, width) if width else 0, np.uint64)
-            return [np.load(p, mmap_mode="r") if os.path.exists(p) else empty for p in paths]
-
-        self.pairs, self.pair_counts = mapped("pairs"), mapped("pair_counts")
-        self.contexts, self.context_counts = mapped("contexts"), mapped("context_counts", 4)
-        self.words, self.word_counts = mapped("words"), mapped("word_counts", 2)
-        self.pair_discounts = discounts(np.sum([x if len(x) else np.zeros(6) for x in mapped("pair_kinds")], axis=0))
-        totals = np.sum([x if len(x) else np.zeros(9) for x in mapped("word_totals")], axis=0)
-        self.vocabulary, self.distinct_pairs, self.tokens = totals[:3]
-        self.word_discounts = discounts(totals[3:])
-        kinds = np.array([totals[4], totals[5], totals[6:].sum()])
-        self.rest = (self.word_discounts[1:] @ kinds) / max(self.distinct_pairs, 1) if self.distinct_pairs else 1.0
-
-    def _find(self, keys, values, parts, wanted, width=None) -> np.ndarray:
-        out = np.zeros((len(wanted), width) if width else len(wanted), np.int64)
-        order = np.lexsort((wanted, parts))
-        bounds = np.searchsorted(parts[order], np.arange(self.parts + 1))
-        for p in np.flatnonzero(np.diff(bounds)):
-            rows = order[bounds[p] : bounds[p + 1]]
-            if len(keys[p]):
-                at = np.minimum(np.searchsorted(keys[p], wanted[rows]), len(keys[p]) - 1)
-                same = keys[p][at] == wanted[rows]
-                out[rows[same]] = values[p][at[same]]
-        return out
-
-    def score(self, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of each token after its predecessor, and how often the token was seen."""
-        words, at_word = np.unique(tokens, return_inverse=True)
-        followed, uses = self._find(self.words, self.word_counts, _parts(words, self.parts), words, 2).T
-        taken = self.word_discounts[np.minimum(followed, 3)]
-        lower = (followed - taken) / max(self.distinct_pairs, 1) + self.rest / (self.vocabulary + 1)
-        contexts, at_context = np.unique(before, return_inverse=True)
-        counts = self._find(self.contexts, self.context_counts, _parts(contexts, self.parts), contexts, 4)
-        total = np.maximum(counts[:, 0], 1)
-        back = np.where(counts[:, 0] > 0, counts[:, 1:] @ self.pair_discounts[1:] / total, 1.0)
-        seen = self._find(self.pairs, self.pair_counts, _parts(before, self.parts), before * _FIRST + tokens * _SECOND)
-        upper = (seen - self.pair_discounts[np.minimum(seen, 3)]) / total[at_context]
-        return upper + back[at_context] * lower[at_word], uses[at_word]
+    def __init__(self, folder: str):
+        self.order, self.files, self.parts = np.load(os.path.join(folder, "shape.npy")).tolist()
+
+        def mapped(name: str, level: int, kind: type, width: int = 1) -> list[np.ndarray]:
+            paths = [os.path.join(folder, f"{name}-{level}-{f}") for f in range(self.files)]
+            found = [np.memmap(p, kind, "r") if os.path.exists(p) else np.zeros(0, kind) for p in paths]
+            return [np.asarray(x).reshape(-1, width) if width > 1 else np.asarray(x) for x in found]
+
+        self.keys, self.values, self.discounts = {}, {}, {}
+        for level in range(self.order, 0, -1):
+            self.keys[level] = mapped("keys", level, np.uint64)
+            self.values[level] = mapped("values", level, *((np.uint32,) if level == self.order else (np.int64, _FACTS)))
+            paths = [os.path.join(folder, f"totals-{level}-{f}") for f in range(self.files)]
+            totals = np.sum([np.zeros(8), *(np.load(p) for p in paths if os.path.exists(p))], axis=0)
+            self.discounts[level] = discounts(totals[2:])
+        # Those of single words.
+        self.distinct_pairs, self.tokens = totals[:2]
+        self.vocabulary = totals[3:].sum()
+        kinds = np.array([totals[3], totals[4], totals[5:].sum()])
+        self.rest = (self.discounts[1][1:] @ kinds) / self.distinct_pairs if self.distinct_pairs else 1.0
+
+    def _find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What is known of each distinct sequence, and which of these each column is."""
+        keys, values = self.keys[len(words)], self.values[len(words)]
+        wanted, which = np.unique(_keys(words), return_inverse=True)
+        out = np.zeros((len(wanted), *values[0].shape[1:]), np.int64)
+        file = _parts(wanted, self.parts) // np.uint64(self.parts // self.files)
+        bounds = np.searchsorted(file, np.arange(self.files + 1, dtype=np.uint64))
+        for f in np.flatnonzero(np.diff(bounds)):
+            if len(keys[f]):
+                rows = slice(bounds[f], bounds[f + 1])
+                at = np.minimum(np.searchsorted(keys[f], wanted[rows]), len(keys[f]) - 1)
+                same = keys[f][at] == wanted[rows]
+                out[rows][same] = values[f][at[same]]
+        return out, which
+
+    def score(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of the last word of each column after the others, and how often that word was seen."""
+        known, which = self._find(words[-1:])
+        followed, uses = known[:, 0], known[which, 1]
+        taken = self.discounts[1][np.minimum(followed, 3)]
+        chances = ((followed - taken) / max(self.distinct_pairs, 1) + self.rest / (self.vocabulary + 1))[which]
+        for level in range(2, self.order + 1):
+            less = self.discounts[level]
+            known, which = self._find(words[-level:-1])
+            total = np.maximum(known[:, 2], 1)
+            back = np.where(known[:, 2] > 0, known[:, 3:] @ less[1:] / total, 1.0)[which]
+            share = np.where(known[:, 2] > 0, 1 / total, 0.0)[which]
+            known, which = self._find(words[-level:])
+            seen = known if level == self.order else known[:, 0]
+            chances = (seen - less[np.minimum(seen, 3)])[which] * share + back * chances
+        return chances, uses
 
 
 @lru_cache(maxsize=1)
-def opened(folder: str, parts: int) -> KneserNey:
-    return KneserNey(folder, parts)
+def opened(folder: str) -> KneserNey:
+    return KneserNey(folder)
 
 
 def shared_path(url: str) -> str:
@@ -193,7 +231,9 @@ def shared_path(url: str) -> str:
     return parsed.path
 
 
-def with_model_scores(docs: DataFrame, corpus: DataFrame, text: str = "text", folder: str | None = None) -> DataFrame:
+def with_model_scores(
+    docs: DataFrame, corpus: DataFrame, text: str = "text", folder: str | None = None
+) -> DataFrame:
     """``docs`` with the log10 probability ``score`` of each whole text under a model of ``corpus``.
 
     Words are separated by white space and A-Z lower-cased; a text ends in an
@@ -203,11 +243,11 @@ def with_model_scores(docs: DataFrame, corpus: DataFrame, text: str = "text", fo
     Existing columns of these names are replaced.  ``folder`` must be mounted
     by all machines; by default it lies in the session's checkpoint folder.
     """
+    order = 2
     folder = shared_path(folder or run_dir(docs.sparkSession, "model"))
     os.makedirs(folder)
     size = corpus.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    parts = 1 + size // PART_BYTES
-    count_model(corpus.select(text), folder, parts)
+    count_model(corpus.select(text), folder, order, size)
     added = T.StructType.fromDDL(
         "n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
@@ -216,11 +256,11 @@ def with_model_scores(docs: DataFrame, corpus: DataFrame, text: str = "text", fo
     schema = T.StructType(others + added.fields)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = opened(folder, parts)
+        model = opened(folder)
 
         def work(rows: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
-            before, tokens, starts = token_pairs(texts)
-            chances, uses = model.score(before, tokens)
+            words, starts = token_sequences(texts, order)
+            chances, uses = model.score(words)
             base = np.log10((uses + 1) / (model.tokens + model.vocabulary + 1))
             sums = [np.add.reduceat(x, starts[:-1]) for x in ((uses > 0).astype(np.int64), base, np.log10(chances))]
             total = np.full(len(texts), int(model.tokens), np.int64)

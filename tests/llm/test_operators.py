@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from barwise.llm import (
     contamination,
@@ -262,16 +263,29 @@ def test_languages_of_texts_not_learned_from(spark, docs, nothing):
 
 
 def test_model_scores_match_counts_and_sum_to_one(docs, nothing, rows, tmp_path):
+    order = 2
     corpus = docs.where("doc_id % 3 > 0")
     folder = str(tmp_path / "model")
-    found = by_id(language_model.with_model_scores(docs, corpus, folder=folder), "n_tokens", "n_known", "train_tokens")
+    scored = language_model.with_model_scores(docs, corpus, folder=folder)
+    found = by_id(scored, "n_tokens", "n_known", "train_tokens")
     tokens = {i: [*(t or "").encode().lower().split(), 0] for i, t in rows}
     counts = Counter(w for i, t in tokens.items() if i is not None and i % 3 > 0 for w in t)
     total = sum(counts.values())
     assert found == {i: (len(t), sum(counts[w] > 0 for w in t), total) for i, t in tokens.items()}
-    model = language_model.KneserNey(folder, 1)
-    words = np.append(np.array(model.words[0]), np.uint64(12345))  # every known word and an unknown one
-    for context in (language_model.START, words[0], words[-1]):
-        chances, _ = model.score(np.full(len(words), context), words)
+    model = language_model.KneserNey(folder)
+    # Every known word and an unknown one.
+    words = np.array([xxhash.xxh3_64_intdigest(w) if w else language_model.END for w in counts] + [12345], np.uint64)
+    seen, _ = language_model.token_sequences(pa.array([rows[1][1], rows[2][1]]), order)
+    for before in [*seen[:-1].T[:4], *seen[:-1].T[-4:], np.full(order - 1, words[-1])]:
+        chances, _ = model.score(np.stack([*(np.full(len(words), w) for w in before), words]))
         assert chances.min() > 0 and chances.sum() == pytest.approx(1, abs=1e-6)
     assert language_model.with_model_scores(nothing, nothing).count() == 0
+
+
+def test_a_common_word_is_spread_over_the_model(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_BYTES", 4096)
+    texts = [" ".join(f"the w{k}" for k in range(i, i + 400)) for i in range(0, 4000, 400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    language_model.with_model_scores(docs, docs, folder=str(tmp_path / "model")).collect()
+    sizes = [len(k) for k in language_model.KneserNey(str(tmp_path / "model")).keys[2]]
+    assert len(sizes) > 8 and max(sizes) < 1.5 * np.mean(sizes)
