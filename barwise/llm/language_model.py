@@ -3,8 +3,9 @@
 Spark counts sequences of words.  They are dealt out by a hash of the whole
 sequence, so a common word is spread over all tasks, and what is known of
 shorter sequences is added up from partial sums.  The counts are kept as sorted
-arrays of hashes in a shared folder.  Each task appends its share to
-files of its own.  Python workers map the files into memory, so all workers of a machine share one copy.
+arrays of hashes in a shared folder.  Each task appends its share piece by
+piece to files of its own, whose number does not grow with the corpus.  Python
+workers map the files into memory, so all workers of a machine share one copy.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from barwise.llm.words import each_slice, spaced_words
 
 START, END = np.uint64(1), np.uint64(2)
 PART_BYTES = 16 << 20  # training text for each part of the model, which a task holds at one time
+FILES = 128  # most files for each array of the model
 _FACTORS = np.random.default_rng(3).integers(1 << 62, 1 << 63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
 # What is known of a sequence shorter than the longest: how many words come before it, how often it occurs, and as a
 # context, the sum of the counts of what follows and how many of these are 1, 2 and more.
@@ -136,7 +138,8 @@ def _tally(folder: str, level: int, order: int, files: int, parts: int) -> Calla
 def count_model(texts: DataFrame, folder: str, order: int, size: int) -> None:
     """Count the sequences of ``texts`` (one column of ``size`` bytes) and write the model's arrays to ``folder``."""
     parts = 1 + size * (order - 1) // PART_BYTES
-    files = parts
+    files = min(FILES, parts)
+    parts = files * -(-parts // files)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def work(_rows, part: pa.Array) -> pa.RecordBatch:

@@ -289,3 +289,14 @@ def test_a_common_word_is_spread_over_the_model(spark, tmp_path, monkeypatch):
     language_model.with_model_scores(docs, docs, folder=str(tmp_path / "model")).collect()
     sizes = [len(k) for k in language_model.KneserNey(str(tmp_path / "model")).keys[2]]
     assert len(sizes) > 8 and max(sizes) < 1.5 * np.mean(sizes)
+
+
+def test_more_text_does_not_mean_more_model_files(docs, tmp_path, monkeypatch):
+    whole = by_id(language_model.with_model_scores(docs, docs), "score", "base_score")
+    monkeypatch.setattr(language_model, "FILES", 3)
+    for size in (10_000, 500):
+        monkeypatch.setattr(language_model, "PART_BYTES", size)
+        folder = tmp_path / str(size)
+        found = by_id(language_model.with_model_scores(docs, docs, folder=str(folder)), "score", "base_score")
+        assert all(found[i] == pytest.approx(whole[i]) for i in whole)
+        assert len(list(folder.iterdir())) == 3 * 3 * 2 + 1
