@@ -235,10 +235,12 @@ def shared_path(url: str) -> str:
 
 
 def with_model_scores(
-    docs: DataFrame, corpus: DataFrame, text: str = "text", folder: str | None = None
+    docs: DataFrame, corpus: DataFrame, text: str = "text", folder: str | None = None, order: int = 2
 ) -> DataFrame:
     """``docs`` with the log10 probability ``score`` of each whole text under a model of ``corpus``.
 
+    The model looks at ``order`` words at a time, at least two: each word and
+    those before it.  Its size grows with the order.
     Words are separated by white space and A-Z lower-cased; a text ends in an
     end token, which is all that a null or blank text has.  Also adds
     ``n_tokens``, ``n_known`` tokens that the corpus has, ``train_tokens`` of
@@ -246,7 +248,8 @@ def with_model_scores(
     Existing columns of these names are replaced.  ``folder`` must be mounted
     by all machines; by default it lies in the session's checkpoint folder.
     """
-    order = 2
+    if not 2 <= order <= len(_FACTORS):
+        raise ValueError(f"order must be from 2 to {len(_FACTORS)}, not {order}")
     folder = shared_path(folder or run_dir(docs.sparkSession, "model"))
     os.makedirs(folder)
     size = corpus.agg(F.sum(F.octet_length(text))).first()[0] or 0

@@ -262,11 +262,11 @@ def test_languages_of_texts_not_learned_from(spark, docs, nothing):
     assert {(r.lang_pred, r.score) for r in untaught} == {("und", 0.0)}
 
 
-def test_model_scores_match_counts_and_sum_to_one(docs, nothing, rows, tmp_path):
-    order = 2
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_model_scores_match_counts_and_sum_to_one(docs, nothing, rows, tmp_path, order):
     corpus = docs.where("doc_id % 3 > 0")
     folder = str(tmp_path / "model")
-    scored = language_model.with_model_scores(docs, corpus, folder=folder)
+    scored = language_model.with_model_scores(docs, corpus, folder=folder, order=order)
     found = by_id(scored, "n_tokens", "n_known", "train_tokens")
     tokens = {i: [*(t or "").encode().lower().split(), 0] for i, t in rows}
     counts = Counter(w for i, t in tokens.items() if i is not None and i % 3 > 0 for w in t)
@@ -279,7 +279,7 @@ def test_model_scores_match_counts_and_sum_to_one(docs, nothing, rows, tmp_path)
     for before in [*seen[:-1].T[:4], *seen[:-1].T[-4:], np.full(order - 1, words[-1])]:
         chances, _ = model.score(np.stack([*(np.full(len(words), w) for w in before), words]))
         assert chances.min() > 0 and chances.sum() == pytest.approx(1, abs=1e-6)
-    assert language_model.with_model_scores(nothing, nothing).count() == 0
+    assert language_model.with_model_scores(nothing, nothing, order=order).count() == 0
 
 
 def test_a_common_word_is_spread_over_the_model(spark, tmp_path, monkeypatch):
@@ -300,3 +300,10 @@ def test_more_text_does_not_mean_more_model_files(docs, tmp_path, monkeypatch):
         found = by_id(language_model.with_model_scores(docs, docs, folder=str(folder)), "score", "base_score")
         assert all(found[i] == pytest.approx(whole[i]) for i in whole)
         assert len(list(folder.iterdir())) == 3 * 3 * 2 + 1
+
+
+def test_longer_contexts_tell_words_apart(spark):
+    texts = ["a x c", "b x d"] * 20 + ["a x d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pairs, triples = (by_id(language_model.with_model_scores(docs, docs.limit(40), order=n), "score") for n in (2, 3))
+    assert triples[0][0] > pairs[0][0] and triples[40][0] < pairs[40][0]
