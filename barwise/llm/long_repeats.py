@@ -8,8 +8,9 @@ to an index of all that share its anchor: a run-length compressed
 Burrows-Wheeler transform, which gives the longest match at every start.
 
 An anchor inside a very common passage can have any number of different
-surroundings.  Strings around such anchors are counted by Spark instead, one
-by one, so that no task holds them all.
+surroundings, and in periodic text one anchor can hold for a very long stretch.
+Strings around such anchors are counted by Spark instead, one by one, so that no
+task holds them all.  Long texts are cut into runs block by block.
 """
 
 from __future__ import annotations
@@ -28,9 +29,12 @@ from barwise.llm.tables import written
 
 MIN_BYTES = 400
 _ANCHOR_BYTES = 16
-# Bytes of text that one index holds, about; and contexts of an anchor beyond which strings are counted one by one.
+# Bytes of text that one index holds, about; an anchor with more, or with more than CROWD contexts, has its strings
+# counted one by one.
 INDEX_BYTES = 1 << 20
 CROWD = 2000
+# Starts in a text that are cut into runs at one time; no run is longer.
+BLOCK = 1 << 18
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -70,6 +74,27 @@ def spans(marks: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), (edges[1::2] - 1).tolist(), strict=True))
 
 
+def joined_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of starts in a row, from sorted rows of (anchor, content, from)."""
+    for batch in batches:
+        anchor, content, start = (c.to_numpy() for c in batch.columns)
+        new = (np.diff(start) != 1) | (np.diff(anchor) != 0) | (np.diff(content) != 0)
+        first = np.flatnonzero(np.append(True, new)[: len(start)])
+        last = np.append(first[1:], len(start))[: len(first)] - 1
+        columns = [anchor[first], content[first], start[first], start[last]]
+        yield pa.record_batch(columns, ["anchor", "content", "from", "to"])
+
+
+def stretches(removed: list[dict], length: int) -> list[tuple[int, int]]:
+    """Where the bytes of all strings that start in ``removed`` begin and end, without overlaps."""
+    if not removed:
+        return []
+    edges = np.array(sorted((r["a"], r["b"] + length) for r in removed))
+    reach = np.maximum.accumulate(edges[:, 1])
+    apart = edges[1:, 0] > reach[:-1]
+    return list(zip(edges[np.append(True, apart), 0].tolist(), reach[np.append(apart, True)].tolist(), strict=True))
+
+
 def drop_long_repeats(docs: DataFrame, text: str = "text", length: int = MIN_BYTES) -> DataFrame:
     """``docs`` with ``kept``, the bytes of each text outside of repeated strings of ``length`` bytes.
 
@@ -96,10 +121,11 @@ def drop_long_repeats(docs: DataFrame, text: str = "text", length: int = MIN_BYT
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, value in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                first, last, anchors, content, inner = runs_of(value or b"", length)
-                rows = np.full(len(first), row, np.int64)
-                columns = [rows, first, last, anchors.view(np.int64), content.view(np.int64), inner]
-                yield pa.record_batch(columns, ["__row", "first", "last", "anchor", "content", "inner"])
+                for at in range(0, len(value or b"") - length + 1, BLOCK):
+                    first, last, anchors, content, inner = runs_of(value[at : at + BLOCK + length - 1], length)
+                    rows = np.full(len(first), row, np.int64)
+                    columns = [rows, first + at, last + at, anchors.view(np.int64), content.view(np.int64), inner]
+                    yield pa.record_batch(columns, ["__row", "first", "last", "anchor", "content", "inner"])
 
     run_schema = "__row long, first long, last long, anchor long, content long, inner boolean"
     runs = written(texts.mapInArrow(cut, run_schema))
@@ -110,8 +136,10 @@ def drop_long_repeats(docs: DataFrame, text: str = "text", length: int = MIN_BYT
             F.max("inner").alias("inner"),
         )
     )
+    n_bytes = F.sum(F.col("one.last") - F.col("one.first") + length)
     mixed = contents.groupBy("anchor").agg(
-        ((F.count("*") > 1) | F.max("inner")).alias("mixed"), (F.count("*") > CROWD).alias("crowded")
+        ((F.count("*") > 1) | F.max("inner")).alias("mixed"),
+        ((F.count("*") > CROWD) | (n_bytes > INDEX_BYTES)).alias("crowded"),
     )
     single = contents.where("n = 1").join(mixed.where("mixed"), "anchor", "left_semi").select("anchor", "content")
     open_anchors = written(mixed.join(single.select("anchor").distinct(), "anchor").select("anchor", "crowded"))
@@ -152,9 +180,9 @@ def drop_long_repeats(docs: DataFrame, text: str = "text", length: int = MIN_BYT
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for value, wanted in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found = Hashes(np.frombuffer(value, np.uint8)).all(length).view(np.int64)
                 for r in wanted:
-                    hashes = found[r["first"] : r["last"] + 1]
+                    part = np.frombuffer(value[r["first"] : r["last"] + length], np.uint8)
+                    hashes = Hashes(part).all(length).view(np.int64)
                     same = [np.full(len(hashes), r[c]) for c in ("anchor", "content")]
                     yield pa.record_batch([*same, np.arange(len(hashes)), hashes], ["anchor", "content", "from", "hash"])
 
@@ -167,7 +195,13 @@ def drop_long_repeats(docs: DataFrame, text: str = "text", length: int = MIN_BYT
     )
     strings = pieces(crowded=True).mapInArrow(starts, "anchor long, content long, from long, hash long")
     again = strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
-    counted = strings.join(again, "hash").select("anchor", "content", "from", F.col("from").alias("to"))
+    counted = (
+        strings.join(again, "hash")
+        .select("anchor", "content", "from")
+        .repartition("anchor", "content")
+        .sortWithinPartitions("anchor", "content", "from")
+        .mapInArrow(joined_starts, "anchor long, content long, from long, to long")
+    )
     partly = indexed.union(counted)
     repeated = contents.where("n > 1").select(
         "anchor", "content", F.lit(0).cast("long").alias("from"), (F.col("one.last") - F.col("one.first")).alias("to")
@@ -185,13 +219,10 @@ def drop_long_repeats(docs: DataFrame, text: str = "text", length: int = MIN_BYT
             rows = []
             for value, removed in zip(batch.column(text).to_pylist(), batch.column("__spans").to_pylist(), strict=True):
                 data = (value or "").encode() if isinstance(value, str | None) else value
-                edges = np.zeros(len(data) + 1, np.int32)
-                for span in removed or []:
-                    edges[span["a"]] += 1
-                    edges[span["b"] + length] -= 1
-                gone = np.cumsum(edges[:-1]) > 0
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                rows.append((len(data), len(data) - len(kept), len(spans(gone)), kept))
+                gone = stretches(removed, length)
+                edges = [0, *(x for stretch in gone for x in stretch), len(data)]
+                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+                rows.append((len(data), len(data) - len(kept), len(gone), kept))
             columns = [pa.array(c, f) for c, f in zip(zip(*rows, strict=True), [pa.int64()] * 3 + [pa.binary()], strict=True)]
             yield pa.record_batch([*(batch.column(n) for n in names), *columns], schema.names)
 

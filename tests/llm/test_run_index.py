@@ -59,3 +59,23 @@ def test_crowded_anchors_give_the_same_result(spark, monkeypatch):
         found = long_repeats.drop_long_repeats(docs, length=60).collect()
         assert {r.doc_id: r.kept for r in found} == expected
     assert expected[60] == b"" and len(expected[7]) == 130 and len(expected[9]) <= 80
+
+
+def test_periodic_texts_do_not_fill_an_index(spark, monkeypatch):
+    def bounded(texts: list[bytes], length: int) -> list[np.ndarray]:
+        assert sum(map(len, texts)) <= 2 * 3000
+        return repeated_starts(texts, length)
+
+    texts = [f"{i:03} " * 20 + "ab " * (100 + 7 * i) + f" {i:03}" * 20 for i in range(30)] + [" " * 9000 + "end"]
+    counts = Counter(t[k : k + 60] for t in texts for k in range(len(t) - 59))
+    expected = {}
+    for i, t in enumerate(texts):
+        gone = {k + j for k in range(len(t) - 59) if counts[t[k : k + 60]] > 1 for j in range(60)}
+        expected[i] = ("".join(c for k, c in enumerate(t) if k not in gone).encode(), len(gone))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(long_repeats, "INDEX_BYTES", 3000)
+    monkeypatch.setattr(long_repeats, "repeated_starts", bounded)
+    for block in (long_repeats.BLOCK, 500):
+        monkeypatch.setattr(long_repeats, "BLOCK", block)
+        found = long_repeats.drop_long_repeats(docs, length=60).collect()
+        assert {r.doc_id: (r.kept, r.n_removed) for r in found} == expected
