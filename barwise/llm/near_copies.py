@@ -109,9 +109,13 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int)
 
 
 def _plausible(pairs: DataFrame, signed: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs whose signatures agree often enough: four deviations below the wanted share."""
+    """The pairs whose signatures agree often enough: six deviations below the wanted share.
+
+    At 80 percent, a pair that just reaches the share is lost with a chance of
+    about 3e-8; pairs above it are safer.
+    """
     share = min_percent / 100
-    least = TOKENS * share - 4 * (TOKENS * share * (1 - share)) ** 0.5
+    least = TOKENS * share - 6 * (TOKENS * share * (1 - share)) ** 0.5
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

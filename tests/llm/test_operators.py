@@ -146,6 +146,13 @@ def test_near_copies_equal_comparing_all_pairs(docs, nothing, rows):
     assert near_copies.group_near_copies(nothing).count() == 0
 
 
+def test_pairs_with_unlucky_signatures_are_still_compared(spark):
+    tokens = [np.where(np.arange(128) < same, 1, 2 + i).astype("<u2").tobytes() for i, same in enumerate((128, 78, 60))]
+    signed = spark.createDataFrame([(i, bytearray(t)) for i, t in enumerate(tokens)], "id long, tokens binary")
+    pairs = spark.createDataFrame([(0, 1), (0, 2)], "a long, b long")
+    assert [tuple(r) for r in near_copies._plausible(pairs, signed, 80).collect()] == [(0, 1)]
+
+
 def test_passages_of_items_are_found_word_for_word(spark, docs, nothing, rows):
     words = {i: re.findall(r"[a-z0-9\x80-\U0010ffff]+", (t or "").lower()) for i, t in rows}
     items = [(1, " ".join(words[3][5:30])), (2, "one"), (3, None), (2, "one"), (4, "words no text has in this order")]
