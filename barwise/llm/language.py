@@ -155,20 +155,24 @@ def fit_network(labelled: DataFrame, text: str, lang: str, texts: int = TRAIN_TE
     usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    # Copies of a text count once, so that they neither displace other texts nor add to the sample.
+    key = F.xxhash64("text")
+    distinct = usable.select("lang", key.alias("key")).distinct()
+    counts = {r.lang: r["count"] for r in distinct.groupBy("lang").count().collect()}
     if not counts:
         return None
     share = F.lit(0.0)
     for name, n in counts.items():
         share = F.when(F.col("lang") == name, min(1.0, texts / n)).otherwise(share)
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    chance = F.pmod(key, F.lit(1 << 20)) / (1 << 20)
     # Windows start at even steps through the text; a window has at most WINDOW characters.
     spread = F.transform(
         F.sequence(F.lit(0), F.lit(TRAIN_WINDOWS - 1)),
         lambda i: F.substring("text", (F.length("text") * i / TRAIN_WINDOWS).cast("int") + 1, F.lit(WINDOW)),
     )
-    found = usable.where(chance < share).select("lang", F.explode(spread).alias("part")).where("part != ''")
-    rows = found.limit(2 * texts * TRAIN_WINDOWS * len(counts)).toPandas().sort_values(["lang", "part"])
+    chosen = usable.where(chance < share).distinct()
+    found = chosen.select("lang", F.explode(spread).alias("part")).where("part != ''")
+    rows = found.toPandas().sort_values(["lang", "part"])
     languages = sorted(counts)
     names, counted = np.unique(rows.lang, return_counts=True)
     # Languages weigh alike: rows of rarer ones are repeated.

@@ -269,6 +269,16 @@ def test_languages_of_texts_not_learned_from(spark, docs, nothing):
     assert {(r.lang_pred, r.score) for r in untaught} == {("und", 0.0)}
 
 
+def test_copies_do_not_crowd_out_training_texts(spark, monkeypatch):
+    rng = random.Random(6)
+    texts = [("xa", "the same text again")] * 3000
+    texts += [(n, "".join(rng.choices("abcdefgh ", k=60))) for n in ["xa", "xb"] * 60]
+    monkeypatch.setattr(language, "train", lambda windows, labels, languages: (windows, labels))
+    windows, labels = language.fit_network(spark.createDataFrame(texts, "lang string, text string"), "text", "lang", 30)
+    distinct = [len(np.unique(windows[labels == k], axis=0)) for k in (0, 1)]
+    assert min(distinct) > 20
+
+
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_model_scores_match_counts_and_sum_to_one(docs, nothing, rows, tmp_path, order):
     corpus = docs.where("doc_id % 3 > 0")
