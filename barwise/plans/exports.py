@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,11 +111,13 @@ def write_report(
     rows: DataFrame,
     processed: DataFrame,
     out: str,
+    columns: Sequence[str] | None = None,
 ) -> dict[str, DataFrame]:
     """Write the seven audit tables and the findings under ``out``; return them read back.
 
     Findings are computed from the written summary and comparison, so the raw
-    lines are aggregated once for the whole report.
+    lines are aggregated once for the whole report.  ``columns`` are those of
+    the processed layer, if ``processed`` has only some of them.
     """
     written: dict[str, DataFrame] = {}
 
@@ -132,7 +136,8 @@ def write_report(
         "symbol", "timeframe", F.col("rows").alias("raw_rows"),
         F.col("normalized_unique_time_rows").alias("raw_unique_time_rows"),
     )
-    comparison = put("raw_processed_comparison", quality.compare_layers(instruments, files, rows, processed, counts))
+    compared = quality.compare_layers(instruments, files, rows, processed, counts, columns)
+    comparison = put("raw_processed_comparison", compared)
     put("operational_windows", quality.operational_windows(spark))
     put("quality_findings", quality.findings_of(summary, comparison))
     return written
@@ -142,7 +147,7 @@ def report_tables_export(spark: SparkSession, root: str, out_dir: str | None = N
     """Write the report tables as CSV and list each with its row and column counts."""
     out = out_dir or context.run_dir(spark, "report")
     ins, files, rows = tables.instruments(spark, root), tables.candle_files(spark, root), tables.candle_rows(spark, root)
-    written = write_report(spark, ins, files, rows, prepared_clocks(rows, files), out)
+    written = write_report(spark, ins, files, rows, prepared_clocks(rows, files), out, config.PROCESSED_COLUMNS)
     parts = [
         written[name].agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("name"), "rows", F.lit(len(written[name].columns)).cast("int").alias("columns")

@@ -8,6 +8,8 @@ expected list) instead of disappearing from a group-by.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,8 +102,13 @@ def raw_timeframe_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def processed_metrics(processed: DataFrame) -> DataFrame:
-    """Per-series facts of a processed layer, counting repeated datetimes null-safely."""
+def processed_metrics(processed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per-series facts of a processed layer, counting repeated datetimes null-safely.
+
+    ``columns`` are those of the layer, if ``processed`` has only some of them.
+    """
+    columns = [c for c in columns or processed.columns if c != "symbol"]
+    missing = [c for c in config.PROCESSED_COLUMNS if c not in columns]
     clock = F.col("datetime_market")
     per_clock = processed.groupBy(*KEY, clock.alias("_clock")).agg(F.count(F.lit(1)).alias("_n"))
     sod = seconds_of_day(F.col("_clock"))
@@ -120,8 +127,8 @@ def processed_metrics(processed: DataFrame) -> DataFrame:
         *KEY,
         F.lit(True).alias("processed_exists"),
         F.col("processed_rows").cast("bigint").alias("processed_rows"),
-        F.lit(len(config.PROCESSED_COLUMNS)).cast("int").alias("processed_columns"),
-        F.lit("").alias("missing_processed_columns"),
+        F.lit(len(columns)).cast("int").alias("processed_columns"),
+        F.lit(";".join(missing)).alias("missing_processed_columns"),
         "first_processed_datetime",
         "last_processed_datetime",
         F.lit("datetime_market").alias("processed_datetime_column"),
@@ -146,16 +153,18 @@ def compare_layers(
     rows: DataFrame,
     processed: DataFrame,
     counts: DataFrame | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Reconcile a processed layer with the raw lines per expected series.
 
     ``counts`` (symbol, timeframe, raw_rows, raw_unique_time_rows) may be
     passed when already computed, as the full audit does from its summary.
+    ``columns`` are those of the layer, if ``processed`` has only some of them.
     """
     counts = counts if counts is not None else raw_counts(rows)
     out = (
         expected_series(instruments, files)
-        .join(processed_metrics(processed), KEY, "left")
+        .join(processed_metrics(processed, columns), KEY, "left")
         .join(counts, KEY, "left")
     )
     exists = F.coalesce(F.col("processed_exists"), F.lit(False))
@@ -181,7 +190,7 @@ def compare_layers(
 def raw_processed_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile the processed layer built from the tables with their raw lines."""
     ins, files, rows = tables.instruments(spark, root), tables.candle_files(spark, root), tables.candle_rows(spark, root)
-    return compare_layers(ins, files, rows, prepared_clocks(rows, files))
+    return compare_layers(ins, files, rows, prepared_clocks(rows, files), columns=config.PROCESSED_COLUMNS)
 
 
 # Audit rules: (rule, severity), in evaluation order.
@@ -254,12 +263,13 @@ def audit_frames(instruments: DataFrame, files: DataFrame, rows: DataFrame, proc
     Without a written ``processed`` layer, the reconciliation uses the bar
     clocks of the layer ``prepare_candles`` would build.
     """
+    columns = config.PROCESSED_COLUMNS if processed is None else processed.columns
     processed = processed if processed is not None else prepared_clocks(rows, files)
     summary = summarize_raw(instruments, files, rows)
     counts = summary.select(
         *KEY, F.col("rows").alias("raw_rows"), F.col("normalized_unique_time_rows").alias("raw_unique_time_rows")
     )
-    comparison = compare_layers(instruments, files, rows, processed, counts)
+    comparison = compare_layers(instruments, files, rows, processed, counts, columns)
     findings = findings_of(summary, comparison)
     verdict = verdict_of(audited_symbols(instruments, files), findings)
     return summary, comparison, findings, verdict
