@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barwise.llm import (
     contamination,
+    fill_in_middle,
     language,
     language_model,
     lines,
@@ -19,8 +20,11 @@ from barwise.llm import (
     packing,
     quality_rules,
     rule_ensemble,
+    shards,
+    text_frames,
     tokenizing,
 )
+from barwise.llm.tables import written
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -131,3 +135,40 @@ def without_long_repeats(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     columns = ("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
     return long_repeats.drop_long_repeats(docs).select(*columns)
+
+
+def documents_to_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, as digests of the new text and of the one restored from it."""
+    store = written(fill_in_middle.store_documents(read_table(spark, root, "documents")))
+    made = fill_in_middle.fill_in_middle(store)
+    return made.select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        text_frames.frames_sha256(F.col("output")).alias("output_sha256"),
+        text_frames.frames_sha256(fill_in_middle.restored_frames(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def document_shards(spark: SparkSession, root: str, count: int = 40) -> DataFrame:
+    """The shard of every document and its slot there; shards are about equal in bytes.
+
+    Documents are alike in a shard by length, language, source and id; equal
+    texts stay together where sizes allow.
+    """
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long")
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", "lang", "source", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    )
+    dimensions = [F.log2("size"), F.crc32("lang"), F.crc32("source"), F.col("doc_id")]
+    return shards.with_shards(docs, F.col("size"), dimensions, F.col("text_crc32"), count).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
