@@ -141,3 +141,30 @@ def with_running_max(
     offsets = totals.select(*keys, segment, F.max("_total").over(seg_w).alias("_offset"))
     result = _join_links(local, offsets, keys + [segment])
     return result.withColumn(out, F.greatest("_local", "_offset")).drop("_v", "_local", "_offset")
+
+
+def with_row_frames(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    segment: str,
+    rows_before: int,
+    values: dict[str, Column],
+    block_rows: int = 4096,
+) -> DataFrame:
+    """Add ``values``, window aggregates over frames that reach at most ``rows_before`` rows back.
+
+    Give the aggregates without a window; each is taken over the row and
+    the ``rows_before`` rows before it in its series.  Rows are numbered first,
+    and then windowed in blocks of ``block_rows`` of them.  The last rows of a
+    block are copied to the next one, so frames cross the borders of blocks
+    however sparse a series is.
+    """
+    numbered = with_running_sum(df, keys, order, segment, F.lit(1), "_row")
+    block = F.floor(F.col("_row") / block_rows)
+    lends = F.floor((F.col("_row") + rows_before) / block_rows) > block
+    blocks = F.when(lends, F.array(block, block + 1)).otherwise(F.array(block))
+    copied = numbered.withColumn("_home", block).withColumn("_block", F.explode(blocks))
+    frame = Window.partitionBy(*keys, "_block").orderBy("_row").rowsBetween(-rows_before, Window.currentRow)
+    framed = copied.withColumns({name: value.over(frame) for name, value in values.items()})
+    return framed.where("_block = _home").drop("_row", "_home", "_block")

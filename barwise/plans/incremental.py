@@ -1,34 +1,38 @@
 """Keep the processed layer current as batches of candle lines land.
 
-Each batch's lines go to a line store (one folder per batch).  Only the series
-a batch touches are recomputed, from all of their lines so far, and written to
-the processed layer with dynamic partition overwrite, so other series'
-partitions are untouched.  A progress record written after the layer names
-the last merged batch: a rerun of a finished batch is skipped, and a batch
-interrupted before its record is simply redone with the same result.
+The layer is partitioned by series and time range.  A batch is merged into the
+ranges that its bars fall in: they are read, the latest revision of each bar is
+kept, features are computed anew, and only these ranges are written again.  The
+range before lends its last bar; the range after is written again only if the
+bar before its first one has changed.  So a batch costs what it touches, not the
+length of the history.
+
+Merging a batch twice gives the same layer.  A progress record written after
+the layer names the last merged batch, so a finished batch is skipped, and one
+that was interrupted before its record is simply done again.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barwise import context
+from barwise.functions.clocks import timeframe_minutes
+from barwise.operators.dedup import keep_last
+from barwise.operators.gaps import add_gap_features, bar_segment
 from barwise.operators.manifest import accepted_files
-from barwise.plans.preprocess import process_lines
+from barwise.plans.preprocess import PROCESSED_OUTPUT, with_clocks
 from barwise.sources import layers, tables
 from barwise.streaming import keyed_table
 
-SERIES = ["symbol", "timeframe"]
-LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        *[f for f in layers.RAW_SCHEMA.fields],
-        T.StructField("symbol", T.StringType()),
-        T.StructField("timeframe", T.StringType()),
-    ]
+SERIES = ["timeframe", "symbol"]
+RANGE = [*SERIES, "time_range"]
+STORED_SCHEMA = T.StructType(
+    [*layers.PROCESSED_SCHEMA.fields, T.StructField("seq", T.LongType()), T.StructField("time_range", T.LongType())]
 )
 MERGE_COLUMNS = [
     "symbol", "timeframe", "time", "datetime_market", "close", "minutes_since_prev", "has_time_gap",
@@ -36,13 +40,61 @@ MERGE_COLUMNS = [
 ]
 
 
+def _ranged(bars: DataFrame) -> DataFrame:
+    minutes = F.coalesce(timeframe_minutes("timeframe"), F.lit(1))
+    return bars.withColumn("time_range", bar_segment(F.col("time"), minutes))
+
+
+def _last_time() -> Column:
+    """The last time of a group of bars; a null time is after all others."""
+    return F.max(F.coalesce("time", F.lit(2**63 - 1)))
+
+
+def _ranges_to_write(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Time ranges that a merge reads, with ``rewrite`` for those that it also writes."""
+    changed = fresh.groupBy(*RANGE).agg(_last_time().alias("new_last"))
+    last = stored.join(changed.select(*RANGE), RANGE, "left_semi").groupBy(*RANGE).agg(_last_time().alias("old_last"))
+    end_changed = F.col("old_last").isNull() | (F.col("new_last") >= F.col("old_last"))
+    changed = changed.join(last, RANGE, "left").select(*RANGE, F.lit(True).alias("changed"), end_changed.alias("end_changed"))
+    # Only folder names are read of the other ranges of a touched series.
+    known = stored.join(fresh.select(*SERIES).distinct(), SERIES, "left_semi").select(*RANGE).distinct()
+    in_series = Window.partitionBy(*SERIES).orderBy("time_range")
+    ranges = known.join(changed, RANGE, "full").select(
+        *RANGE, (F.coalesce("changed", F.lit(False)) | F.coalesce(F.lag("end_changed").over(in_series), F.lit(False))).alias("rewrite")
+    )
+    lends = F.coalesce(F.lead("rewrite").over(in_series), F.lit(False))
+    return ranges.withColumn("lends", lends).where("rewrite or lends").select(*RANGE, "rewrite")
+
+
+def upsert_lines(spark: SparkSession, layer: str, lines: DataFrame) -> None:
+    """Merge raw candle lines into the processed layer at ``layer``; the highest ``seq`` of a bar wins."""
+    fresh = context.reuse(_ranged(keep_last(lines.select(*tables.RAW_LINE_COLUMNS))))
+    if fresh.isEmpty():
+        return
+    bars = fresh.drop("time_range")
+    if keyed_table.has_batches(spark, layer):
+        stored = stored_layer(spark, layer)
+        ranges = context.reuse(_ranges_to_write(stored, fresh))
+        kept = stored.join(ranges.select(*RANGE), RANGE, "left_semi")
+        bars = keep_last(bars.union(kept.select(*bars.columns)))
+        featured = _ranged(with_clocks(add_gap_features(bars))).join(ranges.where("rewrite"), RANGE, "left_semi")
+    else:
+        featured = _ranged(with_clocks(add_gap_features(bars)))
+    # Finished before the ranges that it was read from are replaced.
+    merged = context.reuse(featured.select(*PROCESSED_OUTPUT, "seq", "time_range"))
+    layers.write_series_layer(merged.repartition(*RANGE), layer, partition_by=RANGE)
+
+
+def stored_layer(spark: SparkSession, layer: str) -> DataFrame:
+    return layers.read_series_layer(spark, layer, STORED_SCHEMA)
+
+
 class IncrementalLayer:
     """A processed layer under ``root`` that merges batches of raw lines."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.lines = f"{self.root}/lines"
         self.layer = f"{self.root}/layer"
         self.progress = f"{self.root}/progress"
 
@@ -57,15 +109,7 @@ class IncrementalLayer:
         """Merge one batch; returns False when the batch was merged before."""
         if batch_id <= self.last_batch():
             return False
-        ok = accepted_files(files).select("file_id")
-        accepted = lines.join(ok, "file_id", "left_semi").select(*tables.RAW_LINE_COLUMNS)
-        keyed_table.write_batch(accepted, self.lines, batch_id, partition_by=SERIES)
-        # The store is partitioned by series: the semi join on the touched
-        # series lets dynamic partition pruning skip every other series' files.
-        store = keyed_table.read_all(self.spark, self.lines, keyed_table.with_batch_column(LINE_SCHEMA))
-        touched = store.where(F.col("batch") == batch_id).select(*SERIES).distinct()
-        history = store.drop("batch").join(touched, SERIES, "left_semi")
-        layers.write_series_layer(process_lines(history), self.layer)
+        upsert_lines(self.spark, self.layer, lines.join(accepted_files(files).select("file_id"), "file_id", "left_semi"))
         record = json.dumps({"batch_id": batch_id})
         self.spark.createDataFrame([(record,)], "value string").write.mode("overwrite").text(
             f"{self.progress}/batch={batch_id}"
@@ -73,4 +117,7 @@ class IncrementalLayer:
         return True
 
     def current(self) -> DataFrame:
-        return layers.read_series_layer(self.spark, self.layer, layers.PROCESSED_SCHEMA).select(*MERGE_COLUMNS)
+        """The layer as merged so far; without rows if no batch had any."""
+        if not keyed_table.has_batches(self.spark, self.layer):
+            return self.spark.createDataFrame([], STORED_SCHEMA).select(*MERGE_COLUMNS)
+        return stored_layer(self.spark, self.layer).select(*MERGE_COLUMNS)

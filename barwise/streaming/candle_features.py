@@ -1,53 +1,39 @@
 """Gap features kept current while candle lines stream in.
 
-Each micro-batch appends its timed lines to a line store (one folder per
-batch), then recomputes the features of only the series it touched, from all
-of their lines so far, and writes them as that batch's version of those
-series.  A revision or a late bar therefore also corrects the bar after it.
-The series version of the highest batch is the current one.
+Each micro-batch is merged into a processed layer partitioned by series and
+time range: its bars and the ones after them get their features anew, and other
+ranges stay as they are.  A revision or a late bar therefore also corrects the
+bar after it, and a micro-batch that is replayed changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barwise.plans.incremental import LINE_SCHEMA
-from barwise.plans.preprocess import process_lines
+from barwise.plans.incremental import stored_layer, upsert_lines
 from barwise.sources import tables
-from barwise.streaming import keyed_table
 
 FEATURE_COLUMNS = [
     "symbol", "timeframe", "time", "close", "minutes_since_prev", "has_time_gap", "is_session_start", "gap_points",
 ]
-SERIES = ["symbol", "timeframe"]
 
 
 def start_candle_features(
-    lines_stream: DataFrame, store_path: str, features_path: str, checkpoint: str, available_now: bool = True
+    lines_stream: DataFrame, layer: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the stream maintaining per-series features under ``features_path``."""
+    """Start the stream that maintains the processed layer at ``layer``."""
     timed = lines_stream.where(F.col("time").isNotNull()).select(*tables.RAW_LINE_COLUMNS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        keyed_table.write_batch(batch, store_path, batch_id, partition_by=SERIES)
-        # Partitioned by series: the semi join prunes other series' files.
-        store = keyed_table.read_all(spark, store_path, keyed_table.with_batch_column(LINE_SCHEMA))
-        touched = store.where(F.col("batch") == batch_id).select(*SERIES).distinct()
-        history = store.drop("batch").join(touched, SERIES, "left_semi")
-        features = process_lines(history).select(*FEATURE_COLUMNS)
-        keyed_table.write_batch(features, features_path, batch_id)
+        upsert_lines(batch.sparkSession, layer, batch)
 
     writer = timed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def current_features(spark: SparkSession, features_path: str) -> DataFrame:
-    """Features from the latest version of every series."""
-    versions = spark.read.parquet(features_path)
-    w = Window.partitionBy(*SERIES)
-    latest = versions.withColumn("_top", F.max("batch").over(w)).where(F.col("batch") == F.col("_top"))
-    return latest.select(*FEATURE_COLUMNS)
+def current_features(spark: SparkSession, layer: str) -> DataFrame:
+    """Features of every bar as merged so far."""
+    return stored_layer(spark, layer).select(*FEATURE_COLUMNS)

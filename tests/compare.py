@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("instruments", "candle_files", "candle_rows", "ticks")
+TABLES = ("instruments", "candle_files", "candle_rows", "ticks", "trade_conditions", "settlements")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
