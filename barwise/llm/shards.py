@@ -106,14 +106,14 @@ def with_shards(docs: DataFrame, size: Column, dimensions: Sequence[Column], tie
             F.xxhash64(tie).bitwiseAND(F.lit(TOP)).alias("tie"),
             *[d.cast("double").alias(f"d{i}") for i, d in enumerate(dimensions)],
             F.monotonically_increasing_id().alias("row"),
+            # A node is known by the first of its shards.
+            F.lit(0).alias("node"),
+            F.lit(shards).alias("shards"),
         )
     )
     rest = F.shiftleft("tie", BITS) + F.xxhash64("row").bitwiseAND(F.lit(TOP))
     values = F.array(*_scaled(staged, len(dimensions)))
-    # A node is known by the first of its shards.
-    rows = staged.select(
-        "doc", "size", "row", values.alias("values"), rest.alias("rest"), F.lit(0).alias("node"), F.lit(shards).alias("shards")
-    )
+    rows = staged.select("doc", "size", "row", values.alias("values"), rest.alias("rest"), "node", "shards")
     for _ in range((shards - 1).bit_length()):
         left = F.floor(F.col("shards") / 2).cast("int")
         right = F.coalesce(_place(F.col("axis")) >= F.col("cut"), F.lit(False))
