@@ -76,11 +76,14 @@ def candle_ingest_validation(spark: SparkSession, root: str, out_dir: str | None
 
 
 def processed_layer_readback(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the processed layer as headered CSV, read it back by header name, leniently."""
+    """Write the processed layer as headered CSV, read it back by header name, leniently.
+
+    If every series was rejected, there are no rows.
+    """
     out = out_dir or context.run_dir(spark, "processed-csv")
     processed = prepare_candles(tables.candle_rows(spark, root), tables.candle_files(spark, root))
     layers.write_series_layer(processed, out, fmt="csv")
-    raw = layers.read_csv_by_header(spark, out)
+    raw = layers.read_csv_by_header(spark, out, processed.columns)
     clock_name = "datetime_market" if "datetime_market" in raw.columns else "datetime"
     return raw.select(
         F.col("symbol").cast("string").alias("symbol"),

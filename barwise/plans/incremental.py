@@ -82,7 +82,7 @@ def upsert_lines(spark: SparkSession, layer: str, lines: DataFrame) -> None:
         featured = _ranged(with_clocks(add_gap_features(bars)))
     # Finished before the ranges that it was read from are replaced.
     merged = context.reuse(featured.select(*PROCESSED_OUTPUT, "seq", "time_range"))
-    layers.write_series_layer(merged.repartition(*RANGE), layer, partition_by=RANGE)
+    layers.write_partitions(merged.repartition(*RANGE), layer, partition_by=RANGE)
 
 
 def stored_layer(spark: SparkSession, layer: str) -> DataFrame:

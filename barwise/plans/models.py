@@ -4,7 +4,7 @@ per-series anomaly scores and k-means session regimes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise import context
@@ -32,6 +32,7 @@ def ewma_volatility(spark: SparkSession, root: str, decay: float = 0.94) -> Data
 
 
 ROBUST_SIGMA = 1.4826  # MAD to standard deviation under a normal model
+MEAN_SIGMA = 1.2533  # mean absolute deviation to standard deviation, likewise
 ANOMALY_Z = 3.5
 
 
@@ -40,7 +41,9 @@ def bar_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
 
     The model is, for each series and feature, its median and median absolute
     deviation (from a quantile sketch); a bar's score is the largest absolute
-    robust z-score across the four features.
+    robust z-score across the four features.  Most bars of many series have the
+    same spread and no gap, so their median deviation is 0; the mean deviation
+    then gives the scale.  A feature that never varies scores 0.
     """
     p = processed_candles(spark, root).where(F.col("time").isNotNull())
     features = {
@@ -55,13 +58,19 @@ def bar_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     dev = staged.join(medians, KEY).select(
         *KEY, *[F.abs(F.col(k) - F.col(f"{k}_median")).alias(f"{k}_dev") for k in features]
     )
-    mads = dev.groupBy(*KEY).agg(*[F.percentile_approx(f"{k}_dev", 0.5, 10_000).alias(f"{k}_mad") for k in features])
-    model = medians.join(mads, KEY)
-    scored = staged.join(model, KEY)
-    zs = {
-        k: F.try_divide(F.col(k) - F.col(f"{k}_median"), F.col(f"{k}_mad") * ROBUST_SIGMA) for k in features
-    }
-    out = scored.select(*KEY, "time", *[v.alias(f"{k}_z") for k, v in zs.items()])
+
+    def scale(deviation: str) -> Column:
+        median = F.percentile_approx(deviation, 0.5, 10_000) * ROBUST_SIGMA
+        return F.when(median > 0, median).otherwise(F.avg(deviation) * MEAN_SIGMA)
+
+    scales = dev.groupBy(*KEY).agg(*[scale(f"{k}_dev").alias(f"{k}_scale") for k in features])
+    scored = staged.join(medians.join(scales, KEY), KEY)
+
+    def z(feature: str) -> Column:
+        off = F.col(feature) - F.col(f"{feature}_median")
+        return F.when(off == 0, F.lit(0.0)).otherwise(F.try_divide(off, F.col(f"{feature}_scale")))
+
+    out = scored.select(*KEY, "time", *[z(k).alias(f"{k}_z") for k in features])
     score = F.greatest(*[F.abs(F.col(f"{k}_z")) for k in features])
     return out.withColumn("anomaly_score", score).withColumn(
         "is_anomaly", F.coalesce(F.col("anomaly_score") > ANOMALY_Z, F.lit(False))
@@ -93,22 +102,32 @@ def session_features(processed: DataFrame, timeframe: str = "M5") -> DataFrame:
 
 
 def session_regime_clusters(spark: SparkSession, root: str, k: int = 4, seed: int = 7) -> DataFrame:
-    """Sessions grouped into ``k`` regimes by k-means on standardized session features."""
+    """Sessions grouped into ``k`` regimes by k-means on session features, scaled within each symbol.
+
+    A quiet session of a busy product so counts as quiet, and regimes do not
+    merely separate products.  A feature that is constant for a symbol counts 0.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
 
     names = ["opening_range", "opening_gap", "spread_mean", "log_volume"]
     # k-means passes over its input once per iteration: computed once.
-    sessions = context.reuse(session_features(processed_candles(spark, root)))
+    features = context.reuse(session_features(processed_candles(spark, root)))
+    usual = [f(n).alias(f"{n}_{f.__name__}") for n in names for f in (F.avg, F.stddev)]
+    scaled = [
+        F.coalesce(F.try_divide(F.col(n) - F.col(f"{n}_avg"), F.col(f"{n}_stddev")), F.lit(0.0)).alias(f"_{n}") for n in names
+    ]
+    usual_of = features.groupBy("symbol").agg(*usual)
+    sessions = context.reuse(features.join(usual_of, "symbol").select("symbol", "session_date", *names, *scaled))
+    inputs = [f"_{n}" for n in names]
     # k-means needs at least k distinct points; a small input gets fewer regimes.
-    k = min(k, sessions.select(*names).distinct().limit(k).count())
+    k = min(k, sessions.select(*inputs).distinct().limit(k).count())
     if k < 2:
         return sessions.select("symbol", "session_date", *names, F.lit(0).alias("regime"))
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=names, outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
+            VectorAssembler(inputCols=inputs, outputCol="_features"),
             KMeans(featuresCol="_features", predictionCol="regime", k=k, seed=seed, maxIter=20),
         ]
     )

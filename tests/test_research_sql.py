@@ -1,9 +1,13 @@
 import pytest
 
-from barwise.plans import decisions, rollovers
+from barwise.plans import auctions, decisions, market_calendar, rollovers, schema_audit
 from tests.compare import assert_same
 
 CASES = {
+    "processed_schema_audit": (schema_audit.processed_schema_audit, schema_audit.PROCESSED_SCHEMA_AUDIT_SQL),
+    "auction_print_report": (auctions.auction_print_report, auctions.AUCTION_PRINT_REPORT_SQL),
+    "market_clock_rebuild": (market_calendar.market_clock_rebuild, market_calendar.MARKET_CLOCK_REBUILD_SQL),
+    "exchange_calendar": (market_calendar.exchange_calendar, market_calendar.EXCHANGE_CALENDAR_SQL),
     "higher_timeframe_context": (decisions.higher_timeframe_context, decisions.HIGHER_TIMEFRAME_CONTEXT_SQL),
     "session_vwap_profile": (decisions.session_vwap_profile, decisions.SESSION_VWAP_PROFILE_SQL),
     "decision_snapshots": (decisions.decision_snapshots, decisions.DECISION_SNAPSHOTS_SQL),
