@@ -2,13 +2,12 @@
 
 Each document has a signature of minwise tokens.  Independent trees branch the
 documents by tokens chosen along the path, so that similar ones tend to stay
-together.  A node whose documents are mostly joined already, or that is small,
-is compared exhaustively; larger ones branch again.  Pairs that the signatures
-cannot rule out are confirmed on the full sets of shingles.
+together.  The documents of a small node are compared exhaustively, on their full
+sets of shingles and inside one task: only links that join two components leave
+it, never pairs.  Larger nodes are compared in blocks and branch again.
 
-Copies with equal sets are one class from the start, and pairs inside one
-component are never compared again, so large groups cost about one comparison
-for each member and tree.
+Copies with equal sets are one class from the start, and nodes whose documents
+are joined already are left out, so large groups cost little after the first trees.
 """
 
 from __future__ import annotations
@@ -18,22 +17,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.llm.components import component_roots
 from barwise.llm.tables import written
-from barwise.llm.words import each_slice, slices_by_bytes, spaced_words
+from barwise.llm.words import each_slice, spaced_words
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # Two-byte tokens in a signature; each tree starts with two of its own, the rest serve further branching.
 TOKENS = 128
-TREES = 16
-# Documents of a node outside its largest component that are compared with all others of the node.
-LEAF = 512
-BRANCHES = 2
-MAX_LEVELS = 8  # deeper nodes are compared exhaustively whatever their size
+TREES = 20
+FIRST_TREES = 4
+# Shingles that a task compares at one time; nodes with more are dealt in blocks, and branch again.
+BLOCK = 1 << 20
+MAX_LEVELS = 12  # what is left of larger nodes then is compared block by block
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -90,133 +89,176 @@ def with_signatures(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """The pairs (a, b) of ids whose full sets agree on ``min_percent`` of their union."""
+def with_shingles(docs: DataFrame, width: int) -> DataFrame:
+    """From (id, text): id and the packed hashes of its set of shingles."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def work(rows: pa.RecordBatch, left: pa.Array) -> pa.RecordBatch:
-            right = [s for part in slices_by_bytes(rows.column("text_b")) for s in shingle_sets(part, width)]
-            linked = []
-            for x, y in zip(shingle_sets(left, width), right, strict=True):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * both >= min_percent * (len(x) + len(y) - both))
-            return rows.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-        yield from each_slice(batches, "text_a", work)
+    def pack(rows: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
+        sets = pa.array([s.tobytes() for s in shingle_sets(texts, width)], pa.binary())
+        return pa.record_batch([rows.column("id"), sets], ["id", "shingles"])
 
-    both = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return docs.mapInArrow(lambda batches: each_slice(batches, "text", pack), "id long, shingles binary")
 
 
-def _plausible(pairs: DataFrame, signed: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs whose signatures agree often enough: six deviations below the wanted share.
+def links_in_node(ids: np.ndarray, roots: np.ndarray, sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int]]:
+    """Links between documents with different roots that join all of them that belong together.
 
-    At 80 percent, a pair that just reaches the share is lost with a chance of
-    about 3e-8; pairs above it are safer.
+    Each document is compared with all others at once.  Those in the component
+    of an anchor need no turn of their own: all documents outside it have one.
     """
-    share = min_percent / 100
-    least = TOKENS * share - 6 * (TOKENS * share * (1 - share)) ** 0.5
-
-    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, TOKENS)
-                for c in ("tokens_a", "tokens_b")
-            )
-            yield batch.select(["a", "b"]).filter(pa.array((left == right).sum(axis=1) >= least))
-
-    both = pairs.join(signed.toDF("a", "tokens_a"), "a").join(signed.toDF("b", "tokens_b"), "b")
-    return both.select("a", "b", "tokens_a", "tokens_b").mapInArrow(agree, "a long, b long")
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    component = np.unique(roots, return_inverse=True)[1]
+    own, links, anchor = np.zeros(len(distinct), bool), [], None
+    for i, (start, size) in enumerate(zip(starts, sizes, strict=True)):
+        apart = component != component[i]
+        if (anchor is not None and component[i] == component[anchor]) or not apart.any():
+            continue
+        mine = codes[start : start + size]
+        own[mine] = True
+        both = np.add.reduceat(own[codes], starts, dtype=np.int64)
+        own[mine] = False
+        for j in np.flatnonzero(apart & (100 * both >= min_percent * (sizes + size - both))):
+            if component[j] != component[i]:
+                links.append((ids[i], ids[j]))
+                component[component == component[j]] = component[i]
+        if anchor is None:
+            anchor = int(np.argmax(np.bincount(component)[component]))
+    return links
+
+
+def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each key, from batches that are sorted by it."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        bounds = [0, *(np.flatnonzero(np.diff(table[key].to_numpy())) + 1)]
+        for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+            yield table.slice(start, end - start)
+        rest = table.slice(bounds[-1])
+    if rest is not None and len(rest):
+        yield rest
+
+
+def compared(dealt: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Links (a, b) among documents (node, id, root) that are in one node; only links come out of a task."""
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _groups(batches, "node"):
+            found = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+            links = links_in_node(table["id"].to_numpy(), table["root"].to_numpy(), found, min_percent)
+            if links:
+                yield pa.record_batch(list(map(pa.array, zip(*links, strict=True))), ["a", "b"])
 
-def _nodes(members: DataFrame) -> DataFrame:
-    """Members of nodes with at least two documents."""
-    members = members.distinct()
-    several = members.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
-    return members.join(several.select("path"), "path")
+    rows = dealt.join(sets, "id").select("node", "id", "root", "shingles")
+    return written(rows.repartition("node").sortWithinPartitions("node").mapInArrow(compare, "a long, b long"))
 
 
-def _with_roots(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+def _rooted(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Members (path, id, n) with the smallest id that each is linked with so far."""
     if roots is None:
         return members.withColumn("root", F.col("id"))
-    return members.join(roots.toDF("id", "__root"), "id", "left").select(
-        "path", "id", F.coalesce("__root", "id").alias("root")
-    )
+    return members.join(roots.toDF("id", "__root"), "id", "left").select("path", "id", "n", F.coalesce("__root", "id").alias("root"))
+
+
+def _parts(weight: Column | str, block: int) -> Column:
+    return F.ceil(F.col(weight) / block).cast("int")
+
 
+def link_blocks(rooted: DataFrame, sets: DataFrame, min_percent: int, block: int) -> tuple[DataFrame, DataFrame]:
+    """Links inside blocks of each node, and the paths of nodes that have more than one block.
 
-def link_classes(signed: DataFrame, docs: DataFrame, width: int, min_percent: int) -> DataFrame | None:
-    """The smallest linked id for each id of ``signed`` (id, tokens) that has links; None if there are none."""
+    All blocks of a node share one of its documents, which joins most of a large group of copies.
+    """
+    pick = F.min(F.struct(F.xxhash64("path", "id"), F.col("id").alias("id")))["id"].alias("pivot")
+    nodes = rooted.groupBy("path").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum("n").alias("weight"), pick)
+    nodes = written(nodes.where("low < high").select("path", "pivot", _parts("weight", block).alias("parts")))
+    own = F.array(F.pmod(F.xxhash64("id", "path"), "parts").cast("int"))
+    places = F.when(F.col("id") == F.col("pivot"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own)
+    dealt = rooted.join(nodes, "path").select("path", "id", "root", F.explode(places).alias("part"))
+    return compared(dealt.withColumn("node", F.xxhash64("path", "part")), sets, min_percent), nodes.where("parts > 1").select("path")
+
+
+def link_outside(there: DataFrame, sets: DataFrame, min_percent: int, block: int) -> DataFrame:
+    """Links of members outside their node's largest component with all members, in blocks of both."""
+    weights = there.groupBy("path").agg(F.sum("n").alias("all"), F.sum(F.when(F.col("root") != F.col("top"), F.col("n"))).alias("some"))
+    parts = there.join(weights.select("path", _parts("all", block).alias("cols"), _parts("some", block).alias("rows")), "path")
+    col, row = F.pmod(F.xxhash64("id", "path"), "cols"), F.pmod(F.xxhash64("path", "id"), "rows")
+    every_row = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: F.struct(r.cast("long").alias("r"), col.alias("c")))
+    every_col = F.transform(F.sequence(F.lit(0), F.col("cols") - 1), lambda c: F.struct(row.alias("r"), c.cast("long").alias("c")))
+    places = F.when(F.col("root") == F.col("top"), every_row).otherwise(F.array_union(every_row, every_col))
+    dealt = parts.select("path", "id", "root", F.explode(places).alias("at"))
+    return compared(dealt.withColumn("node", F.xxhash64("path", "at.r", "at.c")), sets, min_percent)
+
+
+def link_classes(signed: DataFrame, docs: DataFrame, width: int, min_percent: int, block: int = BLOCK) -> DataFrame | None:
+    """The smallest linked id for each id of ``signed`` (id, n, tokens) that has links; None if there are none."""
     starts = F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)),
-        lambda tree: F.xxhash64(tree, F.substring("tokens", tree * 4 + 1, F.lit(4))),
+        lambda tree: F.struct(tree.alias("tree"), F.xxhash64(tree, F.substring("tokens", tree * 4 + 1, F.lit(4))).alias("path")),
     )
-    members = written(_nodes(signed.select("id", F.explode(starts).alias("path"))))
-    texts = written(members.select("id").distinct().join(docs, "id").select("id", "text"))
-    links = roots = compared = None
-
-    def link(pairs: DataFrame) -> None:
-        nonlocal links, roots, compared
-        fresh = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if compared is not None:
-            fresh = fresh.join(compared, ["a", "b"], "left_anti")
-        fresh = written(_plausible(fresh, signed, min_percent))
-        compared = fresh if compared is None else compared.union(fresh)
-        found = written(confirmed(fresh, texts, width, min_percent))
+    placed = signed.select("id", "n", F.explode(starts).alias("start")).select("start.*", "id", "n")
+    several = placed.groupBy("path").agg(F.count("*").alias("size")).where("size > 1").select("path")
+    placed = written(placed.join(several, "path"))
+    sets = written(with_shingles(placed.select("id").distinct().join(docs, "id").select("id", "text"), width))
+    links = roots = None
+
+    def add(found: DataFrame) -> None:
+        nonlocal links, roots
         if not found.isEmpty():
             links = found if links is None else links.union(found)
-            links = written(component_roots(links).toDF("a", "b"))
-            roots = links
-
-    def pivots(order) -> DataFrame:
-        """Each member with the first of its node, if they are not joined yet."""
-        rooted = _with_roots(members, roots)
-        first = written(rooted.groupBy("path").agg(F.min(F.struct(order.alias("o"), "id", "root")).alias("first")))
-        return rooted.join(first, "path").where("root != first.root").select(
-            F.col("id").alias("a"), F.col("first.id").alias("b")
-        )
-
-    link(pivots(F.col("id")))
-    link(pivots(F.xxhash64("path", "id")))
-    for level in range(MAX_LEVELS + 1):
-        rooted = written(_with_roots(members, roots))
-        counted = rooted.groupBy("path", "root").agg(F.count("*").alias("n"))
-        nodes = written(
-            counted.groupBy("path")
-            .agg(F.max(F.struct("n", "root")).alias("top"), (F.sum("n") - F.max("n")).alias("outside"))
-            .where("outside > 0")
-            .withColumn("leaf", (F.col("outside") <= LEAF) | F.lit(level == MAX_LEVELS))
-        )
-        if nodes.isEmpty():
-            break
-        there = written(rooted.join(nodes.select("path", "leaf", F.col("top.root").alias("top")), "path"))
-        outside = there.where("leaf and root != top").select("path", F.col("id").alias("a"), F.col("root").alias("ra"))
-        link(outside.join(there.where("leaf"), "path").where("ra != root").select("a", F.col("id").alias("b")))
-        branching = there.where("not leaf").select("path", "id").join(signed, "id")
-        spare = TOKENS - 2 * TREES
-        chosen = F.transform(
-            F.sequence(F.lit(0), F.lit(BRANCHES - 1)),
-            lambda i: F.pmod(F.xxhash64("path", i), F.lit(spare)).cast("int") + 2 * TREES,
-        )
-        paths = F.transform(chosen, lambda k: F.xxhash64("path", k, F.substring("tokens", k * 2 + 1, F.lit(2))))
-        members = written(_nodes(branching.select("id", F.explode(paths).alias("path"))))
-        if members.isEmpty():
-            break
-        link(pivots(F.xxhash64("path", "id")))
+            roots = component_roots(links)
+            links = roots.toDF("a", "b")
+
+    # What the first trees join, the others need not compare again.
+    for trees in (F.col("tree") < FIRST_TREES, F.col("tree") >= FIRST_TREES):
+        members = placed.where(trees).select("path", "id", "n")
+        found, large = link_blocks(_rooted(members, roots), sets, min_percent, block)
+        add(found)
+        level = 0
+        while not large.isEmpty():
+            level += 1
+            rooted = written(_rooted(members.join(large, "path"), roots))
+            weights = rooted.groupBy("path", "root").agg(F.sum("n").alias("n")).groupBy("path")
+            nodes = weights.agg(F.max(F.struct("n", "root"))["root"].alias("top"), (F.sum("n") - F.max("n")).alias("outside"))
+            there = written(rooted.join(nodes.where("outside > 0"), "path"))
+            small = (F.col("outside") <= block) | F.lit(level > MAX_LEVELS)
+            add(link_outside(there.where(small), sets, min_percent, block))
+            members = written(_branched(there.where(~small).select("path", "id", "n"), signed))
+            found, large = link_blocks(_rooted(members, roots), sets, min_percent, block)
+            add(found)
     return roots
 
 
+def _branched(members: DataFrame, signed: DataFrame) -> DataFrame:
+    """Members of large nodes in the nodes below: by one further token, in every fourth node also by a second one.
+
+    Two documents that share 80 percent stay together in one node below on
+    average, and pairs that share less thin out from level to level.
+    """
+    spare = TOKENS - 2 * TREES
+    at = F.filter(F.array(F.lit(0), F.lit(1)), lambda i: (i == 0) | (F.pmod(F.xxhash64("path"), F.lit(4)) == 0))
+    chosen = F.transform(at, lambda i: F.pmod(F.xxhash64("path", i), F.lit(spare)).cast("int") + 2 * TREES)
+    paths = F.transform(chosen, lambda k: F.xxhash64("path", k, F.substring("tokens", k * 2 + 1, F.lit(2))))
+    tokens = signed.select("id", "tokens")
+    return members.join(tokens, "id").select(F.explode(F.array_distinct(paths)).alias("path"), "id", "n").distinct()
+
+
 def group_near_copies(
     docs: DataFrame,
     doc_id: str = "doc_id",
     text: str = "text",
     width: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
+    block: int = BLOCK,
 ) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of its group.
 
     Two documents are linked if their sets of ``width``-word shingles (white
     space separated, A-Z lower-cased) share ``min_percent`` of their union, and
     groups are what links connect.  Texts without words are linked with nothing.
+    Two linked documents are compared with a chance of above 0.9999, or are joined by others.
     Rows that share an id count as one document.  A null id stays on its own,
     with a null group.
     """
@@ -225,9 +267,9 @@ def group_near_copies(
     classes = written(
         sets.where("n_shingles > 0 and id is not null")
         .groupBy("set_key")
-        .agg(F.min("id").alias("class"), F.first("tokens").alias("tokens"))
+        .agg(F.min("id").alias("class"), F.first("tokens").alias("tokens"), F.first("n_shingles").alias("n"))
     )
-    roots = link_classes(classes.select(F.col("class").alias("id"), "tokens"), texts, width, min_percent)
+    roots = link_classes(classes.select(F.col("class").alias("id"), "n", "tokens"), texts, width, min_percent, block)
     grouped = classes.select("set_key", F.col("class").alias("root"))
     if roots is not None:
         grouped = grouped.join(roots.toDF("root", "linked"), "root", "left").select(

@@ -146,11 +146,50 @@ def test_near_copies_equal_comparing_all_pairs(docs, nothing, rows):
     assert near_copies.group_near_copies(nothing).count() == 0
 
 
-def test_pairs_with_unlucky_signatures_are_still_compared(spark):
-    tokens = [np.where(np.arange(128) < same, 1, 2 + i).astype("<u2").tobytes() for i, same in enumerate((128, 78, 60))]
-    signed = spark.createDataFrame([(i, bytearray(t)) for i, t in enumerate(tokens)], "id long, tokens binary")
-    pairs = spark.createDataFrame([(0, 1), (0, 2)], "a long, b long")
-    assert [tuple(r) for r in near_copies._plausible(pairs, signed, 80).collect()] == [(0, 1)]
+def made_up_families():
+    """Copies of 40 texts, each with up to a tenth of its words replaced, and 300 further ones of a single text."""
+    rng = random.Random(11)
+    texts = []
+    for family in range(41):
+        words = [f"w{rng.randint(0, 5000)}" for _ in range(rng.randint(30, 120))]
+        for _ in range(300 if family == 40 else rng.randint(2, 12)):
+            rate = rng.choice([0.0, 0.01, 0.03, 0.1])
+            texts.append([f"x{rng.randint(0, 10**9)}" if rng.random() < rate else w for w in words])
+    return texts
+
+
+@pytest.mark.parametrize("block", [300, 1 << 20])
+def test_families_of_near_copies_are_found_whole(spark, block):
+    texts = made_up_families()
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+
+    def top(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j in range(i):
+            both = len(a & sets[j])
+            if 5 * both >= 4 * (len(a) + len(sets[j]) - both) and top(i) != top(j):
+                group[max(top(i), top(j))] = min(top(i), top(j))
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = by_id(near_copies.group_near_copies(frame, block=block), "component_id")
+    missed = [i for i in range(len(texts)) if found[i] != (top(i),)]
+    assert not missed, len(missed)
+
+
+def test_a_task_returns_links_and_no_pairs():
+    rng = np.random.default_rng(3)
+    common = np.arange(60, dtype=np.uint64)
+    # 200 sets that share 60 of about 100 elements with each other, two close pairs, and a copy joined before.
+    sets = [np.unique(np.concatenate([common, rng.integers(100, 1 << 60, 20).astype(np.uint64)])) for _ in range(200)]
+    sets += [sets[5][1:], sets[9][2:], sets[7]]
+    roots = np.arange(203)
+    roots[202] = 7
+    links = near_copies.links_in_node(np.arange(203), roots, sets, 80)
+    assert sorted(tuple(sorted(map(int, link))) for link in links) == [(5, 200), (9, 201)]
 
 
 def test_passages_of_items_are_found_word_for_word(spark, docs, nothing, rows):
