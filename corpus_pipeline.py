@@ -20,7 +20,10 @@ MIN_QUALITY = 0.7
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep documents whose estimated chance of being labelled good is at least ``MIN_QUALITY``."""
     scored = rule_ensemble.with_quality_score(docs, read_table(spark, tables, "labels"), name="__score")
-    return scored.where(F.col("__score") >= MIN_QUALITY).select(*docs.columns)
+    # A condition on a row number stays above the scores.  Otherwise the optimizer would move it into
+    # them and compute the statistics of a text again for every rule.
+    numbered = scored.withColumn("__row", F.monotonically_increasing_id())
+    return numbered.where((F.col("__score") >= MIN_QUALITY) & (F.col("__row") >= 0)).select(*docs.columns)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
