@@ -39,7 +39,8 @@ _FACTS = 6
 def token_sequences(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``order`` words up to each token as columns of hashes, and where texts start; a text ends in END."""
     words = spaced_words(texts)
-    tokens = np.insert(words.hashes(), words.starts[1:], END)
+    # Seven bytes of a hash tell words apart; the eighth is left to START and END.
+    tokens = np.insert(words.hashes() & ~np.uint64(0xFF), words.starts[1:], END)
     starts = words.starts + np.arange(len(words.starts))
     place = np.arange(len(tokens)) - np.repeat(starts[:-1], np.diff(starts))
     return np.stack([np.where(place < k, START, np.roll(tokens, k)) for k in range(order - 1, -1, -1)]), starts
@@ -64,6 +65,15 @@ def _summed(words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[firsts], words[:, order[firsts]], np.stack(sums)
 
 
+def _packed(table: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones: most of these rows compress to nothing."""
+    return np.ascontiguousarray(table)[..., None].view(np.uint8).transpose(0, 2, 1).tobytes()
+
+
+def _unpacked(data: bytes, rows: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(rows, 8, -1).transpose(0, 2, 1)).view(np.uint64)[..., 0]
+
+
 def _dealt(words: np.ndarray, values: np.ndarray, files: int, parts: int) -> pa.RecordBatch:
     """A row for each part, with the sums of its sequences."""
     keys, words, values = _summed(words, values)
@@ -72,7 +82,7 @@ def _dealt(words: np.ndarray, values: np.ndarray, files: int, parts: int) -> pa.
     order = np.argsort((part << np.uint64(40)) | (words[0] >> np.uint64(24)))
     table = np.concatenate([words, values.astype(np.uint64)])[:, order]
     found, firsts = np.unique(part, return_index=True)
-    data = [table[:, a:b].tobytes() for a, b in zip(firsts, [*firsts[1:], len(part)], strict=True)]
+    data = [_packed(table[:, a:b]) for a, b in zip(firsts, [*firsts[1:], len(part)], strict=True)]
     file = (found // np.uint64(parts // files)).astype(np.int32)
     return pa.record_batch([file, found.astype(np.int64), pa.array(data, pa.binary())], ["file", "part", "data"])
 
@@ -107,7 +117,7 @@ def _tally(folder: str, level: int, order: int, files: int, parts: int) -> Calla
             def tables(of_file=of_file, totals=totals, shorter=shorter) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 for _, of_part in groupby(of_file, key=lambda r: r[1]):
                     width = level + (1 if level == order else _FACTS)
-                    table = np.concatenate([np.frombuffer(r[2], np.uint64).reshape(width, -1) for r in of_part], axis=1)
+                    table = np.concatenate([_unpacked(r[2], width) for r in of_part], axis=1)
                     keys, words, values = _summed(table[:level], table[level:].view(np.int64))
                     del table
                     counts, uses = values[0], values[min(1, len(values) - 1)]

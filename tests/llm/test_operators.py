@@ -330,7 +330,7 @@ def test_model_scores_match_counts_and_sum_to_one(docs, nothing, rows, tmp_path,
     assert found == {i: (len(t), sum(counts[w] > 0 for w in t), total) for i, t in tokens.items()}
     model = language_model.KneserNey(folder)
     # Every known word and an unknown one.
-    words = np.array([xxhash.xxh3_64_intdigest(w) if w else language_model.END for w in counts] + [12345], np.uint64)
+    words = np.array([xxhash.xxh3_64_intdigest(w) & ~0xFF if w else language_model.END for w in counts] + [12345], np.uint64)
     seen, _ = language_model.token_sequences(pa.array([rows[1][1], rows[2][1]]), order)
     for before in [*seen[:-1].T[:4], *seen[:-1].T[-4:], np.full(order - 1, words[-1])]:
         chances, _ = model.score(np.stack([*(np.full(len(words), w) for w in before), words]))
@@ -363,3 +363,38 @@ def test_longer_contexts_tell_words_apart(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pairs, triples = (by_id(language_model.with_model_scores(docs, docs.limit(40), order=n), "score") for n in (2, 3))
     assert triples[0][0] > pairs[0][0] and triples[40][0] < pairs[40][0]
+
+
+def test_scores_equal_the_model_written_out_in_plain_python(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("abcdefgh", [8, 7, 6, 5, 4, 3, 2, 1], k=rng.randint(0, 30))) for _ in range(50)]
+    learned, pairs = Counter(), Counter()
+    for t in texts[:40]:
+        tokens = [*t.split(), "END"]
+        learned.update(tokens)
+        pairs.update(zip(["START", *tokens], tokens))
+
+    def discount(counts):
+        n = [max(1, sum(c == k for c in counts)) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05 * k), 0.95 * k) for k in (1, 2, 3))]
+
+    before = Counter(b for _, b in pairs)
+    high, low = discount(pairs.values()), discount(before.values())
+    spare = sum(low[min(c, 3)] for c in before.values()) / len(pairs)
+
+    def chance(a, b):
+        single = max(0, before[b] - low[min(before[b], 3)]) / len(pairs) + spare / (len(learned) + 1)
+        after = [n for (x, _), n in pairs.items() if x == a]
+        if not after:
+            return single
+        return (pairs[a, b] - high[min(pairs[a, b], 3)] + sum(high[min(n, 3)] for n in after) * single) / sum(after)
+
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(language_model.with_model_scores(frame, frame.where("doc_id < 40")), "base_score", "score")
+    total = sum(learned.values())
+    for i, t in enumerate(texts):
+        tokens = [*t.split(), "END"]
+        base = sum(np.log10((learned[w] + 1) / (total + len(learned) + 1)) for w in tokens)
+        score = sum(np.log10(chance(a, b)) for a, b in zip(["START", *tokens], tokens))
+        assert found[i] == pytest.approx((base, score), abs=1e-6)
