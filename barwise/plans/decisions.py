@@ -14,6 +14,7 @@ from barwise.operators.dedup import keep_last
 from barwise.operators.gaps import bar_segment
 from barwise.operators.manifest import accepted_files
 from barwise.operators.sequence import time_segment, with_previous, with_row_frames, with_running_max
+from barwise.plans.exports import ingest_reasons
 from barwise.plans.preprocess import KEPT_BARS_SQL
 from barwise.sources import tables
 
@@ -164,6 +165,12 @@ def decision_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return snapshots_of(timed_bars(spark, root, "M5", DECISION_TIMEFRAME))
 
 
+def _deadlines() -> tuple[int, int]:
+    """Seconds of the day from which no position is opened, and by which all are closed."""
+    starts = {name: hhmmss_to_seconds(start) for name, _, start, _ in config.OPERATIONAL_WINDOWS}
+    return starts["stop_new_entries"], starts["flat_deadline"]
+
+
 def breakout_event_study(spark: SparkSession, root: str) -> DataFrame:
     """The first close beyond the opening range of every session, and the result of following it until the flat deadline."""
     direction = F.when(F.col("close") > F.col("opening_high"), 1).when(F.col("close") < F.col("opening_low"), -1)
@@ -173,8 +180,7 @@ def breakout_event_study(spark: SparkSession, root: str) -> DataFrame:
     events = moments.groupBy("symbol", epoch_date("time").alias("session_date")).agg(first.alias("event"))
 
     bars = timed_bars(spark, root, "M5").select("symbol", "time", "open", "close", epoch_date("time").alias("session_date"))
-    windows = {name: (start, end) for name, _, start, end in config.OPERATIONAL_WINDOWS}
-    no_entry, flat = (hhmmss_to_seconds(windows[name][0]) for name in ("stop_new_entries", "flat_deadline"))
+    no_entry, flat = _deadlines()
     entry = F.min(F.when(F.col("time") >= F.col("event.from"), F.struct("time", "open")))
     leave = F.max(F.when(epoch_seconds_of_day("time") < flat, F.struct("time", "close")))
     trades = (
@@ -206,6 +212,62 @@ def breakout_event_study(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def triple_barrier_labels(spark: SparkSession, root: str, width: float = 2.0) -> DataFrame:
+    """What the price reaches first after each decision: a barrier ``width`` true ranges above or below, or the deadline.
+
+    Only bars without a price or volume error count.  ``label`` is 1 for the
+    upper barrier, -1 for the lower one, 0 for neither, and null if one bar
+    reaches both and does not open beyond one.  The bars of a day travel as one
+    array to its decisions, so no join multiplies bars.
+    """
+    no_entry, flat = _deadlines()
+    bars = timed_bars(spark, root, "M5").where(F.size(ingest_reasons()) == 0)
+    in_time = bars.where(epoch_seconds_of_day("time") < flat)
+    day = F.array_sort(F.collect_list(F.struct("time", *PRICES))).alias("bars")
+    days = in_time.groupBy("symbol", epoch_date("time").alias("date")).agg(day)
+
+    start = F.col("time") + _seconds(DECISION_TIMEFRAME)
+    moments = decision_snapshots(spark, root).where("atr > 0").select("symbol", "time", "decision_time", "atr", epoch_date("time").alias("date"))
+    ahead = moments.join(days, ["symbol", "date"]).withColumn("start", start)
+    ahead = ahead.withColumn("bars", F.filter("bars", lambda bar: bar["time"] >= F.col("start"))).where(F.size("bars") > 0)
+    entry = F.element_at("bars", 1)
+    ahead = ahead.select(
+        "symbol",
+        "time",
+        "decision_time",
+        "bars",
+        entry["time"].alias("entry_time"),
+        entry["open"].alias("entry_price"),
+        F.round(entry["open"] + width * F.col("atr"), 6).alias("upper"),
+        F.round(entry["open"] - width * F.col("atr"), 6).alias("lower"),
+    ).where(epoch_seconds_of_day("entry_time") < no_entry)
+
+    def reached(bar: Column) -> Column:
+        return (bar["high"] >= F.col("upper")) | (bar["low"] <= F.col("lower"))
+
+    found = ahead.withColumn("hit", F.try_element_at(F.filter("bars", reached), F.lit(1))).withColumn("end", F.element_at("bars", -1))
+    up, down = F.col("hit.high") >= F.col("upper"), F.col("hit.low") <= F.col("lower")
+    opened_up, opened_down = F.col("hit.open") >= F.col("upper"), F.col("hit.open") <= F.col("lower")
+    label = F.when(F.col("hit").isNull(), 0).when(up & (~down | opened_up), 1).when(down & (~up | opened_down), -1)
+    price = (
+        F.when(F.col("label") == 0, F.col("end.close"))
+        .when(F.col("label") == 1, F.greatest("upper", "hit.open"))
+        .when(F.col("label") == -1, F.least("lower", "hit.open"))
+    )
+    return found.withColumn("label", label).select(
+        "symbol",
+        "time",
+        "decision_time",
+        "entry_time",
+        "entry_price",
+        "upper",
+        "lower",
+        "label",
+        F.coalesce("hit.time", "end.time").alias("exit_time"),
+        price.alias("exit_price"),
+    )
+
+
 # ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _BARS = f"bars AS (SELECT *, make_timestamp(time * 1000000) AS clock FROM ({KEPT_BARS_SQL}) WHERE time IS NOT NULL)"
@@ -281,3 +343,26 @@ SELECT t.symbol, session_date, decision_time, direction, entry_price, exit_price
        direction * (exit_price - entry_price) * point_value - 2 - 8 * tick_size * point_value AS net_approval
 FROM trades t LEFT JOIN instruments i ON i.symbol = t.symbol
 """
+
+TRIPLE_BARRIER_LABELS_SQL = f"""
+WITH {_BARS},
+sound AS (
+  SELECT * FROM bars WHERE timeframe = 'M5' AND clock::TIME < '17:00:00' AND least(open, high, low, close) > 0
+     AND open + high + low + close IS NOT NULL AND high >= greatest(open, close, low) AND low <= least(open, close) AND coalesce(spread, 0) >= 0),
+moments AS (SELECT symbol, time, decision_time, atr FROM ({DECISION_SNAPSHOTS_SQL}) WHERE atr > 0),
+entries AS (
+  SELECT m.*, b.time AS entry_time, b.open AS entry_price, round(b.open + 2 * atr, 6) AS upper, round(b.open - 2 * atr, 6) AS lower
+  FROM moments m JOIN sound b ON b.symbol = m.symbol AND b.clock::DATE = m.decision_time::DATE AND b.clock >= m.decision_time
+  QUALIFY row_number() OVER (PARTITION BY m.symbol, m.time ORDER BY b.time) = 1 AND b.clock::TIME < '16:30:00'),
+ends AS (
+  SELECT e.*, b.time AS exit_time, b.open, b.high, b.low, b.close, high >= upper AS up, low <= lower AS down
+  FROM entries e JOIN sound b ON b.symbol = e.symbol AND b.clock::DATE = e.decision_time::DATE AND b.time >= e.entry_time
+  QUALIFY row_number() OVER (PARTITION BY e.symbol, e.time ORDER BY NOT (high >= upper OR low <= lower),
+                             CASE WHEN high >= upper OR low <= lower THEN b.time ELSE -b.time END) = 1),
+labels AS (
+  SELECT *, CASE WHEN NOT up AND NOT down THEN 0 WHEN up AND (NOT down OR open >= upper) THEN 1
+                 WHEN down AND (NOT up OR open <= lower) THEN -1 END AS label FROM ends)
+SELECT symbol, time, decision_time, entry_time, entry_price, upper, lower, label, exit_time,
+       CASE label WHEN 0 THEN close WHEN 1 THEN greatest(upper, open) WHEN -1 THEN least(lower, open) END AS exit_price
+FROM labels
+"""

@@ -12,6 +12,7 @@ CASES = {
     "session_vwap_profile": (decisions.session_vwap_profile, decisions.SESSION_VWAP_PROFILE_SQL),
     "decision_snapshots": (decisions.decision_snapshots, decisions.DECISION_SNAPSHOTS_SQL),
     "breakout_event_study": (decisions.breakout_event_study, decisions.BREAKOUT_EVENT_STUDY_SQL),
+    "triple_barrier_labels": (decisions.triple_barrier_labels, decisions.TRIPLE_BARRIER_LABELS_SQL),
     "rollover_gaps": (rollovers.rollover_gaps, rollovers.ROLLOVER_GAPS_SQL),
     "continuous_series_build": (rollovers.continuous_series_build, rollovers.CONTINUOUS_SERIES_BUILD_SQL),
 }
