@@ -28,7 +28,8 @@ from barwise.llm.run_index import Hashes, repeated_starts
 from barwise.llm.tables import written
 
 MIN_BYTES = 400
-_ANCHOR_BYTES = 16
+# Short strings recur by chance in prose, and each that does sends its surroundings to an index.
+_ANCHOR_BYTES = 64
 # Bytes of text that one index holds, about; an anchor with more, or with more than CROWD contexts, has its strings
 # counted one by one.
 INDEX_BYTES = 1 << 20
@@ -103,65 +104,80 @@ def drop_long_repeats(docs: DataFrame, text: str = "text", length: int = MIN_BYT
     ``n_spans``, the stretches removed.  Null and short texts stay whole (null
     as empty).  Existing columns of these names are replaced.  Strings are
     compared by 64-bit hashes.
+
+    ``docs`` is read three times and no copy of it is kept, so it has to give the
+    same rows each time; write it to a table first if it does not.  Rows are
+    known by a hash of their columns; equal rows lose the same bytes.
     """
     added = T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary")
     others = [f for f in docs.schema.fields if f.name not in added.names]
     names = [f.name for f in others]
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            yield pa.record_batch([*batch.columns, pa.array(range(at, at + len(batch)), pa.int64())], [*names, "__row"])
-            at += len(batch)
-
-    numbered = T.StructType([*others, T.StructField("__row", T.LongType())])
-    docs = written(docs.select(*[F.col(f"`{n}`") for n in names]).mapInArrow(number, numbered))
-    texts = docs.select("__row", F.col(text).cast("binary").alias("text"))
+    known_by = [F.col(f"`{f.name}`") for f in others if "map<" not in f.dataType.simpleString()]
+    docs = docs.select(
+        F.struct(F.xxhash64(*known_by).alias("long"), F.hash(*known_by).alias("short")).alias("row"),
+        F.struct(*[F.col(f"`{n}`") for n in names]).alias("doc"),
+        F.col(text).cast("binary").alias("text"),
+    )
+    texts = docs.select("row", "text").where(F.octet_length("text") >= length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, value in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for at in range(0, len(value or b"") - length + 1, BLOCK):
+            for i, value in enumerate(batch.column("text")):
+                value = value.as_py()
+                for at in range(0, len(value) - length + 1, BLOCK):
                     first, last, anchors, content, inner = runs_of(value[at : at + BLOCK + length - 1], length)
-                    rows = np.full(len(first), row, np.int64)
-                    columns = [rows, first + at, last + at, anchors.view(np.int64), content.view(np.int64), inner]
-                    yield pa.record_batch(columns, ["__row", "first", "last", "anchor", "content", "inner"])
+                    rows = batch.column("row").take(pa.array(np.full(len(first), i)))
+                    columns = [first + at, last + at, anchors.view(np.int64), content.view(np.int64), inner]
+                    yield pa.record_batch([rows, *map(pa.array, columns)], ["row", "first", "last", "anchor", "content", "inner"])
 
-    run_schema = "__row long, first long, last long, anchor long, content long, inner boolean"
-    runs = written(texts.mapInArrow(cut, run_schema))
+    row = "row struct<long: long, short: int>"
+    runs = written(texts.mapInArrow(cut, f"{row}, first long, last long, anchor long, content long, inner boolean"))
     contents = written(
         runs.groupBy("anchor", "content").agg(
-            F.count("*").alias("n"),
-            F.min(F.struct("__row", "first", "last")).alias("one"),
+            F.count("*").alias("n"), F.max(F.col("last") - F.col("first")).alias("to"), F.max("inner").alias("inner")
+        )
+    )
+    # Anchors with a content seen once, of which a part may still be found elsewhere.
+    open_anchors = written(
+        contents.groupBy("anchor")
+        .agg(
+            F.count("*").alias("contents"),
+            F.min("n").alias("least"),
             F.max("inner").alias("inner"),
+            F.sum(F.col("to") + length).alias("bytes"),
         )
+        .where("least = 1 and (contents > 1 or inner)")
+        .select("anchor", ((F.col("contents") > CROWD) | (F.col("bytes") > INDEX_BYTES)).alias("crowded"))
     )
-    n_bytes = F.sum(F.col("one.last") - F.col("one.first") + length)
-    mixed = contents.groupBy("anchor").agg(
-        ((F.count("*") > 1) | F.max("inner")).alias("mixed"),
-        ((F.count("*") > CROWD) | (n_bytes > INDEX_BYTES)).alias("crowded"),
+    # One run stands for all of its content; it is cut out where its text is read, and only that part moves on.
+    chosen = written(
+        runs.join(open_anchors, "anchor")
+        .groupBy("anchor", "content", "crowded")
+        .agg((F.count("*") == 1).alias("single"), F.min(F.struct("row", "first", "last")).alias("one"))
+        .groupBy("one.row")
+        .agg(F.collect_list(F.struct("anchor", "content", "crowded", "single", "one.first", "one.last")).alias("runs"))
     )
-    single = contents.where("n = 1").join(mixed.where("mixed"), "anchor", "left_semi").select("anchor", "content")
-    open_anchors = written(mixed.join(single.select("anchor").distinct(), "anchor").select("anchor", "crowded"))
-
-    def pieces(crowded: bool) -> DataFrame:
-        """Texts with the runs in them that stand for their content."""
-        chosen = contents.join(open_anchors.where(F.col("crowded") == crowded), "anchor").groupBy("one.__row").agg(
-            F.collect_list(F.struct("anchor", "content", "one.first", "one.last")).alias("runs")
-        )
-        return texts.join(chosen, "__row").select("text", "runs")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for value, wanted in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for value, wanted in zip(batch.column("text"), batch.column("runs"), strict=True):
+                value, wanted = value.as_py(), wanted.as_py()
+                columns = [[r[c] for r in wanted] for c in ("anchor", "content", "crowded", "single")]
                 parts = [value[r["first"] : r["last"] + length] for r in wanted]
-                columns = [[r["anchor"] for r in wanted], [r["content"] for r in wanted], parts]
-                yield pa.record_batch([*map(pa.array, columns)], ["anchor", "content", "part"])
+                yield pa.record_batch(
+                    [*map(pa.array, columns), pa.array(parts, pa.binary())], ["anchor", "content", "crowded", "single", "part"]
+                )
+
+    parts = written(
+        texts.join(chosen, "row")
+        .select("text", "runs")
+        .mapInArrow(extract, "anchor long, content long, crowded boolean, single boolean, part binary")
+    )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def settle(held: list) -> pa.RecordBatch:
-            again = repeated_starts([part for _, _, part in held], length)
-            rows = [(a, c, x, y) for (a, c, _), marks in zip(held, again, strict=True) for x, y in spans(marks)]
+            again = repeated_starts([part for *_, part in held], length)
+            rows = [(a, c, x, y) for (a, c, single, _), marks in zip(held, again, strict=True) if single for x, y in spans(marks)]
             columns = np.array(rows, np.int64).reshape(-1, 4).T
             return pa.record_batch([*map(pa.array, columns)], ["anchor", "content", "from", "to"])
 
@@ -173,57 +189,55 @@ def drop_long_repeats(docs: DataFrame, text: str = "text", length: int = MIN_BYT
                     yield settle(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[2])
+                size += len(row[3])
         if held:
             yield settle(held)
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for value, wanted in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for r in wanted:
-                    part = np.frombuffer(value[r["first"] : r["last"] + length], np.uint8)
-                    hashes = Hashes(part).all(length).view(np.int64)
-                    same = [np.full(len(hashes), r[c]) for c in ("anchor", "content")]
-                    yield pa.record_batch([*same, np.arange(len(hashes)), hashes], ["anchor", "content", "from", "hash"])
+            for anchor, content, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                hashes = Hashes(np.frombuffer(part, np.uint8)).all(length).view(np.int64)
+                same = [np.full(len(hashes), x) for x in (anchor, content)]
+                yield pa.record_batch([*same, np.arange(len(hashes)), hashes], ["anchor", "content", "from", "hash"])
+
+    def strings(parts: DataFrame) -> DataFrame:
+        schema = "anchor long, content long, from long, hash long"
+        return parts.select("anchor", "content", "part").mapInArrow(starts, schema)
 
     indexed = (
-        pieces(crowded=False)
-        .mapInArrow(extract, "anchor long, content long, part binary")
+        parts.where("not crowded")
+        .select("anchor", "content", "single", "part")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(compare, "anchor long, content long, from long, to long")
     )
-    strings = pieces(crowded=True).mapInArrow(starts, "anchor long, content long, from long, hash long")
-    again = strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    again = strings(parts.where("crowded")).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
     counted = (
-        strings.join(again, "hash")
+        strings(parts.where("crowded and single"))
+        .join(again, "hash")
         .select("anchor", "content", "from")
         .repartition("anchor", "content")
         .sortWithinPartitions("anchor", "content", "from")
         .mapInArrow(joined_starts, "anchor long, content long, from long, to long")
     )
-    partly = indexed.union(counted)
-    repeated = contents.where("n > 1").select(
-        "anchor", "content", F.lit(0).cast("long").alias("from"), (F.col("one.last") - F.col("one.first")).alias("to")
-    )
-    found = written(repeated.union(partly.join(single, ["anchor", "content"], "left_semi").select(*repeated.columns)))
-    removed = (
-        runs.join(found, ["anchor", "content"])
-        .groupBy("__row")
-        .agg(F.collect_list(F.struct((F.col("first") + F.col("from")).alias("a"), (F.col("first") + F.col("to")).alias("b"))).alias("__spans"))
-    )
-    schema = T.StructType(others + added.fields)
+    whole = contents.where("n > 1").select("anchor", "content", F.lit(0).cast("long").alias("from"), "to")
+    found = written(whole.union(indexed).union(counted))
+    span = F.struct((F.col("first") + F.col("from")).alias("a"), (F.col("first") + F.col("to")).alias("b"))
+    removed = written(runs.join(found, ["anchor", "content"]).groupBy("row").agg(F.collect_set(span).alias("spans")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for value, removed in zip(batch.column(text).to_pylist(), batch.column("__spans").to_pylist(), strict=True):
-                data = (value or "").encode() if isinstance(value, str | None) else value
-                gone = stretches(removed, length)
+            doc = batch.column("doc")
+            for value, removed in zip(doc.field(names.index(text)), batch.column("spans"), strict=True):
+                value = value.as_py() or b""
+                data = value.encode() if isinstance(value, str) else value
+                gone = stretches(removed.as_py(), length)
                 edges = [0, *(x for stretch in gone for x in stretch), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 rows.append((len(data), len(data) - len(kept), len(gone), kept))
             columns = [pa.array(c, f) for c, f in zip(zip(*rows, strict=True), [pa.int64()] * 3 + [pa.binary()], strict=True)]
-            yield pa.record_batch([*(batch.column(n) for n in names), *columns], schema.names)
+            yield pa.record_batch([*doc.flatten(), *columns], schema.names)
 
-    return docs.join(removed, "__row", "left").drop("__row").mapInArrow(keep, schema)
+    schema = T.StructType(others + added.fields)
+    return docs.join(removed, "row", "left").select("doc", "spans").mapInArrow(keep, schema)
