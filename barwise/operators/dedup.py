@@ -42,6 +42,7 @@ def distinct_ticks(ticks: DataFrame) -> DataFrame:
 
     Redeliveries are exact copies, so a whole-row distinct is enough: a hash
     aggregate on all columns that collapses copies map-side and spreads the
-    shuffle by tick content, however many copies one tick has.
+    shuffle by tick content, however many copies one tick has.  Select
+    ``tick_id`` and the needed columns first: all that are there are shuffled.
     """
     return ticks.distinct()

@@ -147,6 +147,10 @@ def raw_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _row_delta(exists: Column, raw_unique: Column) -> Column:
+    return F.when(exists, F.col("processed_rows") - F.coalesce(raw_unique, F.lit(0))).cast("bigint")
+
+
 def compare_layers(
     instruments: DataFrame,
     files: DataFrame,
@@ -177,7 +181,7 @@ def compare_layers(
         "missing_processed_columns",
         F.coalesce(F.col("raw_rows"), F.lit(0)).cast("bigint").alias("raw_rows"),
         raw_unique.alias("raw_unique_time_rows"),
-        F.when(exists, F.col("processed_rows") - raw_unique).cast("bigint").alias("row_delta_vs_raw_unique"),
+        _row_delta(exists, raw_unique).alias("row_delta_vs_raw_unique"),
         "first_processed_datetime",
         "last_processed_datetime",
         "processed_datetime_column",
@@ -222,7 +226,10 @@ def _rule_conditions() -> dict[str, Column]:
 
 def findings_of(summary: DataFrame, comparison: DataFrame) -> DataFrame:
     """One row per (symbol, rule) that fires, with its severity and sorted timeframes."""
-    both = summary.join(comparison.drop("raw_rows"), KEY, "left")
+    return _fired_rules(summary.join(comparison.drop("raw_rows"), KEY, "left"))
+
+
+def _fired_rules(series: DataFrame) -> DataFrame:
     conds = _rule_conditions()
     fired = F.filter(
         F.array(
@@ -230,7 +237,7 @@ def findings_of(summary: DataFrame, comparison: DataFrame) -> DataFrame:
         ),
         lambda x: x.isNotNull(),
     )
-    exploded = both.select("symbol", "timeframe", F.explode(fired).alias("f"))
+    exploded = series.select("symbol", "timeframe", F.explode(fired).alias("f"))
     return exploded.groupBy("symbol", F.col("f.rule").alias("rule"), F.col("f.severity").alias("severity")).agg(
         F.array_sort(F.collect_set("timeframe")).alias("timeframes")
     )
@@ -257,22 +264,22 @@ def audited_symbols(instruments: DataFrame, files: DataFrame) -> DataFrame:
     return instruments.select("symbol").unionByName(files.select("symbol")).distinct()
 
 
-def audit_frames(instruments: DataFrame, files: DataFrame, rows: DataFrame, processed: DataFrame | None = None):
-    """(summary, comparison, findings, verdict) frames for one set of inputs.
+def audit_findings(instruments: DataFrame, files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rules that fire for raw lines and the bars that ``prepare_candles`` would build from them.
 
-    Without a written ``processed`` layer, the reconciliation uses the bar
-    clocks of the layer ``prepare_candles`` would build.
+    The summary of the raw lines is the base that the bars' row counts join, so it is planned once.
     """
-    columns = config.PROCESSED_COLUMNS if processed is None else processed.columns
-    processed = processed if processed is not None else prepared_clocks(rows, files)
     summary = summarize_raw(instruments, files, rows)
-    counts = summary.select(
-        *KEY, F.col("rows").alias("raw_rows"), F.col("normalized_unique_time_rows").alias("raw_unique_time_rows")
+    built = processed_metrics(prepared_clocks(rows, files), config.PROCESSED_COLUMNS)
+    exists = F.coalesce(F.col("processed_exists"), F.lit(False))
+    return _fired_rules(
+        summary.join(built, KEY, "left").withColumns(
+            {
+                "processed_exists": exists,
+                "row_delta_vs_raw_unique": _row_delta(exists, F.col("normalized_unique_time_rows")),
+            }
+        )
     )
-    comparison = compare_layers(instruments, files, rows, processed, counts, columns)
-    findings = findings_of(summary, comparison)
-    verdict = verdict_of(audited_symbols(instruments, files), findings)
-    return summary, comparison, findings, verdict
 
 
 def _tables(spark: SparkSession, root: str):
@@ -281,19 +288,19 @@ def _tables(spark: SparkSession, root: str):
 
 def quality_findings(spark: SparkSession, root: str) -> DataFrame:
     """Audit rules that fire per symbol, with severity and timeframes."""
-    return audit_frames(*_tables(spark, root))[2]
+    return audit_findings(*_tables(spark, root))
 
 
 def quality_verdict(spark: SparkSession, root: str) -> DataFrame:
     """blocked / approved_with_caveats / approved per symbol."""
-    return audit_frames(*_tables(spark, root))[3]
+    instruments, files, rows = _tables(spark, root)
+    return verdict_of(audited_symbols(instruments, files), audit_findings(instruments, files, rows))
 
 
 def verdict_rollup_by_root(spark: SparkSession, root: str) -> DataFrame:
     """Verdict counts per product root (null root for symbols not in instruments)."""
     ins = tables.instruments(spark, root)
-    verdict = audit_frames(ins, tables.candle_files(spark, root), tables.candle_rows(spark, root))[3]
-    joined = verdict.join(ins.select("symbol", "root"), "symbol", "left")
+    joined = quality_verdict(spark, root).join(ins.select("symbol", "root"), "symbol", "left")
     return joined.groupBy("root").agg(
         F.count(F.lit(1)).alias("symbols"),
         F.count_if(F.col("verdict") == "blocked").alias("blocked"),

@@ -45,7 +45,8 @@ def tick_dedup(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
 
 def tick_bars(spark: SparkSession, root: str, timeframes=config.TIMEFRAMES) -> DataFrame:
     """Bars at ``timeframes`` built from the trade ticks at ``root``."""
-    return bars_from_trades(trades_of(tables.ticks(spark, root)), tables.instruments(spark, root), timeframes)
+    ticks = tables.ticks(spark, root).select("tick_id", "symbol", "time", "time_msc", "bid", "ask", "last", "volume")
+    return bars_from_trades(trades_of(ticks), tables.instruments(spark, root), timeframes)
 
 
 def tick_bar_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -99,7 +100,8 @@ def delay_seconds(received: str = "received_at", event_ms: str = "time_msc"):
 
 def late_tick_report(spark: SparkSession, root: str) -> DataFrame:
     """Distinct ticks per symbol by arrival-delay band, with the largest delay of each band."""
-    d = distinct_ticks(tables.ticks(spark, root)).withColumn("_delay", delay_seconds())
+    ticks = tables.ticks(spark, root).select("tick_id", "symbol", "time_msc", "received_at")
+    d = distinct_ticks(ticks).withColumn("_delay", delay_seconds())
     band = (
         F.when(F.col("_delay") < 1, "under_1s")
         .when(F.col("_delay") < 60, "1s_1m")
@@ -114,7 +116,8 @@ def late_tick_report(spark: SparkSession, root: str) -> DataFrame:
 
 def tick_spread_profile(spark: SparkSession, root: str) -> DataFrame:
     """Quoted spread in instrument ticks per symbol and market hour; null for symbols without an instrument."""
-    d = distinct_ticks(tables.ticks(spark, root).where(F.col("bid").isNotNull() & F.col("ask").isNotNull()))
+    ticks = tables.ticks(spark, root).select("tick_id", "symbol", "time", "bid", "ask")
+    d = distinct_ticks(ticks.where(F.col("bid").isNotNull() & F.col("ask").isNotNull()))
     sized = d.join(tables.instruments(spark, root).select("symbol", "tick_size"), "symbol", "left")
     spread = F.round((F.col("ask") - F.col("bid")) / F.col("tick_size")).cast("bigint")
     staged = sized.select("symbol", (epoch_seconds_of_day(F.col("time")) / 3600).cast("int").alias("hour"), spread.alias("s"))
@@ -147,7 +150,7 @@ def price_spike_ticks(spark: SparkSession, root: str, factor: float = 5.0) -> Da
 def tick_session_coverage(spark: SparkSession, root: str, tz: str = config.MARKET_TZ) -> DataFrame:
     """Share of trades inside the official session on both clocks, and the inferred clock."""
     start, end = (hhmmss_to_seconds(x) for x in config.OFFICIAL_SESSION)
-    trades = trades_of(tables.ticks(spark, root))
+    trades = trades_of(tables.ticks(spark, root).select("tick_id", "symbol", "time", "last", "volume"))
     raw_in = epoch_seconds_of_day(F.col("time")).between(start, end)
     utc_in = seconds_of_day(utc_to_market(F.col("time"), tz)).between(start, end)
     agg = trades.groupBy("symbol").agg(
@@ -187,7 +190,7 @@ def tick_time_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_side_volume(spark: SparkSession, root: str) -> DataFrame:
     """Buy, sell and unknown traded volume per symbol and market date from tick flags."""
-    trades = trades_of(tables.ticks(spark, root))
+    trades = trades_of(tables.ticks(spark, root).select("tick_id", "symbol", "time", "last", "volume", "flags"))
     buy = (F.col("flags").bitwiseAND(32)) != 0
     sell = ((F.col("flags").bitwiseAND(64)) != 0) & ~buy
     agg = trades.groupBy("symbol", epoch_date(F.col("time")).alias("date")).agg(
