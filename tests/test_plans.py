@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators import gaps, sequence
-from barwise.plans import preprocess, raw_audit
+from barwise.plans import preprocess, quality, raw_audit, ticks
 from barwise.sources import layers
 
 
@@ -56,6 +56,18 @@ def test_scans_prune_columns_and_push_filters(spark, data_dir):
     assert "IsNotNull(time)" in plan
 
 
+def test_verdict_plans_the_raw_summary_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    once = _plan(quality.raw_timeframe_summary(spark, root)).count("FileScan parquet")
+    assert _plan(quality.quality_verdict(spark, root)).count("FileScan parquet") < 2 * once
+
+
+def test_copies_of_ticks_are_found_in_the_needed_columns_only(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for job in (ticks.late_tick_report, ticks.trade_side_volume, ticks.tick_session_coverage):
+        assert "bid#" not in _plan(job(spark, root))
+
+
 def test_layer_write_is_idempotent_and_replaces_only_its_series(spark, data_dir, tmp_out):
     root = f"{data_dir}/sf0.01"
     processed = preprocess.processed_candles(spark, root)
