@@ -10,14 +10,19 @@ from barwise.functions.clocks import epoch_date
 from barwise.sources import tables
 
 
+def auction_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the ticks that were reported as auction prints, once each."""
+    reports = tables.read_table(spark, root, "trade_conditions")
+    return reports.where(F.lower(F.trim("condition")) == "auction").select("tick_id").distinct()
+
+
 def auction_print_report(spark: SparkSession, root: str, timeframe: str = "M5") -> DataFrame:
     """Auction prints of every symbol and date that has any, and how far they move the opens of bars.
 
     A bar keeps its first trade and its first ordinary one side by side, so
     both opens come from one pass over the trades.
     """
-    reports = tables.read_table(spark, root, "trade_conditions")
-    auctions = reports.where(F.lower(F.trim("condition")) == "auction").select("tick_id", F.lit(True).alias("auction")).distinct()
+    auctions = auction_ticks(spark, root).withColumn("auction", F.lit(True))
     trades = tables.ticks(spark, root).where("last > 0 and volume > 0")
     trades = trades.select("tick_id", "symbol", "time", "time_msc", "last", "volume").distinct()
     marked = trades.join(auctions, "tick_id", "left").fillna(False, ["auction"])

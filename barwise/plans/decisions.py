@@ -38,14 +38,16 @@ def _seconds(timeframe: str) -> int:
     return 60 * config.TIMEFRAME_MINUTES[timeframe]
 
 
-def last_closed_bars(bars: DataFrame, fine: str, coarse: tuple[str, ...]) -> DataFrame:
+def last_closed_bars(bars: DataFrame, fine: str, coarse: tuple[str, ...], at_end: bool = False) -> DataFrame:
     """Bars of timeframe ``fine`` with the latest bar of each ``coarse`` one that has closed when they start.
 
+    With ``at_end``, the moment that counts is the end of the fine bar.
+
     All bars of a symbol become one sequence, coarse ones placed at their close
-    and before a fine bar that starts at that moment.  The latest coarse bar is
+    and before a fine bar that counts from that moment.  The latest coarse bar is
     then a running maximum, taken in time segments, so no join pairs bars.
     """
-    length = F.lit(0)
+    length = F.lit(_seconds(fine) if at_end else 0)
     for timeframe in coarse:
         length = F.when(F.col("timeframe") == timeframe, _seconds(timeframe)).otherwise(length)
     moment = F.col("time") + length
@@ -171,6 +173,12 @@ def _deadlines() -> tuple[int, int]:
     return starts["stop_new_entries"], starts["flat_deadline"]
 
 
+def net_result(scenario: str) -> Column:
+    """What one contract earns after the costs of a scenario, from its points, ``point_value`` and ``tick_size``."""
+    fixed, steps = COSTS[scenario]
+    return F.col("gross_points") * F.col("point_value") - fixed - 2 * steps * F.col("tick_size") * F.col("point_value")
+
+
 def breakout_event_study(spark: SparkSession, root: str) -> DataFrame:
     """The first close beyond the opening range of every session, and the result of following it until the flat deadline."""
     direction = F.when(F.col("close") > F.col("opening_high"), 1).when(F.col("close") < F.col("opening_low"), -1)
@@ -192,10 +200,7 @@ def breakout_event_study(spark: SparkSession, root: str) -> DataFrame:
     contracts = tables.instruments(spark, root).select("symbol", "point_value", "tick_size")
     gross = F.col("direction") * (F.col("exit_price") - F.col("entry_price"))
     beyond = F.col("direction") * (F.col("exit_price") - F.col("level")) > 0
-    nets = [
-        (F.col("gross_points") * F.col("point_value") - fixed - 2 * steps * F.col("tick_size") * F.col("point_value")).alias(name)
-        for name, (fixed, steps) in COSTS.items()
-    ]
+    nets = [net_result(name).alias(name) for name in COSTS]
     return (
         trades.select(
             "symbol",
@@ -212,9 +217,16 @@ def breakout_event_study(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def triple_barrier_labels(spark: SparkSession, root: str, width: float = 2.0) -> DataFrame:
+def triple_barrier_labels(spark: SparkSession, root: str) -> DataFrame:
+    """What the price reaches first after each decision: the upper barrier, the lower one or the deadline."""
+    return barrier_outcomes(spark, root).drop("known")
+
+
+def barrier_outcomes(spark: SparkSession, root: str, width: float = 2.0) -> DataFrame:
     """What the price reaches first after each decision: a barrier ``width`` true ranges above or below, or the deadline.
 
+    ``known`` holds the decision's snapshot.
+
     Only bars without a price or volume error count.  ``label`` is 1 for the
     upper barrier, -1 for the lower one, 0 for neither, and null if one bar
     reaches both and does not open beyond one.  The bars of a day travel as one
@@ -227,7 +239,8 @@ def triple_barrier_labels(spark: SparkSession, root: str, width: float = 2.0) ->
     days = in_time.groupBy("symbol", epoch_date("time").alias("date")).agg(day)
 
     start = F.col("time") + _seconds(DECISION_TIMEFRAME)
-    moments = decision_snapshots(spark, root).where("atr > 0").select("symbol", "time", "decision_time", "atr", epoch_date("time").alias("date"))
+    moments = decision_snapshots(spark, root).where("atr > 0")
+    moments = moments.select("symbol", "time", "decision_time", "atr", epoch_date("time").alias("date"), F.struct("*").alias("known"))
     ahead = moments.join(days, ["symbol", "date"]).withColumn("start", start)
     ahead = ahead.withColumn("bars", F.filter("bars", lambda bar: bar["time"] >= F.col("start"))).where(F.size("bars") > 0)
     entry = F.element_at("bars", 1)
@@ -235,6 +248,7 @@ def triple_barrier_labels(spark: SparkSession, root: str, width: float = 2.0) ->
         "symbol",
         "time",
         "decision_time",
+        "known",
         "bars",
         entry["time"].alias("entry_time"),
         entry["open"].alias("entry_price"),
@@ -265,6 +279,7 @@ def triple_barrier_labels(spark: SparkSession, root: str, width: float = 2.0) ->
         "label",
         F.coalesce("hit.time", "end.time").alias("exit_time"),
         price.alias("exit_price"),
+        "known",
     )
 
 

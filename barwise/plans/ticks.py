@@ -130,6 +130,18 @@ def tick_spread_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def with_minute_median(trades: DataFrame) -> DataFrame:
+    """Distinct trades with ``median``, the median price of their symbol and minute."""
+    trades = trades.withColumn("minute", F.col("time") - F.pmod(F.col("time"), 60))
+    medians = trades.groupBy("symbol", "minute").agg(F.median("last").alias("median"))
+    return trades.join(medians, ["symbol", "minute"])
+
+
+def is_spike(factor: float = 5.0):
+    """Whether a trade's price is more than ``factor`` times away from ``median``."""
+    return (F.col("last") > factor * F.col("median")) | (F.col("last") < F.col("median") / factor)
+
+
 def price_spike_ticks(spark: SparkSession, root: str, factor: float = 5.0) -> DataFrame:
     """Trades priced more than ``factor`` times away from their symbol-minute median.
 
@@ -140,10 +152,7 @@ def price_spike_ticks(spark: SparkSession, root: str, factor: float = 5.0) -> Da
     skewed partitions split.
     """
     trades = trades_of(tables.ticks(spark, root).select("tick_id", "symbol", "time", "time_msc", "last", "volume"))
-    trades = trades.withColumn("minute", F.col("time") - F.pmod(F.col("time"), 60))
-    medians = trades.groupBy("symbol", "minute").agg(F.median("last").alias("median"))
-    joined = trades.join(medians, ["symbol", "minute"])
-    spikes = joined.where((F.col("last") > factor * F.col("median")) | (F.col("last") < F.col("median") / factor))
+    spikes = with_minute_median(trades).where(is_spike(factor))
     return spikes.select("tick_id", "symbol", "time_msc", "last", "median", (F.col("last") / F.col("median")).alias("ratio"))
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from barwise.plans import auctions, decisions, market_calendar, rollovers, schema_audit
+from barwise.plans import auctions, decisions, market_calendar, recovery, research, rollovers, schema_audit
 from tests.compare import assert_same
 
 CASES = {
@@ -15,6 +15,10 @@ CASES = {
     "triple_barrier_labels": (decisions.triple_barrier_labels, decisions.TRIPLE_BARRIER_LABELS_SQL),
     "rollover_gaps": (rollovers.rollover_gaps, rollovers.ROLLOVER_GAPS_SQL),
     "continuous_series_build": (rollovers.continuous_series_build, rollovers.CONTINUOUS_SERIES_BUILD_SQL),
+    "history_recovery": (recovery.history_recovery, recovery.HISTORY_RECOVERY_SQL),
+    "slippage_study": (research.slippage_study, research.SLIPPAGE_STUDY_SQL),
+    "baseline_backtest": (research.baseline_backtest, research.BASELINE_BACKTEST_SQL),
+    "research_dataset_build": (research.research_dataset_build, research.RESEARCH_DATASET_BUILD_SQL),
 }
 
 
