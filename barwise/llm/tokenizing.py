@@ -22,10 +22,13 @@ from tokenizers import Tokenizer
 
 from barwise.llm.words import code_pieces, slices_by_bytes, spaced_words
 
-# Characters handed to the tokenizer in one call, and stretches remembered by
-# a worker before it starts afresh.  Both bound memory only.
+# Characters handed to the tokenizer in one call; stretches and characters that a
+# worker remembers before it starts afresh; and the longest stretch it remembers,
+# since sentences of scripts without spaces hardly repeat.  All bound memory only.
 CALL_CHARS = 1 << 20
 REMEMBERED = 800_000
+REMEMBERED_CHARS = 16 << 20
+LONGEST_REMEMBERED = 64
 
 # A space with white space or a text end on both sides may belong to a longer token.
 LOOSE_SPACE = r"\s (?:\s|\z)"
@@ -61,18 +64,25 @@ class _Remembering:
         self.tokenizer = Tokenizer.from_file(path)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict = {}
+        self.known_chars = 0
 
     def result(self, texts: list[str]) -> list:
         raise NotImplementedError
 
     def results(self, pieces: list[str], before: str = "") -> list:
         """The result of each piece, encoded with ``before`` in front of it."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > REMEMBERED or self.known_chars > REMEMBERED_CHARS:
             self.known.clear()
-        known = self.known
+            self.known_chars = 0
+        known, long = self.known, {}
         for batch in by_size([p for p in pieces if p not in known]):
-            known.update(zip(batch, self.result([before + p for p in batch]), strict=True))
-        return [known[p] for p in pieces]
+            for piece, result in zip(batch, self.result([before + p for p in batch]), strict=True):
+                if len(piece) > LONGEST_REMEMBERED:
+                    long[piece] = result
+                elif piece not in known:
+                    known[piece] = result
+                    self.known_chars += len(piece)
+        return [long[p] if p in long else known[p] for p in pieces]
 
     def has_special(self, texts: pa.Array) -> np.ndarray:
         """Which texts hold the string of a special token, in any case of letters."""

@@ -83,6 +83,17 @@ def test_random_spacing_does_not_change_tokens():
     assert [x.tolist() for x in encoder.encode(pa.array(texts))] == [e.ids for e in direct]
 
 
+def test_tokenizers_remember_short_stretches_within_a_bound(monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_CHARS", 5000)
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("天地玄黄宇宙洪荒", k=rng.choice([3, 40, 2000]))) for _ in range(20)) for _ in range(60)]
+    counter = tokenizing.SpacedCounter(tokenizing.tokenizer_path("byte_bpe_50k.json"))
+    for text in texts:
+        assert counter.count(pa.array([text, text]))[1] == len(counter.tokenizer.encode(text, add_special_tokens=False))
+        assert counter.known_chars == sum(map(len, counter.known)) <= 5000 + 20 * 40
+        assert max(map(len, counter.known)) <= tokenizing.LONGEST_REMEMBERED
+
+
 def test_packing_places_every_token_once(docs, nothing, rows):
     path = tokenizing.tokenizer_path("word_bpe_49k.json")
     encode = tokenizing.WordEncoder(path).tokenizer.encode
