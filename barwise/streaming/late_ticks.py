@@ -3,12 +3,14 @@
 Late ticks are not dropped: each micro-batch writes its on-time ticks to the
 onward table and its late ticks, with their delay, to the quarantine table,
 both under per-batch folders so a replayed batch rewrites the same files.
+Bar building reads the onward table as a stream of its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from barwise.functions.clocks import market_clock_ms
@@ -35,18 +37,32 @@ def start_quarantine(
 
     def route(batch: DataFrame, batch_id: int) -> None:
         late = F.col("delay_seconds") > allowed_lateness_seconds
-        keyed_table.write_batch(batch.where(~late).drop("delay_seconds"), onward_path, batch_id)
-        keyed_table.write_batch(
-            batch.where(late).select("tick_id", "symbol", "time_msc", "received_at", "delay_seconds"),
-            quarantine_path,
-            batch_id,
-        )
+        batch.persist()  # written to two tables, computed once
+        try:
+            keyed_table.write_batch(batch.where(~late).drop("delay_seconds"), onward_path, batch_id)
+            keyed_table.write_batch(
+                batch.where(late).select("tick_id", "symbol", "time_msc", "received_at", "delay_seconds"),
+                quarantine_path,
+                batch_id,
+            )
+        finally:
+            batch.unpersist()
 
     writer = staged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def on_time_ticks(spark: SparkSession, onward_path: str, schema: T.StructType) -> DataFrame:
+    """The onward table as a stream of ticks for ``tick_bars.start_tick_bars``.
+
+    A replayed batch writes its ticks again under new file names; bar building
+    counts every tick id once, so that changes nothing.
+    """
+    batches = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    return spark.readStream.schema(batches).parquet(onward_path).drop("batch")
+
+
 def quarantined(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """The quarantine table; a tick appears once even if it was redelivered."""
     return keyed_table.read_latest(spark, quarantine_path, ["tick_id"]).select(
