@@ -57,3 +57,10 @@ def test_later_bars_never_change_a_row(spark):
 
     before, after = known(bars), known(changed)
     assert before == after and len(before[0]) > 400 and len(before[1]) > 1800
+
+
+def test_context_at_the_end_of_a_bar(spark):
+    bars = [("A", "M15", START + 900 * i, 1.0, 1.0, 1.0, 1.0, 1) for i in range(2, 5)]
+    bars += [("A", "H1", START + 3600 * i, 1.0, 1.0, 1.0, 10.0 + i, 1) for i in range(2)]
+    found = last_closed_bars(spark.createDataFrame(bars, BARS), "M15", ("H1",), at_end=True)
+    assert {r.time - START: r.h1_close for r in found.collect()} == {1800: None, 2700: 10.0, 3600: 10.0}
