@@ -243,7 +243,8 @@ def barrier_outcomes(spark: SparkSession, root: str, width: float = 2.0) -> Data
     moments = moments.select("symbol", "time", "decision_time", "atr", epoch_date("time").alias("date"), F.struct("*").alias("known"))
     ahead = moments.join(days, ["symbol", "date"]).withColumn("start", start)
     ahead = ahead.withColumn("bars", F.filter("bars", lambda bar: bar["time"] >= F.col("start"))).where(F.size("bars") > 0)
-    entry = F.element_at("bars", 1)
+    # Conditions may be tested in any order, so taking a bar has to bear days without one.
+    entry = F.try_element_at("bars", F.lit(1))
     ahead = ahead.select(
         "symbol",
         "time",
@@ -259,7 +260,7 @@ def barrier_outcomes(spark: SparkSession, root: str, width: float = 2.0) -> Data
     def reached(bar: Column) -> Column:
         return (bar["high"] >= F.col("upper")) | (bar["low"] <= F.col("lower"))
 
-    found = ahead.withColumn("hit", F.try_element_at(F.filter("bars", reached), F.lit(1))).withColumn("end", F.element_at("bars", -1))
+    found = ahead.withColumn("hit", F.try_element_at(F.filter("bars", reached), F.lit(1))).withColumn("end", F.try_element_at("bars", F.lit(-1)))
     up, down = F.col("hit.high") >= F.col("upper"), F.col("hit.low") <= F.col("lower")
     opened_up, opened_down = F.col("hit.open") >= F.col("upper"), F.col("hit.open") <= F.col("lower")
     label = F.when(F.col("hit").isNull(), 0).when(up & (~down | opened_up), 1).when(down & (~up | opened_down), -1)

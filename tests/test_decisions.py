@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators.sequence import with_row_frames
-from barwise.plans.decisions import last_closed_bars, snapshots_of
+from barwise.plans.decisions import barrier_outcomes, last_closed_bars, snapshots_of
+from tests import fixtures
 
 BARS = "symbol string, timeframe string, time long, open double, high double, low double, close double, real_volume long"
 START = 1704186000 - 1704186000 % 86400 + 9 * 3600
@@ -64,3 +65,22 @@ def test_context_at_the_end_of_a_bar(spark):
     bars += [("A", "H1", START + 3600 * i, 1.0, 1.0, 1.0, 10.0 + i, 1) for i in range(2)]
     found = last_closed_bars(spark.createDataFrame(bars, BARS), "M15", ("H1",), at_end=True)
     assert {r.time - START: r.h1_close for r in found.collect()} == {1800: None, 2700: 10.0, 3600: 10.0}
+
+
+def test_decisions_after_the_last_bar_of_a_day_have_no_outcome(spark):
+    last = START + 24 * 86400 + 4 * 3600
+    bars = [b for b in made_up_bars() if b[1] == "M15" or b[1] == "M5" and b[2] <= last]
+    rows = []
+    for file_id, timeframe in enumerate(("M5", "M15")):
+        values = [(t, o, h, low, c, 1, 1, v) for _, tf, t, o, h, low, c, v in bars if tf == timeframe]
+        values = [(t, min(o, h), h, low, min(c, h), *rest) for t, o, h, low, c, *rest in values]
+        rows += fixtures.lines_of(values, "A", timeframe, file_id, len(rows))
+    files = [fixtures.file_row(i, "A", timeframe) for i, timeframe in enumerate(("M5", "M15"))]
+    root = fixtures.write_root(spark, files=files, rows=rows)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins of large tables test their conditions in another order
+    try:
+        times = [r.time for r in barrier_outcomes(spark, root).where("label is not null").select("time").collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(times) > 400 and last - 1800 <= max(times) <= last - 900
