@@ -3,11 +3,14 @@
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from barwise.llm import (
     contamination,
@@ -226,6 +229,17 @@ def test_passages_of_items_are_found_word_for_word(spark, docs, nothing, rows):
     assert all(not r.spans for r in contamination.find_test_passages(docs, frame.limit(0)).collect())
 
 
+def test_an_index_is_stored_in_small_pieces(spark, tmp_out):
+    # Every text has 3 MB of words of 7 letters, so a shard holds one text, and a row group a few shards.
+    texts = spark.range(0, 24, 1, 1).select("id", F.expr("repeat(concat('word', 100 + id, ' '), 375000)").alias("text"))
+    index = contamination.store_index(texts, f"{tmp_out}/index", "id")
+    sizes = [r[0] for r in index.select(F.octet_length("positions")).collect()]
+    assert sizes == [4 * 375_000] * 24
+    (file,) = Path(tmp_out, "index").glob("*.parquet")
+    stored = pq.ParquetFile(file).metadata
+    assert max(stored.row_group(i).num_rows for i in range(stored.num_row_groups)) < 24
+
+
 def test_proximity_allows_words_to_be_displaced():
     low, high = contamination.occurrences([np.array([4, 20]), np.array([6, 30])], slop=1)
     assert (low.tolist(), high.tolist()) == ([4], [6])
